@@ -6,9 +6,27 @@ parameters keep their defaults here.
 
 from __future__ import annotations
 
-from snapshot_history.plans import dimension, loads
+from snapshot_history.plans import dimension, feeds, loads, reports, warehouse
 
 JOBS = {
+    # loading
+    "conform_feeds": feeds.conform_feeds,
+    "dedupe_conformed_snapshots": feeds.dedupe_conformed_snapshots,
+    "station_fingerprints": feeds.station_fingerprints,
+    "lookup_country_keys": feeds.lookup_country_keys,
+    "load_bo_day": loads.load_bo_day,
+    "load_gt_day": loads.load_gt_day,
+    "load_hn_day_merged": loads.load_hn_day_merged,
+    "backfill_days": loads.backfill_days,
+    # feed checks
+    "conflicting_station_days": feeds.conflicting_station_days,
+    "quarantine_invalid_feed_rows": feeds.quarantine_invalid_feed_rows,
+    "late_arrivals": feeds.late_arrivals,
+    "placeholder_station_report": feeds.placeholder_station_report,
+    "feed_schema_check": feeds.feed_schema_check,
+    "column_profile": feeds.column_profile,
+    "fact_feed_reconciliation": feeds.fact_feed_reconciliation,
+    # history and dimension
     "change_flags": dimension.change_flags,
     "run_numbers": dimension.run_numbers,
     "station_runs": dimension.station_runs,
@@ -21,8 +39,38 @@ JOBS = {
     "station_state_as_of": dimension.station_state_as_of,
     "attach_version_keys": dimension.attach_version_keys,
     "country_rollup": dimension.country_rollup,
-    "load_bo_day": loads.load_bo_day,
-    "load_gt_day": loads.load_gt_day,
-    "load_hn_day_merged": loads.load_hn_day_merged,
-    "backfill_days": loads.backfill_days,
+    # warehouse
+    "bootstrap_warehouse": warehouse.bootstrap_warehouse,
+    "load_country_dimension": warehouse.load_country_dimension,
+    "next_object_key": warehouse.next_object_key,
+    "register_source_object": warehouse.register_source_object,
+    "register_fact_partitions": warehouse.register_fact_partitions,
+    "rerun_duplicates_in_fact": warehouse.rerun_duplicates_in_fact,
+    "dedupe_fact": warehouse.dedupe_fact,
+    "fingerprint_verification": warehouse.fingerprint_verification,
+    "fingerprint_collisions": warehouse.fingerprint_collisions,
+    "refresh_warehouse_daily": warehouse.refresh_warehouse_daily,
+    # reports
+    "station_lifecycle_summary": reports.station_lifecycle_summary,
+    "decommissioned_still_reporting": reports.decommissioned_still_reporting,
+    "controller_rehoming": reports.controller_rehoming,
+    "technology_migrations": reports.technology_migrations,
+    "coordinate_quality": reports.coordinate_quality,
+    "site_colocation": reports.site_colocation,
+    "daily_inventory_counts": reports.daily_inventory_counts,
+    "stale_stations": reports.stale_stations,
+    "new_stations_per_day": reports.new_stations_per_day,
+    "reporting_gaps": reports.reporting_gaps,
+    "station_uptime_ratio": reports.station_uptime_ratio,
+    "daily_change_summary": reports.daily_change_summary,
+    "station_status_durations": reports.station_status_durations,
+    "monthly_inventory_summary": reports.monthly_inventory_summary,
+    "vendor_technology_pivot": reports.vendor_technology_pivot,
+    "version_churn_top_k": reports.version_churn_top_k,
+    "energy_source_mix": reports.energy_source_mix,
+    "approx_distinct_stations_daily": reports.approx_distinct_stations_daily,
+    "approx_altitude_quantiles": reports.approx_altitude_quantiles,
+    "audit_sample": reports.audit_sample,
+    "attribute_change_log": reports.attribute_change_log,
+    "attribute_change_counts": reports.attribute_change_counts,
 }

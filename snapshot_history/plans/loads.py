@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from snapshot_history.functions import expressions as X
 from snapshot_history.operators import conform as C
 from snapshot_history.operators import lookups as L
+from snapshot_history.operators.layout_check import require_layout
 from snapshot_history.operators.merge import merge_fact
 from snapshot_history.sources import io
 from snapshot_history.sources import stations as S
@@ -51,8 +52,10 @@ class LoadResult:
 
 
 def read_feed(spark: SparkSession, tables_dir: str, layout: S.FeedLayout) -> DataFrame:
-    """Read a feed table and conform it to the canonical snapshot."""
-    return C.conform(io.read_table(spark, tables_dir, layout.table), layout)
+    """Read a feed table, check its columns against the layout, and conform it."""
+    raw = io.read_table(spark, tables_dir, layout.table)
+    require_layout(raw, layout)
+    return C.conform(raw, layout)
 
 
 def read_feeds(spark: SparkSession, tables_dir: str, feeds: list[str] | None = None) -> DataFrame:
