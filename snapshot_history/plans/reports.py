@@ -384,7 +384,8 @@ def attribute_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attribute_changes(fact: DataFrame) -> DataFrame:
     """Run-to-run attribute differences as (station, run, change_dt, column_name, old_value, new_value)."""
-    runs = station_runs_with_values(fact, S.HASH_COLUMNS + ["CNTRY_CD"]).where(F.col("prev_attrs").isNotNull())
+    carry = ["CNTRY_KEY", "BTCH_KEY", "SRC_STM_KEY"] + S.HASH_COLUMNS + ["CNTRY_CD"]
+    runs = station_runs_with_values(fact, carry).where(F.col("prev_attrs").isNotNull())
     pairs = F.array(
         *[
             F.struct(
