@@ -264,3 +264,86 @@ def align_dimension(df: DataFrame) -> DataFrame:
 def sort_by_entity(df: DataFrame, key: str = "UNQ_ID_SRC_STM") -> DataFrame:
     """Global ascending order on the entity key, for the published file layout."""
     return df.orderBy(F.col(key).asc_nulls_first())
+
+
+CARRY = ["CNTRY_KEY", "BTCH_KEY", "SRC_STM_KEY"] + S.HASH_COLUMNS
+
+
+def _version_rows(df: DataFrame, spec: HistorySpec, first: Column, last: Column, active: Column, as_of) -> DataFrame:
+    """Dimension rows from items with ``attrs`` and given first day, last day and activity."""
+    attrs = {c: F.col(f"attrs.{c}") for c in CARRY}
+    cols = {
+        "RBS_KEY": X.version_key(F.col(spec.key), first),
+        "CNTRY_KEY": attrs["CNTRY_KEY"],
+        "BTCH_KEY": attrs["BTCH_KEY"],
+        "PPN_DT": F.lit(as_of),
+        "LAST_UDT_DT": F.lit(as_of),
+        "SRC_STM_KEY": attrs["SRC_STM_KEY"],
+        "SRC_OBJ_KEY": F.lit(S.DIMENSION_SOURCE_OBJECT_KEY),
+        "UNQ_ID_SRC_STM": F.col(spec.key),
+        "CNTRL_HASH": F.col(spec.hash),
+        "EFF_DT": first,
+        "END_DT": open_latest(active, last, spec.open_end),
+        "ACTV_F": close_stale(active),
+        "LAST_FCT_DT_KEY": X.date_key_int(last),
+    }
+    fact_name = {v: k for k, v in S.DIMENSION_RENAMES.items()}
+    for name in S.DIMENSION_ATTRIBUTES:
+        cols[name] = attrs[fact_name.get(name, name)]
+    return df.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in S.DIMENSION_SCHEMA.fields])
+
+
+def advance_versions(
+    active: DataFrame,
+    day_rows: DataFrame,
+    day: _dt.date | str,
+    spec: HistorySpec = STATIONS,
+) -> tuple[DataFrame, DataFrame]:
+    """One incremental step: apply the fact rows of ``day`` to the active versions.
+
+    ``active`` holds the versions active after the previous step (all last
+    seen on the previous processed day). A station's version continues when
+    it was last seen the day before and its fingerprint is both the last of
+    that day and the first of ``day``; every other fingerprint of ``day``
+    opens a version. Returns ``(new_active, closed)``: the versions active
+    with ``as_of = day`` and the previously active versions that end now.
+    Only the active versions and the day's rows are touched.
+    """
+    day = X.as_date(day)
+    yesterday = day - _dt.timedelta(days=1)
+    k, h = spec.key, spec.hash
+    items = (
+        day_rows.where(F.col(k).isNotNull())
+        .groupBy(k, h)
+        .agg(F.min(F.struct(*[F.col(c) for c in CARRY])).alias("attrs"))
+    )
+    firsts = items.groupBy(k).agg(F.min(h).alias("h_first"))
+    last_seen = X.key_to_date("LAST_FCT_DT_KEY")
+    prev = active.where(last_seen == F.lit(yesterday))
+    prev_last = prev.groupBy(k).agg(F.max(h).alias("h_prev_last"))
+    continuing = (
+        firsts.join(prev_last, k)
+        .where(F.col("h_first") == F.col("h_prev_last"))
+        .select(k, F.col("h_first").alias(h))
+    )
+    extended = prev.join(continuing, [k, h], "left_semi").withColumns(
+        {
+            "LAST_FCT_DT_KEY": F.lit(int(day.strftime("%Y%m%d"))),
+            "END_DT": F.lit(spec.open_end),
+            "ACTV_F": F.lit("Y"),
+        }
+    )
+    closed = active.join(extended.select(k, h, "EFF_DT"), [k, h, "EFF_DT"], "left_anti").withColumns(
+        {"END_DT": last_seen, "ACTV_F": F.lit("N")}
+    )
+    opened = _version_rows(
+        items.join(continuing, [k, h], "left_anti"), spec, F.lit(day), F.lit(day), F.lit(True), day
+    )
+    new_active = extended.select(*S.DIMENSION_COLUMNS).unionByName(opened)
+    return new_active, closed.select(*S.DIMENSION_COLUMNS)
+
+
+def restamp(dim: DataFrame, as_of: _dt.date | str) -> DataFrame:
+    """Stamp every version with the run's date, as a rebuild does."""
+    day = X.as_date(as_of)
+    return dim.withColumns({"PPN_DT": F.lit(day), "LAST_UDT_DT": F.lit(day)})

@@ -267,3 +267,36 @@ def country_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.grouping("RGN_NM") + F.grouping("CNTRY_CD") + F.grouping("TCHNLGY_CD")).cast(T.IntegerType()).alias("level"),
     )
     return rolled.select("level", "RGN_NM", "CNTRY_CD", "TCHNLGY_CD", "n_versions")
+
+
+def incremental_dimension(spark: SparkSession, fact: DataFrame, root: str) -> DataFrame:
+    """Build the dimension one fact day at a time, each day with ``as_of`` = that day.
+
+    Each step writes one folder holding the versions that closed that day and
+    the versions now active; the next step reads only the active part.
+    Closed versions never change again. The list of days is the only thing
+    brought to the driver.
+    """
+    days = [
+        r[0]
+        for r in fact.select("FCT_DT").where(F.col("FCT_DT").isNotNull()).distinct().orderBy("FCT_DT").collect()
+    ]
+    active = spark.createDataFrame([], S.DIMENSION_SCHEMA)
+    steps = f"{root}/steps"
+    for day in days:
+        new_active, closed = H.advance_versions(active, fact.where(F.col("FCT_DT") == F.lit(day)), day)
+        step = new_active.withColumn("state", F.lit("active")).unionByName(closed.withColumn("state", F.lit("closed")))
+        io.write_partitioned(step.withColumn("step_day", F.lit(f"{day:%Y%m%d}")), steps, ["step_day", "state"])
+        active = spark.read.schema(S.DIMENSION_SCHEMA).parquet(f"{steps}/step_day={day:%Y%m%d}/state=active")
+    if not days:
+        return active
+    closed_all = (
+        spark.read.parquet(steps).where(F.col("state") == "closed").select(*S.DIMENSION_COLUMNS)
+    )
+    return H.restamp(H.align_dimension(closed_all.unionByName(active)), days[-1])
+
+
+def incremental_dimension_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The station dimension maintained day by day from the fact's first day to its last."""
+    root = io.new_run_folder(spark, "incremental_dimension_update")
+    return incremental_dimension(spark, read_fact(spark, tables_dir), root)

@@ -6,7 +6,7 @@ parameters keep their defaults here.
 
 from __future__ import annotations
 
-from snapshot_history.plans import dimension, feeds, loads, reports, warehouse
+from snapshot_history.plans import dimension, dropout, feeds, loads, reports, warehouse
 
 JOBS = {
     # loading
@@ -39,6 +39,7 @@ JOBS = {
     "station_state_as_of": dimension.station_state_as_of,
     "attach_version_keys": dimension.attach_version_keys,
     "country_rollup": dimension.country_rollup,
+    "incremental_dimension_update": dimension.incremental_dimension_update,
     # warehouse
     "bootstrap_warehouse": warehouse.bootstrap_warehouse,
     "load_country_dimension": warehouse.load_country_dimension,
@@ -73,4 +74,6 @@ JOBS = {
     "audit_sample": reports.audit_sample,
     "attribute_change_log": reports.attribute_change_log,
     "attribute_change_counts": reports.attribute_change_counts,
+    "station_identity_groups": reports.station_identity_groups,
+    "predict_station_dropout": dropout.predict_station_dropout,
 }

@@ -419,3 +419,31 @@ def attribute_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attribute changes per country, month and attribute."""
     fact = io.read_table(spark, tables_dir, "station_tracking_fact")
     return attribute_change_count_table(attribute_changes(fact))
+
+
+def station_identity_links(fact: DataFrame) -> DataFrame:
+    """(station, token) pairs: stations of one country sharing a station code or a numeric analytics key.
+
+    Stations named with the placeholder are left out. Every station also gets
+    a token of its own, so a station without shared codes is a group of one.
+    """
+    stations = fact.where(
+        F.col(KEY).isNotNull()
+        & (F.col("RBS_NM").isNull() | (X.normalized("RBS_NM") != F.lit(S.PLACEHOLDER_NAME)))
+    )
+    by_code = stations.where(F.col("RBS_CD").isNotNull()).select(
+        KEY, F.concat_ws("|", F.lit("code"), F.col("CNTRY_CD"), F.col("RBS_CD")).alias("token")
+    )
+    by_key = stations.where(F.col("RBS_ANL_CD").rlike("^[0-9]+$")).select(
+        KEY, F.concat_ws("|", F.lit("analytics"), F.col("CNTRY_CD"), F.col("RBS_ANL_CD")).alias("token")
+    )
+    own = stations.select(KEY, F.concat_ws("|", F.lit("self"), F.col(KEY)).alias("token"))
+    return by_code.unionByName(by_key).unionByName(own).distinct()
+
+
+def station_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station keys that are probably one physical station renamed, grouped by shared codes."""
+    from snapshot_history.operators.components import connected_components
+
+    fact = io.read_table(spark, tables_dir, "station_tracking_fact")
+    return connected_components(station_identity_links(fact), KEY, "token")
