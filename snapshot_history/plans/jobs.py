@@ -7,6 +7,8 @@ parameters keep their defaults here.
 from __future__ import annotations
 
 from snapshot_history.plans import dimension, dropout, feeds, loads, reports, warehouse
+from snapshot_history.streaming import dimension as stream_dimension
+from snapshot_history.streaming import feeds as stream_feeds
 
 JOBS = {
     # loading
@@ -76,4 +78,8 @@ JOBS = {
     "attribute_change_counts": reports.attribute_change_counts,
     "station_identity_groups": reports.station_identity_groups,
     "predict_station_dropout": dropout.predict_station_dropout,
+    # streaming
+    "stream_feeds_to_fact": stream_feeds.stream_feeds_to_fact,
+    "stream_inventory_counts": stream_feeds.stream_inventory_counts,
+    "stream_station_dimension": stream_dimension.stream_station_dimension,
 }

@@ -424,13 +424,10 @@ def attribute_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_identity_links(fact: DataFrame) -> DataFrame:
     """(station, token) pairs: stations of one country sharing a station code or a numeric analytics key.
 
-    Stations named with the placeholder are left out. Every station also gets
+    Rows named with the placeholder (or with no name) are left out. Every station also gets
     a token of its own, so a station without shared codes is a group of one.
     """
-    stations = fact.where(
-        F.col(KEY).isNotNull()
-        & (F.col("RBS_NM").isNull() | (X.normalized("RBS_NM") != F.lit(S.PLACEHOLDER_NAME)))
-    )
+    stations = fact.where(F.col(KEY).isNotNull() & (X.normalized("RBS_NM") != F.lit(S.PLACEHOLDER_NAME)))
     by_code = stations.where(F.col("RBS_CD").isNotNull()).select(
         KEY, F.concat_ws("|", F.lit("code"), F.col("CNTRY_CD"), F.col("RBS_CD")).alias("token")
     )
