@@ -60,6 +60,21 @@ def conform(df: DataFrame, layout: S.FeedLayout, tag: bool = True) -> DataFrame:
     return out.select(*exprs)
 
 
+def conform_bo(df: DataFrame) -> DataFrame:
+    """The BO feed on the canonical layout (canonical names; site name as controller key)."""
+    return conform(df, S.BO_LAYOUT)
+
+
+def conform_gt(df: DataFrame) -> DataFrame:
+    """The GT feed on the canonical layout (35 short names in order; partition key from the date)."""
+    return conform(df, S.GT_LAYOUT)
+
+
+def conform_hn(df: DataFrame) -> DataFrame:
+    """The HN feed on the canonical layout (bound by position; decimals to float)."""
+    return conform(df, S.HN_LAYOUT)
+
+
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Rename by mapping; names that are absent are ignored."""
     present = {k: v for k, v in mapping.items() if k in df.columns}
