@@ -10,15 +10,16 @@ Scale: a single window over each entity's whole history would put a hot key
 (a placeholder name that many rows share) into one task. Instead the work is
 split in two levels:
 
-1. Items are hash-partitioned by (key, date). Within one entity-day, items are
-   ranked by fingerprint. The largest group a task holds is one entity's
-   distinct fingerprints on one day.
-2. One summary row per entity-day (first and last fingerprint, item count)
-   is linked to the entity's previous day with a window. These groups are
-   bounded by the number of calendar days, not by rows.
-
-The day links are joined back on (key, date), which is the items' existing
-partitioning, so only the small side moves. The whole fact is shuffled once.
+1. One summary row per entity-day (first and last fingerprint, item count)
+   is linked to the entity's neighbouring days with windows: run numbers,
+   and the first and last day of the runs that cross day boundaries. These
+   groups are bounded by the number of calendar days, not by rows.
+2. Items are hash-partitioned by (key, date) and joined to their day's
+   summary on that same partitioning, so only the small side moves. When run
+   numbers are wanted, items are ranked within their entity-day; the largest
+   group a task then holds is one entity's distinct fingerprints on one day.
+
+The wide rows of the fact are shuffled once.
 """
 
 from __future__ import annotations
@@ -48,106 +49,134 @@ class HistorySpec:
 STATIONS = HistorySpec()
 
 
-def observation_runs(df: DataFrame, spec: HistorySpec = STATIONS, carry: list[str] | None = None) -> DataFrame:
-    """One row per distinct (key, date, fingerprint) item with its run context.
+def day_links(df: DataFrame, spec: HistorySpec = STATIONS) -> DataFrame:
+    """One row per entity-day with how its first and last items link to neighbouring days.
 
-    Rows with a NULL key are left out. When several rows share an item, the
-    ``carry`` columns are taken from the least of them (deterministic).
+    Items within a day are ordered by fingerprint, so only a day's first item
+    can continue the previous day's last run, and only its last item can be
+    continued by the next day. Everything here comes from windows over an
+    entity's days (groups bounded by the calendar, never by rows).
 
-    Output columns: key, date, hash, ``attrs`` (struct of ``carry``, if
-    given), ``k`` (rank of the fingerprint within the entity-day, from 0),
-    ``n`` (items that day), ``prev_hash``, ``prev_date``, ``starts_run``
-    (0/1; 0 on the entity's first item), ``run`` (from 0), ``is_start``,
-    ``run_first_dt``, ``run_last_dt``, ``entity_first_dt``, ``entity_last_dt``.
+    Columns: key, date, ``h_first``, ``h_last``, ``n`` (distinct fingerprints),
+    ``prev_date``, ``prev_last``, ``cont`` (first item continues a run),
+    ``first_flag`` (0/1 start flag of the first item), ``first_run`` and
+    ``last_run`` (run numbers of the first and last item), ``fr_first`` and
+    ``fr_last`` (first and last day of the first item's run), ``lr_last``
+    (last day of the last item's run), ``entity_first_dt``, ``entity_last_dt``.
     """
     k, d, h = spec.key, spec.date, spec.hash
-    base = df.where(F.col(k).isNotNull()).repartition(F.col(k), F.col(d))
-    if carry:
-        items = base.groupBy(k, d, h).agg(F.min(F.struct(*[F.col(c) for c in carry])).alias("attrs"))
-    else:
-        items = base.select(k, d, h).distinct()
-
-    # Level 1: rank items inside each entity-day.
-    in_day = Window.partitionBy(k, d).orderBy(h)
-    whole_day = Window.partitionBy(k, d)
-    items = items.withColumns(
+    gap = F.lit(spec.max_gap_days)
+    items = df.where(F.col(k).isNotNull()).select(k, d, h).distinct()
+    days = items.groupBy(k, d).agg(
+        F.min(h).alias("h_first"), F.max(h).alias("h_last"), F.count(F.lit(1)).alias("n")
+    )
+    by_day = Window.partitionBy(k).orderBy(d)
+    whole = Window.partitionBy(k)
+    days = days.withColumns(
         {
-            "k": F.row_number().over(in_day) - 1,
-            "n": F.count(F.lit(1)).over(whole_day),
-            "__lag_in_day": F.lag(h).over(in_day),
-            "__h_last": F.max(h).over(whole_day),
+            "prev_date": F.lag(d).over(by_day),
+            "prev_last": F.lag("h_last").over(by_day),
+            "next_date": F.lead(d).over(by_day),
+            "next_first": F.lead("h_first").over(by_day),
+            "entity_first_dt": F.min(d).over(whole),
+            "entity_last_dt": F.max(d).over(whole),
         }
     )
-
-    # Level 2: link each entity-day to the entity's previous day.
-    days = items.where(F.col("k") == 0).select(
-        k, d, "n", F.col(h).alias("h_first"), F.col("__h_last").alias("h_last"),
+    cont = (
+        F.col("prev_date").isNotNull()
+        & (F.col("h_first") == F.col("prev_last"))
+        & (X.days_between(d, "prev_date") <= gap)
+    )
+    cont_next = (
+        F.col("next_date").isNotNull()
+        & (F.col("next_first") == F.col("h_last"))
+        & (X.days_between("next_date", d) <= gap)
     )
-    by_entity = Window.partitionBy(k).orderBy(d)
-    whole_entity = Window.partitionBy(k)
     days = days.withColumns(
         {
-            "prev_date": F.lag(d).over(by_entity),
-            "prev_last": F.lag("h_last").over(by_entity),
-            "entity_first_dt": F.min(d).over(whole_entity),
-            "entity_last_dt": F.max(d).over(whole_entity),
+            "cont": cont,
+            "cont_next": cont_next,
+            "first_flag": F.when(F.col("prev_date").isNull() | cont, F.lit(0)).otherwise(F.lit(1)),
         }
     )
-    first_flag = (
-        F.when(F.col("prev_date").isNull(), F.lit(0))
-        .when(
-            (F.col("h_first") != F.col("prev_last"))
-            | (X.days_between(d, "prev_date") > F.lit(spec.max_gap_days)),
-            F.lit(1),
-        )
-        .otherwise(F.lit(0))
-    )
-    days = days.withColumn("first_flag", first_flag)
-    running = by_entity.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = days.withColumn(
-        "last_run", F.sum(F.col("first_flag") + F.col("n") - 1).over(running).cast(T.LongType())
-    ).withColumn("first_run", F.col("last_run") - F.col("n") + 1)
-
-    # Span of every run that touches a day's first or last item.
-    ends = days.select(k, F.col("first_run").alias("run"), d).unionByName(
-        days.select(k, F.col("last_run").alias("run"), d)
+    before = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # A day whose last item is not carried over from earlier (several items, or no link back)
+    # is where that item's run begins; a day whose first item is not carried on is where it ends.
+    resets = (F.col("n") > 1) | ~F.col("cont")
+    stops = (F.col("n") > 1) | ~F.col("cont_next")
+    days = days.withColumns(
+        {
+            "last_run": F.sum(F.col("first_flag") + F.col("n") - 1).over(before).cast(T.LongType()),
+            "start_of_last": F.max(F.when(resets, F.col(d))).over(before),
+            "end_of_first": F.min(F.when(stops, F.col(d))).over(after),
+        }
     )
-    spans = ends.groupBy(k, "run").agg(F.min(d).alias("span_first"), F.max(d).alias("span_last"))
-    first_span = spans.select(
-        k, F.col("run").alias("first_run"),
-        F.col("span_first").alias("fr_first"), F.col("span_last").alias("fr_last"),
+    days = days.withColumns(
+        {
+            "first_run": F.col("last_run") - F.col("n") + 1,
+            "fr_first": F.when(F.col("cont"), F.lag("start_of_last").over(by_day)).otherwise(F.col(d)),
+            "fr_last": F.col("end_of_first"),
+            "lr_last": F.when(F.col("cont_next"), F.lead("end_of_first").over(by_day)).otherwise(F.col(d)),
+        }
     )
-    last_span = spans.select(k, F.col("run").alias("last_run"), F.col("span_last").alias("lr_last"))
-    day_info = (
-        days.join(first_span, [k, "first_run"])
-        .join(last_span, [k, "last_run"])
-        .select(
-            k, d, "prev_date", "prev_last", "first_flag", "first_run",
-            "fr_first", "fr_last", "lr_last", "entity_first_dt", "entity_last_dt",
-        )
+    return days.select(
+        k, d, "h_first", "h_last", "n", "prev_date", "prev_last", "cont", "first_flag",
+        "first_run", "last_run", "fr_first", "fr_last", "lr_last", "entity_first_dt", "entity_last_dt",
     )
 
-    joined = items.join(day_info, [k, d])
-    is_first = F.col("k") == 0
-    is_last = F.col("k") == F.col("n") - 1
+
+def observation_runs(
+    df: DataFrame,
+    spec: HistorySpec = STATIONS,
+    carry: list[str] | None = None,
+    rank: bool = True,
+) -> DataFrame:
+    """One row per distinct (key, date, fingerprint) item with its run context.
+
+    Rows with a NULL key are left out. When several rows share an item, the
+    ``carry`` columns are taken from the least of them (deterministic).
+
+    Output columns: key, date, hash, ``attrs`` (struct of ``carry``, if
+    given), ``is_start``, ``run_first_dt``, ``run_last_dt``,
+    ``entity_first_dt``, ``entity_last_dt``; with ``rank`` also ``k`` (rank
+    of the fingerprint within its entity-day, from 0), ``prev_hash``,
+    ``prev_date``, ``starts_run`` (0/1; 0 on the entity's first item) and
+    ``run`` (from 0).
+    """
+    k, d, h = spec.key, spec.date, spec.hash
+    base = df.where(F.col(k).isNotNull()).repartition(F.col(k), F.col(d))
+    if carry:
+        items = base.groupBy(k, d, h).agg(F.min(F.struct(*[F.col(c) for c in carry])).alias("attrs"))
+    else:
+        items = base.select(k, d, h).distinct()
+    joined = items.join(day_links(df, spec), [k, d])
+    is_first = F.col(h) == F.col("h_first")
+    is_last = F.col(h) == F.col("h_last")
     out = joined.withColumns(
         {
-            "prev_hash": F.when(is_first, F.col("prev_last")).otherwise(F.col("__lag_in_day")),
-            "prev_date": F.when(is_first, F.col("prev_date")).otherwise(F.col(d)),
-            "starts_run": F.when(is_first, F.col("first_flag")).otherwise(F.lit(1)).cast(T.IntegerType()),
-            "run": (F.col("first_run") + F.col("k")).cast(T.LongType()),
+            "is_start": ~(is_first & F.col("cont")),
             "run_first_dt": F.when(is_first, F.col("fr_first")).otherwise(F.col(d)),
-            "run_last_dt": F.when(is_last, F.col("lr_last"))
-            .when(is_first, F.col("fr_last"))
-            .otherwise(F.col(d)),
+            "run_last_dt": F.when(is_last, F.col("lr_last")).when(is_first, F.col("fr_last")).otherwise(F.col(d)),
         }
     )
-    out = out.withColumn("is_start", F.col("run_first_dt") == F.col(d))
     keep = [k, d, h] + (["attrs"] if carry else []) + [
-        "k", "n", "prev_hash", "prev_date", "starts_run", "run", "is_start",
-        "run_first_dt", "run_last_dt", "entity_first_dt", "entity_last_dt",
+        "is_start", "run_first_dt", "run_last_dt", "entity_first_dt", "entity_last_dt",
     ]
-    return out.select(*keep)
+    if not rank:
+        return out.select(*keep)
+    in_day = Window.partitionBy(k, d).orderBy(h)
+    ranked = out.withColumns({"k": F.row_number().over(in_day) - 1, "__lag": F.lag(h).over(in_day)})
+    first = F.col("k") == 0
+    ranked = ranked.withColumns(
+        {
+            "prev_hash": F.when(first, F.col("prev_last")).otherwise(F.col("__lag")),
+            "prev_date": F.when(first, F.col("prev_date")).otherwise(F.col(d)),
+            "starts_run": F.when(first, F.col("first_flag")).otherwise(F.lit(1)).cast(T.IntegerType()),
+            "run": (F.col("first_run") + F.col("k")).cast(T.LongType()),
+        }
+    )
+    return ranked.select(*keep, "k", "prev_hash", "prev_date", "starts_run", "run")
 
 
 def previous_observation(df: DataFrame, spec: HistorySpec = STATIONS) -> DataFrame:
@@ -224,7 +253,7 @@ def build_scd2(
     """
     as_of = X.as_date(as_of)
     carry = ["CNTRY_KEY", "BTCH_KEY", "SRC_STM_KEY"] + S.HASH_COLUMNS
-    runs = observation_runs(fact, spec, carry=carry).where(F.col("is_start"))
+    runs = observation_runs(fact, spec, carry=carry, rank=False).where(F.col("is_start"))
     last_seen = F.col("run_last_dt")
     active = expire_stale(flag_latest(last_seen, F.col("entity_last_dt")), last_seen, as_of)
     attrs = {c: F.col(f"attrs.{c}") for c in carry}

@@ -74,14 +74,21 @@ def lookup_key(
     right_on: str,
     key_col: str,
     how: str = "inner",
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Equi-join ``df`` to a lookup to add ``key_col``; exact text match.
 
     ``inner`` drops rows whose code is unknown; ``left`` keeps them with a
-    NULL key so they can be counted or quarantined.
+    NULL key so they can be counted or quarantined. ``dim_rows``, when the
+    caller has already counted the lookup, decides the broadcast without
+    counting again.
     """
     right = dim.select(F.col(right_on).alias("__lookup_code"), F.col(key_col))
-    joined = df.join(bounded_broadcast(right), F.col(left_on) == F.col("__lookup_code"), how)
+    if dim_rows is None:
+        right = bounded_broadcast(right)
+    elif dim_rows <= BROADCAST_ROW_LIMIT:
+        right = F.broadcast(right)
+    joined = df.join(right, F.col(left_on) == F.col("__lookup_code"), how)
     return joined.drop("__lookup_code")
 
 
@@ -136,14 +143,19 @@ def register_source_objects(
     return rows
 
 
-def require_unique_codes(countries: DataFrame, code_col: str = "CNTRY_CD", key_col: str = "CNTRY_KEY") -> None:
-    """Refuse a country list with repeated or missing codes or keys.
+def require_unique_codes(countries: DataFrame, code_col: str = "CNTRY_CD", key_col: str = "CNTRY_KEY") -> int:
+    """Refuse a country list with repeated or missing codes or keys; return its row count.
 
-    A repeated code would double every row of that country in a load.
+    A repeated code would double every row of that country in a load. One
+    aggregation answers all three questions.
     """
-    bad_null = countries.where(F.col(code_col).isNull() | F.col(key_col).isNull()).limit(1).count()
-    if bad_null:
+    stats = countries.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col(code_col).isNull() | F.col(key_col).isNull(), 1)).alias("missing"),
+        F.count_distinct(code_col).alias("codes"),
+    ).first()
+    if stats["missing"]:
         raise ValueError(f"country list has a NULL {code_col} or {key_col}")
-    dup = countries.groupBy(code_col).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ValueError(f"country code {dup[0][0]!r} is held by more than one row")
+    if stats["codes"] != stats["n"]:
+        raise ValueError(f"a {code_col} is held by more than one row of the country list")
+    return int(stats["n"])

@@ -64,16 +64,23 @@ def read_feeds(spark: SparkSession, tables_dir: str, feeds: list[str] | None = N
     return C.union_sources([read_feed(spark, tables_dir, S.FEED_LAYOUTS[f]) for f in names])
 
 
-def read_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The country list, checked: codes and keys present and codes unique."""
+@dataclass
+class Countries:
+    """A checked country list (codes and keys present, codes unique) and its row count."""
+
+    table: DataFrame
+    rows: int
+
+
+def read_countries(spark: SparkSession, tables_dir: str) -> Countries:
+    """The country list, checked before any load uses it."""
     countries = io.read_table(spark, tables_dir, "country_reference")
-    L.require_unique_codes(countries)
-    return countries
+    return Countries(countries, L.require_unique_codes(countries))
 
 
 def prepare_load(
     snapshots: DataFrame,
-    countries: DataFrame,
+    countries: DataFrame | Countries,
     start: _dt.date | str,
     end: _dt.date | str | None = None,
     source_system_key: int = S.FACT_SOURCE_SYSTEM_KEY,
@@ -85,7 +92,11 @@ def prepare_load(
     start = X.as_date(start)
     end = X.as_date(end) if end is not None else start
     in_range = C.filter_days(snapshots, "Date", start, end)
-    keyed = L.lookup_key(in_range, countries, "CountryCode", "CNTRY_CD", "CNTRY_KEY", how="left")
+    checked = countries if isinstance(countries, Countries) else None
+    table = checked.table if checked else countries
+    keyed = L.lookup_key(
+        in_range, table, "CountryCode", "CNTRY_CD", "CNTRY_KEY", how="left", dim_rows=checked.rows if checked else None
+    )
     known = keyed.where(F.col("CNTRY_KEY").isNotNull()).withColumn(
         "SRC_STM_KEY", F.lit(source_system_key).cast(T.LongType())
     )
@@ -123,7 +134,7 @@ def prepare_load(
 
 def load_snapshot(
     snapshots: DataFrame,
-    countries: DataFrame,
+    countries: DataFrame | Countries,
     day: _dt.date | str,
 ) -> LoadResult:
     """One day of conformed snapshots as fact rows."""
@@ -132,7 +143,7 @@ def load_snapshot(
 
 def load_snapshot_merged(
     snapshots: DataFrame,
-    countries: DataFrame,
+    countries: DataFrame | Countries,
     day: _dt.date | str,
     stored: DataFrame,
 ) -> LoadResult:
@@ -250,7 +261,7 @@ def load_hn_day_merged(spark: SparkSession, tables_dir: str, day: str = "2024-02
 
 def backfill(
     snapshots: DataFrame,
-    countries: DataFrame,
+    countries: DataFrame | Countries,
     start: _dt.date | str,
     end: _dt.date | str,
 ) -> LoadResult:
