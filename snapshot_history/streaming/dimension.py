@@ -80,14 +80,19 @@ def stream_station_dimension(
     tables_dir: str,
     as_of: str = "2024-02-02",
     buckets: int = 64,
-    days_per_batch: int = 7,
+    days_per_batch: int = 14,
+    arrival: str = "DatePartKey",
 ) -> DataFrame:
-    """The station dimension maintained from the fact replayed as a stream in arrival order."""
+    """The station dimension maintained from the fact replayed as a stream in arrival order.
+
+    ``arrival`` names the column that orders the replay: the fact's partition
+    key by default; the load day ``PPN_DT`` delivers some days late.
+    """
     root = io.new_run_folder(spark, "stream_station_dimension")
     fact = io.read_table(spark, tables_dir, "station_tracking_fact", S.FACT_SCHEMA)
     previous = H.align_dimension(io.read_table(spark, tables_dir, "station_dimension_prev"))
     landing = f"{root}/landing/fact"
-    sources = [(fact, F.col("DatePartKey"), landing)]
+    sources = [(fact, F.col(arrival).cast("string"), landing)]
     replay_by_arrival(sources, lambda: None, days_per_batch, 0, 1)
     query = start_dimension_stream(spark, landing, root, previous, X.as_date(as_of), buckets)
     try:

@@ -66,7 +66,11 @@ def start_feed_stream(
             return
         rows = _bronze_days(spark, bronze, days)
         result = LD.prepare_load(rows, countries, min(days), max(days))
-        LD.store_load(spark, LD.LoadResult(result.flagged, result.rejected), wh, f"stream_{batch_id}")
+        staged_path = wh.staging(f"stream_{batch_id}")
+        io.write_table(result.flagged, staged_path)
+        staged = LD.LoadResult(spark.read.parquet(staged_path), result.rejected)
+        io.write_partitioned(staged.rows, wh.fact, S.FACT_PARTITION_COLUMNS)
+        io.write_partitioned(staged.quarantine, wh.quarantine, S.FACT_PARTITION_COLUMNS)
 
     return (
         snapshots.writeStream.foreachBatch(process)
@@ -82,7 +86,7 @@ def _feed_arrival(feed: str, df: DataFrame):
     return F.col(df.columns[35])
 
 
-def stream_feeds_to_fact(spark: SparkSession, tables_dir: str, days_per_batch: int = 7) -> DataFrame:
+def stream_feeds_to_fact(spark: SparkSession, tables_dir: str, days_per_batch: int = 14) -> DataFrame:
     """Ingest the three feeds as streams, in arrival order, into the tracking fact."""
     wh = LD.Warehouse(io.new_run_folder(spark, "stream_feeds_to_fact"))
     countries = LD.read_countries(spark, tables_dir)
@@ -127,12 +131,18 @@ def start_count_stream(spark: SparkSession, landing: str, root: str) -> Streamin
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/_checkpoints/counts").start()
 
 
-def stream_inventory_counts(spark: SparkSession, tables_dir: str, days_per_batch: int = 7) -> DataFrame:
-    """Per-day reporting counts kept current while fact rows stream in, late rows included."""
+def stream_inventory_counts(
+    spark: SparkSession, tables_dir: str, days_per_batch: int = 14, arrival: str = "DatePartKey"
+) -> DataFrame:
+    """Per-day reporting counts kept current while fact rows stream in, late rows included.
+
+    The stored fact is replayed in the order of ``arrival`` (its partition key
+    by default; the load day ``PPN_DT`` delivers late days after later ones).
+    """
     root = io.new_run_folder(spark, "stream_inventory_counts")
     fact = io.read_table(spark, tables_dir, "station_tracking_fact", S.FACT_SCHEMA)
     landing = f"{root}/landing/fact"
-    sources = [(fact, F.col("DatePartKey"), landing)]
+    sources = [(fact, F.col(arrival).cast("string"), landing)]
     replay_by_arrival(sources, lambda: None, days_per_batch, 0, 1)
     query = start_count_stream(spark, landing, root)
     try:

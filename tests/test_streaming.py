@@ -55,3 +55,19 @@ def test_incremental_update_equals_rebuild_on_last_day(spark):
     fact = dimension.read_fact(spark, tables)
     last = fact.agg(F.max("FCT_DT")).first()[0]
     same_rows(dimension.incremental_dimension_update(spark, tables), H.build_scd2(fact, last))
+
+
+def test_late_days_merge_into_the_same_dimension(spark):
+    """Replaying by load day delivers some days after later ones; the end state is unchanged."""
+    tables = data_dir("sf0.001")
+    fact = dimension.read_fact(spark, tables)
+    previous = dimension.read_dimension(spark, tables)
+    expected = H.build_scd2(fact, dt.date(2024, 2, 2), previous)
+    got = stream_dimension.stream_station_dimension(spark, tables, buckets=4, days_per_batch=3, arrival="PPN_DT")
+    same_rows(got, expected)
+
+
+def test_late_days_update_their_own_counts(spark):
+    tables = data_dir("sf0.001")
+    got = stream_feeds.stream_inventory_counts(spark, tables, days_per_batch=3, arrival="PPN_DT")
+    same_rows(got, reports.daily_inventory_counts(spark, tables))
