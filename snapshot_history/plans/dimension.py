@@ -102,7 +102,13 @@ def expand_versions_to_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dimension_diff(spark: SparkSession, tables_dir: str, as_of: str = "2024-02-02") -> DataFrame:
-    """How a rebuild changes the published dimension: new, dropped and changed version keys."""
+    """How a rebuild changes the published dimension: new, dropped and changed version keys.
+
+    A key present on both sides has changed when the rows under it differ in
+    any column but the two run stamps, compared as a multiset (NULL equal to
+    NULL). The rows under one version key are few, so gathering them per key
+    is bounded.
+    """
     previous = read_dimension(spark, tables_dir)
     rebuilt = H.build_scd2(read_fact(spark, tables_dir), as_of, previous)
     compared = [c for c in S.DIMENSION_COLUMNS if c not in ("PPN_DT", "LAST_UDT_DT", "RBS_KEY")]
@@ -110,7 +116,7 @@ def dimension_diff(spark: SparkSession, tables_dir: str, as_of: str = "2024-02-0
     def side(df: DataFrame, tag: str) -> DataFrame:
         return df.groupBy("RBS_KEY").agg(
             F.count(F.lit(1)).alias(f"n_rows_{tag}"),
-            F.array_sort(F.collect_set(F.struct(*compared))).alias(f"rows_{tag}"),
+            F.array_sort(F.collect_list(F.struct(*compared))).alias(f"rows_{tag}"),
         )
 
     both = side(previous, "old").join(side(rebuilt, "new"), "RBS_KEY", "full")
