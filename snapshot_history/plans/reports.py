@@ -429,12 +429,12 @@ def station_identity_links(fact: DataFrame) -> DataFrame:
     """
     stations = fact.where(F.col(KEY).isNotNull() & (X.normalized("RBS_NM") != F.lit(S.PLACEHOLDER_NAME)))
     by_code = stations.where(F.col("RBS_CD").isNotNull()).select(
-        KEY, F.concat_ws("|", F.lit("code"), F.col("CNTRY_CD"), F.col("RBS_CD")).alias("token")
+        KEY, X.composite_key(F.lit("code"), "CNTRY_CD", "RBS_CD", sep="|").alias("token")
     )
     by_key = stations.where(F.col("RBS_ANL_CD").rlike("^[0-9]+$")).select(
-        KEY, F.concat_ws("|", F.lit("analytics"), F.col("CNTRY_CD"), F.col("RBS_ANL_CD")).alias("token")
+        KEY, X.composite_key(F.lit("analytics"), "CNTRY_CD", "RBS_ANL_CD", sep="|").alias("token")
     )
-    own = stations.select(KEY, F.concat_ws("|", F.lit("self"), F.col(KEY)).alias("token"))
+    own = stations.select(KEY, X.composite_key(F.lit("self"), KEY, sep="|").alias("token"))
     return by_code.unionByName(by_key).unionByName(own).distinct()
 
 

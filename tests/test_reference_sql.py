@@ -6,9 +6,19 @@ from snapshot_history.plans import jobs
 from snapshot_history.plans.sql import available, reference_sql
 from tests.helpers import assert_same, data_dir, duck
 
+# Jobs that replay the data day by day or batch by batch; their fixed cost per
+# step makes the middle scale slow without testing anything new.
+STEPWISE = {"incremental_dimension_update", "stream_feeds_to_fact", "stream_inventory_counts", "stream_station_dimension"}
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-@pytest.mark.parametrize("name", available())
+CASES = [
+    (name, scale)
+    for name in available()
+    for scale in ("sf0.001", "sf0.01", "odd")
+    if not (name in STEPWISE and scale == "sf0.01")
+]
+
+
+@pytest.mark.parametrize("name,scale", CASES)
 def test_job_matches_reference_sql(spark, name, scale):
     tables = data_dir(scale)
     con = duck(tables)
