@@ -138,7 +138,9 @@ def count_overlaps(dim: DataFrame, key: str = KEY) -> DataFrame:
 
     Pairs are counted with a sweep over start and end events instead of a
     self-join: a version overlaps every earlier-starting version that has not
-    ended before it starts.
+    ended before it starts. Events are first counted per key and day, so the
+    sweep's window holds at most two rows per calendar day of a key, however
+    many versions start that day.
     """
     valid = dim.where(F.col(key).isNotNull())
     counts = valid.groupBy(key).agg(
@@ -146,19 +148,22 @@ def count_overlaps(dim: DataFrame, key: str = KEY) -> DataFrame:
         F.count(F.when(F.col("ACTV_F") == "Y", 1)).alias("n_active"),
     )
     spans = valid.where(F.col("END_DT") >= F.col("EFF_DT"))
-    events = spans.select(key, F.col("EFF_DT").alias("at"), F.lit(1).alias("kind")).unionByName(
-        spans.select(key, F.date_add("END_DT", 1).alias("at"), F.lit(0).alias("kind"))
+    events = (
+        spans.select(key, F.col("EFF_DT").alias("at"), F.lit(1).alias("kind"))
+        .unionByName(spans.select(key, F.date_add("END_DT", 1).alias("at"), F.lit(0).alias("kind")))
+        .groupBy(key, "at", "kind")
+        .agg(F.count(F.lit(1)).alias("c"))
     )
-    w = Window.partitionBy(key).orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(key).orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, -1)
     swept = events.withColumns(
         {
-            "started": F.sum(F.col("kind")).over(w),
-            "ended": F.sum(1 - F.col("kind")).over(w),
+            "started_before": F.coalesce(F.sum(F.when(F.col("kind") == 1, F.col("c"))).over(w), F.lit(0)),
+            "ended_by": F.coalesce(F.sum(F.when(F.col("kind") == 0, F.col("c"))).over(w), F.lit(0)),
         }
     ).where(F.col("kind") == 1)
-    overlaps = swept.groupBy(key).agg(
-        F.sum(F.col("started") - 1 - F.col("ended")).cast(T.LongType()).alias("n_overlaps")
-    )
+    # Starts on one day overlap the versions still open and each other.
+    pairs = F.col("c") * (F.col("started_before") - F.col("ended_by")) + F.col("c") * (F.col("c") - 1) / 2
+    overlaps = swept.groupBy(key).agg(F.sum(pairs).cast(T.LongType()).alias("n_overlaps"))
     return counts.join(overlaps, key, "left").select(
         key,
         F.col("n_versions").cast(T.LongType()),
@@ -173,20 +178,55 @@ def version_overlap_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.where((F.col("n_active") > 1) | (F.col("n_overlaps") > 0))
 
 
-def version_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each published version linked to the station's previous and next version."""
-    dim = read_dimension(spark, tables_dir).where(F.col(KEY).isNotNull())
-    w = Window.partitionBy(KEY).orderBy("EFF_DT", "RBS_KEY", "CNTRL_HASH")
-    return dim.select(
-        KEY,
-        F.row_number().over(w).cast(T.IntegerType()).alias("version_no"),
+def chain_versions(dim: DataFrame, key: str = KEY) -> DataFrame:
+    """Number each key's versions by (EFF_DT, RBS_KEY, CNTRL_HASH) and link each to its neighbours.
+
+    Two levels, so a key with very many versions is never one window group:
+    versions are ranked within their key and start day, and one summary row
+    per key and start day (version count, first and last version) is linked
+    to the neighbouring start days with a window over days.
+    """
+    rows = dim.where(F.col(key).isNotNull()).select(key, "EFF_DT", "RBS_KEY", "CNTRL_HASH", "END_DT")
+    order = ["RBS_KEY", "CNTRL_HASH", "END_DT"]
+    days = rows.groupBy(key, "EFF_DT").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct(*order)).alias("first_v"),
+        F.max(F.struct(*order)).alias("last_v"),
+    )
+    by_day = Window.partitionBy(key).orderBy("EFF_DT")
+    days = days.withColumns(
+        {
+            "offset": F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+            "prev_last": F.lag("last_v").over(by_day),
+            "next_first": F.lead("first_v").over(by_day),
+        }
+    )
+    in_day = Window.partitionBy(key, "EFF_DT").orderBy(*order)
+    linked = rows.join(days, [key, "EFF_DT"]).withColumns(
+        {
+            "k": F.row_number().over(in_day),
+            "lag_key": F.lag("RBS_KEY").over(in_day),
+            "lag_end": F.lag("END_DT").over(in_day),
+            "lead_key": F.lead("RBS_KEY").over(in_day),
+        }
+    )
+    first, last = F.col("k") == 1, F.col("k") == F.col("n")
+    prev_end = F.when(first, F.col("prev_last.END_DT")).otherwise(F.col("lag_end"))
+    return linked.select(
+        key,
+        (F.coalesce(F.col("offset"), F.lit(0)) + F.col("k")).cast(T.IntegerType()).alias("version_no"),
         "RBS_KEY",
-        F.lag("RBS_KEY").over(w).alias("prev_rbs_key"),
-        F.lead("RBS_KEY").over(w).alias("next_rbs_key"),
-        X.days_between("EFF_DT", F.lag("END_DT").over(w)).cast(T.IntegerType()).alias("days_since_prev"),
+        F.when(first, F.col("prev_last.RBS_KEY")).otherwise(F.col("lag_key")).alias("prev_rbs_key"),
+        F.when(last, F.col("next_first.RBS_KEY")).otherwise(F.col("lead_key")).alias("next_rbs_key"),
+        X.days_between("EFF_DT", prev_end).cast(T.IntegerType()).alias("days_since_prev"),
     )
 
 
+def version_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each published version linked to the station's previous and next version."""
+    return chain_versions(read_dimension(spark, tables_dir))
+
+
 def dimension_fact_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-days that only the published dimension, or only the fact, holds."""
     dim = read_dimension(spark, tables_dir)

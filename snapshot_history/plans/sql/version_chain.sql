@@ -7,4 +7,5 @@ SELECT UNQ_ID_SRC_STM,
        CAST(date_diff('day', lag(END_DT) OVER w, EFF_DT) AS INTEGER) AS days_since_prev
 FROM station_dimension_prev
 WHERE UNQ_ID_SRC_STM IS NOT NULL
-WINDOW w AS (PARTITION BY UNQ_ID_SRC_STM ORDER BY EFF_DT, RBS_KEY, CNTRL_HASH)
+WINDOW w AS (PARTITION BY UNQ_ID_SRC_STM
+             ORDER BY EFF_DT NULLS FIRST, RBS_KEY NULLS FIRST, CNTRL_HASH NULLS FIRST, END_DT NULLS FIRST)
