@@ -291,7 +291,11 @@ def align_dimension(df: DataFrame) -> DataFrame:
 
 
 def sort_by_entity(df: DataFrame, key: str = "UNQ_ID_SRC_STM") -> DataFrame:
-    """Global ascending order on the entity key, for the published file layout."""
+    """Global ascending order on the entity key, for the published file layout.
+
+    A range-partitioned sort: each task sorts one key range, so no task holds
+    more than its share (adaptive execution splits a range a hot key fills).
+    """
     return df.orderBy(F.col(key).asc_nulls_first())
 
 

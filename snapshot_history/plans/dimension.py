@@ -48,8 +48,8 @@ def publish_dimension(
         if io.path_exists(spark, wh.dimension)
         else None
     )
-    dim = H.sort_by_entity(H.build_scd2(fact, as_of, previous))
-    published = io.staged_write(dim, wh.dimension, wh.staging(f"dimension_{as_of:%Y%m%d}"))
+    dim = H.build_scd2(fact, as_of, previous)
+    published = io.staged_write(dim, wh.dimension, wh.staging(f"dimension_{as_of:%Y%m%d}"), order_by=[KEY])
     excluded = fact.where(F.col(KEY).isNull()).agg(F.count(F.lit(1)).alias("excluded_null_key_rows"))
     io.write_table(excluded.withColumn("as_of", F.lit(as_of)), f"{wh.root}/dimension_audit/{as_of:%Y%m%d}")
     return H.align_dimension(published)

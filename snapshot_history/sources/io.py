@@ -98,15 +98,20 @@ def staged_write(
     staging: str,
     mode: str = "overwrite",
     by: list[str] | None = None,
+    order_by: list[str] | None = None,
 ) -> DataFrame:
     """Write a result whose plan reads ``path`` itself, safely.
 
     The result is first materialised at ``staging``; only after that succeeds
     is it re-read and published to ``path``. Overwriting a path that the plan
-    still reads would delete its input half-way. Returns the published table.
+    still reads would delete its input half-way. ``order_by`` sorts the
+    published files (reading the staging copy back does not keep an order).
+    Returns the published table.
     """
     write_table(df, staging, "overwrite")
     staged = df.sparkSession.read.parquet(staging)
+    if order_by:
+        staged = staged.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     if by:
         write_partitioned(staged, path, by, mode)
     else:

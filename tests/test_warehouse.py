@@ -127,3 +127,11 @@ def test_hn_decimals_keep_full_precision(spark):
     conformed = C.conform_hn(hn).select("Latitude").where(F.col("Latitude").isNotNull()).first()
     raw = hn.select(hn.columns[24]).where(F.col(hn.columns[24]).isNotNull()).first()[0]
     assert abs(conformed.Latitude - float(raw)) < 1e-5
+
+
+def test_published_dimension_is_sorted_by_station(spark):
+    from snapshot_history.plans import dimension
+
+    published = dimension.rebuild_station_dimension(spark, data_dir("sf0.01"))
+    keys = [r.UNQ_ID_SRC_STM for r in published.select("UNQ_ID_SRC_STM").collect()]
+    assert keys == sorted(keys, key=lambda k: (k is not None, k))
