@@ -20,6 +20,7 @@ JOBS = {
     "load_gt_day": loads.load_gt_day,
     "load_hn_day_merged": loads.load_hn_day_merged,
     "backfill_days": loads.backfill_days,
+    "load_rejection_counts": loads.load_rejection_counts,
     # feed checks
     "conflicting_station_days": feeds.conflicting_station_days,
     "quarantine_invalid_feed_rows": feeds.quarantine_invalid_feed_rows,
@@ -77,6 +78,7 @@ JOBS = {
     "attribute_change_log": reports.attribute_change_log,
     "attribute_change_counts": reports.attribute_change_counts,
     "station_identity_groups": reports.station_identity_groups,
+    "controller_station_counts": reports.controller_station_counts,
     "predict_station_dropout": dropout.predict_station_dropout,
     # streaming
     "stream_feeds_to_fact": stream_feeds.stream_feeds_to_fact,

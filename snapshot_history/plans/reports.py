@@ -444,3 +444,20 @@ def station_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     fact = io.read_table(spark, tables_dir, "station_tracking_fact")
     return connected_components(station_identity_links(fact), KEY, "token")
+
+
+def controller_station_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations per controller and day, with the change against the controller's previous day.
+
+    A controller that gains or loses many stations at once points at a
+    rehoming wave or a feed problem. ``change`` is NULL on a controller's
+    first day; a missed day compares with the last day it had stations.
+    """
+    rows = fact_rows(spark, tables_dir, [KEY, "CNTRY_CD", "FCT_DT", "CNTLR_KEY"]).where(
+        F.col("CNTLR_KEY").isNotNull()
+    )
+    per_day = rows.groupBy("CNTRY_CD", "CNTLR_KEY", "FCT_DT").agg(
+        F.count_distinct(KEY).cast(T.LongType()).alias("n_stations")
+    )
+    w = Window.partitionBy("CNTRY_CD", "CNTLR_KEY").orderBy("FCT_DT")
+    return per_day.withColumn("change", (F.col("n_stations") - F.lag("n_stations").over(w)).cast(T.LongType()))
