@@ -1,7 +1,6 @@
 """Connected components against a plain union-find."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from snapshot_history.operators.components import connected_components
 from snapshot_history.plans import reports
