@@ -271,13 +271,17 @@ def station_state_as_of(spark: SparkSession, tables_dir: str, on_date: str = "20
 def attach_version_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag each distinct fact row with the published version covering its day (as-of join).
 
+    Rows are distinct over all fact columns, so two rows of one station and
+    day that differ only outside the fingerprint (a late load's PPN_DT) are
+    tagged once each.
+
     Versions are expanded to the days the fact spans, so the join is an
     equi-join on (station, day) rather than a range join that would pair
     every row with every version of its station.
     """
     fact = read_fact(spark, tables_dir)
     dim = read_dimension(spark, tables_dir).where(F.col(KEY).isNotNull())
-    rows = fact.where(F.col(KEY).isNotNull()).select("FCT_DT", KEY, "CNTRL_HASH").distinct()
+    rows = fact.where(F.col(KEY).isNotNull()).distinct().select("FCT_DT", KEY, "CNTRL_HASH")
     bounds = fact.agg(F.min("FCT_DT").alias("lo"), F.max("FCT_DT").alias("hi"))
     covered = dim.crossJoin(F.broadcast(bounds)).select(
         KEY, "RBS_KEY", "CNTRL_HASH", "EFF_DT",
