@@ -1,8 +1,11 @@
-"""Streaming jobs end where their batch counterparts do, also across a stop and restart."""
+"""Streaming jobs across a stop and restart, and with days arriving late.
+
+That each streaming job ends where its batch counterpart does is checked
+against reference SQL in test_reference_sql.py.
+"""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from snapshot_history.operators import history as H
 from snapshot_history.plans import dimension, loads, reports
@@ -18,11 +21,6 @@ def same_rows(a, b):
     assert normalize(a.collect()) == normalize(b.collect())
 
 
-def test_feed_stream_equals_backfill(spark):
-    tables = data_dir("sf0.001")
-    same_rows(stream_feeds.stream_feeds_to_fact(spark, tables), loads.backfill_days(spark, tables))
-
-
 def test_feed_stream_survives_stop_and_restart(spark):
     tables = data_dir("sf0.001")
     wh = loads.Warehouse(io.new_run_folder(spark, "stream_restart_test"))
@@ -37,26 +35,6 @@ def test_feed_stream_survives_stop_and_restart(spark):
     same_rows(loads.read_fact(spark, wh.fact), loads.backfill_days(spark, tables))
 
 
-def test_count_stream_equals_batch_counts(spark):
-    tables = data_dir("sf0.001")
-    same_rows(stream_feeds.stream_inventory_counts(spark, tables), reports.daily_inventory_counts(spark, tables))
-
-
-def test_dimension_stream_equals_rebuild(spark):
-    tables = data_dir("sf0.001")
-    fact = dimension.read_fact(spark, tables)
-    previous = dimension.read_dimension(spark, tables)
-    expected = H.build_scd2(fact, dt.date(2024, 2, 2), previous)
-    same_rows(stream_dimension.stream_station_dimension(spark, tables, buckets=8), expected)
-
-
-def test_incremental_update_equals_rebuild_on_last_day(spark):
-    tables = data_dir("sf0.001")
-    fact = dimension.read_fact(spark, tables)
-    last = fact.agg(F.max("FCT_DT")).first()[0]
-    same_rows(dimension.incremental_dimension_update(spark, tables), H.build_scd2(fact, last))
-
-
 def test_late_days_merge_into_the_same_dimension(spark):
     """Replaying by load day delivers some days after later ones; the end state is unchanged."""
     tables = data_dir("sf0.001")
