@@ -79,6 +79,7 @@ JOBS = {
     "attribute_change_counts": reports.attribute_change_counts,
     "station_identity_groups": reports.station_identity_groups,
     "controller_station_counts": reports.controller_station_counts,
+    "version_length_profile": reports.version_length_profile,
     "predict_station_dropout": dropout.predict_station_dropout,
     # streaming
     "stream_feeds_to_fact": stream_feeds.stream_feeds_to_fact,

@@ -461,3 +461,40 @@ def controller_station_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     w = Window.partitionBy("CNTRY_CD", "CNTLR_KEY").orderBy("FCT_DT")
     return per_day.withColumn("change", (F.col("n_stations") - F.lag("n_stations").over(w)).cast(T.LongType()))
+
+
+def version_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long versions last per country, by what ended them.
+
+    Versions are the runs of the fact (a new one on a fingerprint change or a
+    missed day). ``ended_by`` is ``change`` when the next run starts the next
+    day with another fingerprint, ``gap`` when the station missed days before
+    its next run, and ``last`` for a station's latest run. Lengths count the
+    days from the run's first to its last day seen.
+    """
+    fact = io.read_table(spark, tables_dir, "station_tracking_fact")
+    runs = H.observation_runs(fact, carry=["CNTRY_CD"]).where(F.col("is_start")).select(
+        KEY,
+        "run",
+        F.col("attrs.CNTRY_CD").alias("CNTRY_CD"),
+        F.col("FCT_DT").alias("first_dt"),
+        F.col("run_last_dt").alias("last_dt"),
+    )
+    following = runs.select(KEY, (F.col("run") - 1).alias("run"), F.col("first_dt").alias("next_first"))
+    linked = runs.join(following, [KEY, "run"], "left")
+    ended_by = (
+        F.when(F.col("next_first").isNull(), F.lit("last"))
+        .when(X.days_between("next_first", "last_dt") > 1, F.lit("gap"))
+        .otherwise(F.lit("change"))
+    )
+    length = (X.days_between("last_dt", "first_dt") + 1).cast(T.LongType())
+    return (
+        linked.select("CNTRY_CD", ended_by.alias("ended_by"), length.alias("days"))
+        .groupBy("CNTRY_CD", "ended_by")
+        .agg(
+            F.count(F.lit(1)).cast(T.LongType()).alias("n_versions"),
+            F.min("days").alias("min_days"),
+            F.max("days").alias("max_days"),
+            F.avg("days").cast(T.DoubleType()).alias("avg_days"),
+        )
+    )
