@@ -178,7 +178,7 @@ def version_overlap_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.where((F.col("n_active") > 1) | (F.col("n_overlaps") > 0))
 
 
-def chain_versions(dim: DataFrame, key: str = KEY) -> DataFrame:
+def chain_versions(dim: DataFrame, key: str = KEY, carry: list[str] | None = None) -> DataFrame:
     """Number each key's versions by (EFF_DT, RBS_KEY, CNTRL_HASH) and link each to its neighbours.
 
     Two levels, so a key with very many versions is never one window group:
@@ -186,7 +186,8 @@ def chain_versions(dim: DataFrame, key: str = KEY) -> DataFrame:
     per key and start day (version count, first and last version) is linked
     to the neighbouring start days with a window over days.
     """
-    rows = dim.where(F.col(key).isNotNull()).select(key, "EFF_DT", "RBS_KEY", "CNTRL_HASH", "END_DT")
+    carry = carry or []
+    rows = dim.where(F.col(key).isNotNull()).select(key, "EFF_DT", "RBS_KEY", "CNTRL_HASH", "END_DT", *carry)
     order = ["RBS_KEY", "CNTRL_HASH", "END_DT"]
     days = rows.groupBy(key, "EFF_DT").agg(
         F.count(F.lit(1)).alias("n"),
@@ -219,6 +220,7 @@ def chain_versions(dim: DataFrame, key: str = KEY) -> DataFrame:
         F.when(first, F.col("prev_last.RBS_KEY")).otherwise(F.col("lag_key")).alias("prev_rbs_key"),
         F.when(last, F.col("next_first.RBS_KEY")).otherwise(F.col("lead_key")).alias("next_rbs_key"),
         X.days_between("EFF_DT", prev_end).cast(T.IntegerType()).alias("days_since_prev"),
+        *carry,
     )
 
 
@@ -350,3 +352,22 @@ def incremental_dimension_update(spark: SparkSession, tables_dir: str) -> DataFr
     """The station dimension maintained day by day from the fact's first day to its last."""
     root = io.new_run_folder(spark, "incremental_dimension_update")
     return incremental_dimension(spark, read_fact(spark, tables_dir), root)
+
+
+def renamed_station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published versions chained per physical station, across renames.
+
+    Station keys that share a station code or numeric analytics key within a
+    country form one group (as ``station_identity_groups`` finds them); a
+    station in no group is its own. Each group's versions are numbered by
+    start day and linked to their neighbours, whichever name they carry.
+    """
+    from snapshot_history.plans.reports import station_identity_groups
+
+    groups = station_identity_groups(spark, tables_dir).select(KEY, "group_key")
+    dim = read_dimension(spark, tables_dir).where(F.col(KEY).isNotNull())
+    keyed = dim.join(groups, KEY, "left").withColumn("group_key", F.coalesce("group_key", KEY))
+    chained = chain_versions(keyed, "group_key", carry=[KEY])
+    return chained.select(
+        "group_key", "version_no", KEY, "RBS_KEY", "prev_rbs_key", "next_rbs_key", "days_since_prev"
+    )

@@ -42,6 +42,7 @@ JOBS = {
     "station_state_as_of": dimension.station_state_as_of,
     "attach_version_keys": dimension.attach_version_keys,
     "country_rollup": dimension.country_rollup,
+    "renamed_station_history": dimension.renamed_station_history,
     "incremental_dimension_update": dimension.incremental_dimension_update,
     # warehouse
     "bootstrap_warehouse": warehouse.bootstrap_warehouse,

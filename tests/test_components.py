@@ -50,3 +50,28 @@ def test_station_identity_groups_match_union_find(spark, scale):
         spark, data_dir(scale)).collect()}
     assert got == expected
     assert not any(k.upper().endswith("-TBD") for k in got)
+
+
+def test_renamed_station_history_chains_each_group(spark):
+
+
+    from snapshot_history.plans import dimension
+
+    tables = data_dir("sf0.01")
+    fact = io.read_table(spark, tables, "station_tracking_fact")
+    groups = union_find([(r[0], r[1]) for r in reports.station_identity_links(fact).collect()])
+    dim = dimension.read_dimension(spark, tables).where("UNQ_ID_SRC_STM IS NOT NULL").collect()
+    by_group = {}
+    for r in dim:
+        g = groups.get(r.UNQ_ID_SRC_STM, (r.UNQ_ID_SRC_STM, 1))[0]
+        by_group.setdefault(g, []).append(r)
+    expected = set()
+    for g, vs in by_group.items():
+        vs.sort(key=lambda r: (r.EFF_DT, r.RBS_KEY, r.CNTRL_HASH, r.END_DT))
+        for n, r in enumerate(vs):
+            prev = vs[n - 1] if n else None
+            nxt = vs[n + 1] if n + 1 < len(vs) else None
+            expected.add((g, n + 1, r.UNQ_ID_SRC_STM, r.RBS_KEY, prev.RBS_KEY if prev else None,
+                          nxt.RBS_KEY if nxt else None, (r.EFF_DT - prev.END_DT).days if prev else None))
+    got = {tuple(r) for r in dimension.renamed_station_history(spark, tables).collect()}
+    assert got == expected
