@@ -53,8 +53,6 @@ def test_station_identity_groups_match_union_find(spark, scale):
 
 
 def test_renamed_station_history_chains_each_group(spark):
-
-
     from snapshot_history.plans import dimension
 
     tables = data_dir("sf0.01")
