@@ -81,6 +81,7 @@ JOBS = {
     "station_identity_groups": reports.station_identity_groups,
     "controller_station_counts": reports.controller_station_counts,
     "version_length_profile": reports.version_length_profile,
+    "station_rename_events": reports.station_rename_events,
     "predict_station_dropout": dropout.predict_station_dropout,
     # streaming
     "stream_feeds_to_fact": stream_feeds.stream_feeds_to_fact,

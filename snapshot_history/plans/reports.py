@@ -498,3 +498,28 @@ def version_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.avg("days").cast(T.DoubleType()).alias("avg_days"),
         )
     )
+
+
+def station_rename_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely renames: within each identity group, each station key followed by the next to appear.
+
+    Members of a group (stations sharing a code) are ordered by first report,
+    then key. Each member after the first gives one row: the previous member
+    (``old_key``) handing over to it (``new_key``), with the old key's last
+    report, the new key's first report and the days between them (negative
+    when both keys reported at the same time).
+    """
+    groups = station_identity_groups(spark, tables_dir).where(F.col("group_size") > 1)
+    spans = _station_spans(spark, tables_dir).select(KEY, "first_seen", "last_seen")
+    members = groups.join(spans, KEY)
+    w = Window.partitionBy("group_key").orderBy("first_seen", KEY)
+    linked = members.select(
+        "group_key",
+        F.lag(KEY).over(w).alias("old_key"),
+        F.col(KEY).alias("new_key"),
+        F.lag("last_seen").over(w).alias("old_last_seen"),
+        F.col("first_seen").alias("new_first_seen"),
+    )
+    return linked.where(F.col("old_key").isNotNull()).withColumn(
+        "gap_days", X.days_between("new_first_seen", "old_last_seen").cast(T.IntegerType())
+    )

@@ -73,3 +73,24 @@ def test_renamed_station_history_chains_each_group(spark):
                           nxt.RBS_KEY if nxt else None, (r.EFF_DT - prev.END_DT).days if prev else None))
     got = {tuple(r) for r in dimension.renamed_station_history(spark, tables).collect()}
     assert got == expected
+
+
+def test_rename_events_follow_first_reports(spark):
+    tables = data_dir("sf0.01")
+    fact = io.read_table(spark, tables, "station_tracking_fact")
+    groups = union_find([(r[0], r[1]) for r in reports.station_identity_links(fact).collect()])
+    spans = {}
+    for r in fact.where("UNQ_ID_SRC_STM IS NOT NULL").select("UNQ_ID_SRC_STM", "FCT_DT").collect():
+        lo, hi = spans.get(r[0], (r[1], r[1]))
+        spans[r[0]] = (min(lo, r[1]), max(hi, r[1]))
+    members = {}
+    for key, (g, size) in groups.items():
+        if size > 1:
+            members.setdefault(g, []).append(key)
+    expected = set()
+    for g, keys in members.items():
+        keys.sort(key=lambda k: (spans[k][0], k))
+        for old, new in zip(keys, keys[1:]):
+            expected.add((g, old, new, spans[old][1], spans[new][0], (spans[new][0] - spans[old][1]).days))
+    got = {tuple(r) for r in reports.station_rename_events(spark, tables).collect()}
+    assert got == expected
