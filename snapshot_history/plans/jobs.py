@@ -82,6 +82,7 @@ JOBS = {
     "controller_station_counts": reports.controller_station_counts,
     "version_length_profile": reports.version_length_profile,
     "station_rename_events": reports.station_rename_events,
+    "station_uptime_by_month": reports.station_uptime_by_month,
     "predict_station_dropout": dropout.predict_station_dropout,
     # streaming
     "stream_feeds_to_fact": stream_feeds.stream_feeds_to_fact,

@@ -523,3 +523,36 @@ def station_rename_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linked.where(F.col("old_key").isNotNull()).withColumn(
         "gap_days", X.days_between("new_first_seen", "old_last_seen").cast(T.IntegerType())
     )
+
+
+def station_uptime_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of days each station reported, per calendar month of its reporting span.
+
+    The span runs from the station's first to its last report; each month it
+    touches gets a row, also a month with no report at all (a whole-month
+    outage), so chronic gaps and one-off outages can be told apart.
+    """
+    spans = _station_spans(spark, tables_dir)
+    month_start = F.explode(
+        F.sequence(F.trunc("first_seen", "month"), F.trunc("last_seen", "month"), F.expr("INTERVAL 1 MONTH"))
+    )
+    months = spans.select(KEY, "CNTRY_CD", "first_seen", "last_seen", month_start.alias("month_start"))
+    expected = (
+        X.days_between(F.least(F.last_day("month_start"), F.col("last_seen")), F.greatest("month_start", "first_seen"))
+        + 1
+    )
+    reported = (
+        fact_rows(spark, tables_dir, [KEY, "FCT_DT"])
+        .groupBy(KEY, F.trunc("FCT_DT", "month").alias("month_start"))
+        .agg(F.count(F.lit(1)).alias("days_reported"))
+    )
+    joined = months.join(reported, [KEY, "month_start"], "left")
+    days = F.coalesce(F.col("days_reported"), F.lit(0)).cast(T.LongType())
+    return joined.select(
+        KEY,
+        "CNTRY_CD",
+        F.date_format("month_start", "yyyy-MM").alias("month"),
+        days.alias("days_reported"),
+        expected.cast(T.IntegerType()).alias("span_days"),
+        (days / expected).cast(T.DoubleType()).alias("ratio"),
+    )
