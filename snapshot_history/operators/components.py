@@ -1,13 +1,15 @@
-"""Connected components of entities linked by shared tokens.
-
-Entities and tokens form a bipartite graph. Every entity starts with its own
-key as label; each round, a token takes the least label of its entities and
-every entity the least label of its tokens. When no label changes, each
-component carries its least entity key. Every round is two aggregations with
-map-side partial aggregation, so a token shared by very many entities is
-reduced before it is shuffled, and no pairs of entities are ever formed.
-Each round's labels are checkpointed to the shared checkpoint folder, which
-cuts the growing lineage and lets a lost executor recompute only one round.
+"""Connected components of entities linked by edges or by shared tokens.
+
+Edges are rewritten in rounds until every component is a star around its least
+member. A round first links each node's larger neighbours to the least node of
+its neighbourhood, then does the same for its smaller neighbours. Distances
+shrink by a constant factor per round, so a chain of n nodes settles in about
+log(n) rounds, and there is no limit on the number of rounds.
+
+A neighbourhood is only ever reduced to its minimum, by an aggregation with
+map-side partial sums; it is never gathered, and no pairs within it are formed.
+Each round is checkpointed to the shared checkpoint folder, which cuts the
+growing lineage and lets a lost executor recompute only one round.
 """
 
 from __future__ import annotations
@@ -19,31 +21,69 @@ from pyspark.sql import types as T
 from snapshot_history.sources import io
 
 
-def connected_components(links: DataFrame, entity: str, token: str, max_rounds: int = 100) -> DataFrame:
+def _towards_least(edges: DataFrame) -> DataFrame:
+    """Replace each edge (node, neighbour) by one from the neighbour to the node's least neighbour or itself."""
+    least = edges.groupBy("node").agg(F.min("neighbour").alias("least"))
+    return edges.join(least.withColumn("least", F.least("node", "least")), "node")
+
+
+def component_labels(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, label) for every node of an edge that is not itself the least of its component.
+
+    ``label`` is the component's least node. A node absent from the result
+    belongs to its own label. Edges with a null end and loops are ignored.
+    """
+    io.checkpoint_root(edges.sparkSession)
+    links = (
+        edges.where(F.col(left) != F.col(right))
+        .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("neighbour"))
+        .distinct()
+        .checkpoint()
+    )
+    seen = None
+    while True:
+        both = links.union(links.select("neighbour", "node"))
+        larger = (
+            _towards_least(both)
+            .where(F.col("neighbour") > F.col("node"))
+            .select(F.col("neighbour").alias("node"), F.col("least").alias("neighbour"))
+            .distinct()
+        )
+        smaller = _towards_least(larger)
+        links = (
+            smaller.select(F.col("neighbour").alias("node"), F.col("least").alias("neighbour"))
+            .union(smaller.select("node", F.col("least").alias("neighbour")))
+            .where(F.col("node") != F.col("neighbour"))
+            .distinct()
+            .checkpoint()
+        )
+        state = links.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("node", "neighbour").cast("decimal(38,0)"))
+        ).first()
+        if state == seen:
+            return links.select("node", F.col("neighbour").alias("label"))
+        seen = state
+
+
+def connected_components(links: DataFrame, entity: str, token: str) -> DataFrame:
     """(``entity``, ``group_key``, ``group_size``) for every entity in ``links``.
 
     ``links`` holds (entity, token) pairs; an entity with no token should be
-    given a token of its own so that it forms a group of one.
+    given a token of its own so that it forms a group of one. Each entity is
+    linked to the least entity of each of its tokens, so a token shared by very
+    many entities gives one edge per entity.
     """
-    spark = links.sparkSession
-    io.checkpoint_root(spark)
-    edges = links.select(F.col(entity).alias("e"), F.col(token).alias("t")).distinct().checkpoint()
-    labels = edges.select("e").distinct().withColumn("label", F.col("e")).checkpoint()
-    for _ in range(max_rounds):
-        token_label = edges.join(labels, "e").groupBy("t").agg(F.min("label").alias("label"))
-        proposed = edges.join(token_label, "t").groupBy("e").agg(F.min("label").alias("proposed"))
-        updated = labels.join(proposed, "e", "left").select(
-            "e",
-            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("new_label"),
-            F.col("label"),
-        ).checkpoint()
-        changed = updated.where(F.col("new_label") < F.col("label")).limit(1).count()
-        labels = updated.select("e", F.col("new_label").alias("label"))
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast(T.LongType()).alias("group_size"))
-    return labels.join(sizes, "label").select(
+    io.checkpoint_root(links.sparkSession)
+    pairs = links.select(F.col(entity).alias("e"), F.col(token).alias("t")).distinct().checkpoint()
+    least = pairs.groupBy("t").agg(F.min("e").alias("least"))
+    labels = component_labels(pairs.join(least, "t"), "e", "least")
+    groups = (
+        pairs.select("e")
+        .distinct()
+        .join(labels.withColumnRenamed("node", "e"), "e", "left")
+        .select("e", F.coalesce("label", "e").alias("label"))
+    )
+    sizes = groups.groupBy("label").agg(F.count(F.lit(1)).cast(T.LongType()).alias("group_size"))
+    return groups.join(sizes, "label").select(
         F.col("e").alias(entity), F.col("label").alias("group_key"), "group_size"
     )

@@ -1,7 +1,10 @@
 """Connected components against a plain union-find."""
 
+import random
+
 import pytest
 
+from snapshot_history.operators import components
 from snapshot_history.operators.components import connected_components
 from snapshot_history.plans import reports
 from snapshot_history.sources import io
@@ -41,6 +44,18 @@ def test_chain_and_star(spark):
     assert got == union_find(pairs)
 
 
+def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    length, rounds = 400, []
+    towards = components._towards_least
+    monkeypatch.setattr(components, "_towards_least", lambda edges: rounds.append(1) or towards(edges))
+    order = random.Random(3).sample(range(length), length)
+    edges = spark.createDataFrame([*zip(order, order[1:]), (order[0], order[0]), (None, order[1])], "a int, b int")
+    labels = components.component_labels(edges, "a", "b").collect()
+    assert {r.node: r.label for r in labels} == {n: 0 for n in range(1, length)}
+    assert len(labels) == length - 1
+    assert len(rounds) <= 2 * 12
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_station_identity_groups_match_union_find(spark, scale):
     fact = io.read_table(spark, data_dir(scale), "station_tracking_fact")
