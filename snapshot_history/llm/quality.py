@@ -141,6 +141,11 @@ def _measures(part: pa.RecordBatch, ratios: np.ndarray, rules: QualityRules) ->
     return [n_words, letters, symbols, dup_lines, repeat_words, score]
 
 
+def _failed(n_words, repeat_words, rules: QualityRules):
+    """Whether the plain rules reject a text; works on columns and on arrays."""
+    return (n_words < rules.min_words) | (100 * repeat_words > rules.max_repeat_percent * n_words)
+
+
 def judge_documents(documents: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text; other columns are ignored).
 
@@ -164,9 +169,20 @@ def judge_documents(documents: DataFrame, trusted: DataFrame, rules: QualityRule
     measured = source.mapInArrow(
         measure, f"doc_id {id_type}, {', '.join(f'{x} long' for x in names[:-1])}, score double"
     )
-    failed = (F.col("n_words") < rules.min_words) | (
-        100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    )
+    failed = _failed(F.col("n_words"), F.col("n_repeat_words"), rules)
     return measured.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("score") >= rules.threshold)
     )
+
+
+def keep_good_documents(documents: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows of ``documents`` that ``judge_documents`` keeps, with all their columns."""
+    ratios = fit_log_ratios(documents, trusted, rules)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in ta.slices(batch):
+                n_words, *_, repeat_words, score = _measures(part, ratios, rules)
+                yield part.filter(pa.array(~_failed(n_words, repeat_words, rules) & (score >= rules.threshold)))
+
+    return documents.mapInArrow(keep, documents.schema)

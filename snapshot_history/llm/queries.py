@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshot_history.llm import language, packing, quality, simhash, topk
-from snapshot_history.llm.tokens import tokenizer_file
+from snapshot_history.llm import html_text, language, licenses, mixing, packing, pii, quality, simhash, topk
+from snapshot_history.llm.token_rollup import TokenRollup, deletes, inserts
+from snapshot_history.llm.tokens import WORD_TOKENIZER, count_tokens, tokenizer_file
 from snapshot_history.sources import io
 
 
@@ -63,3 +64,47 @@ def pack_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per piece: where each document's tokens lie in sequences of 2048 tokens."""
     documents = io.read_table(spark, tables_dir, "documents")
     return packing.pack_documents(documents, tokenizer_file(), capacity=2048)
+
+
+def sample_balanced_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its chance of being sampled into a balanced mixture, and whether it is."""
+    documents = io.read_table(spark, tables_dir, "documents").select(
+        "doc_id",
+        "source",
+        "lang",
+        mixing.text_topic(F.col("text")).alias("topic"),
+        mixing.word_count(F.col("text")).alias("tokens"),
+    )
+    return mixing.sampling_probabilities(documents)
+
+
+def roll_up_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token totals by source, language and tokenizer, after a change of tokenizer.
+
+    Documents are first counted by words, which is quick. A second batch takes
+    those counts away and adds the counts of the real tokenizer.
+    """
+    documents = io.read_table(spark, tables_dir, "documents").select("source", "lang", "text")
+    by_words = documents.select(
+        "source", "lang", F.lit("words").alias("tokenizer"), mixing.word_count(F.col("text")).alias("tokens")
+    )
+    tokenized = count_tokens(documents, tokenizer_file()).withColumn("tokenizer", F.lit(WORD_TOKENIZER))
+    rollup = TokenRollup(spark, io.new_run_folder(spark, "token_rollup"))
+    rollup.commit("first-count", inserts(by_words))
+    rollup.commit("new-tokenizer", deletes(by_words).unionByName(inserts(tokenized)))
+    return rollup.totals()
+
+
+def scan_license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan_licenses(io.read_table(spark, tables_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    return pii.scan_personal_data(io.read_table(spark, tables_dir, "documents"))
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_pages(io.read_table(spark, tables_dir, "pages"))

@@ -22,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapshot_history.llm import text_arrays as ta
@@ -225,3 +225,21 @@ def near_duplicate_groups(documents: DataFrame, shingle: int, max_distance: int)
     return marked.join(groups, "bits", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(documents: DataFrame, shingle: int, max_distance: int) -> DataFrame:
+    """``documents`` with one row for each group of near duplicates: the one with the least doc_id.
+
+    All columns stay. Of several rows with that id one is kept, chosen by its
+    text. Rows without an id cannot be told apart and are all kept.
+    """
+    groups = near_duplicate_groups(documents.select("doc_id", "text"), shingle, max_distance)
+    others = groups.where("doc_id != component_id").select("doc_id").distinct()
+    rows = documents.select("doc_id", F.xxhash64("text").alias("order"), F.struct("*").alias("row"))
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("order"))
+    return (
+        rows.join(others, "doc_id", "left_anti")
+        .withColumn("first", first)
+        .where((F.col("first") == 1) | F.col("doc_id").isNull())
+        .select("row.*")
+    )

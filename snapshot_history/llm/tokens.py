@@ -9,11 +9,17 @@ word ends; ``CachedTokenizer`` is meant for those only.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from snapshot_history.llm import text_arrays as ta
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Words remembered per worker; beyond that the memory starts anew.
 REMEMBERED = 1_000_000
@@ -86,3 +92,18 @@ class CachedTokenizer:
 def cached_tokenizer(path: str) -> CachedTokenizer:
     """The worker's tokenizer for ``path``; it lives as long as the Python worker."""
     return CachedTokenizer(path)
+
+
+def count_tokens(documents: DataFrame, path: str) -> DataFrame:
+    """``documents`` (with a column text) with ``tokens`` in place of the text; a null text has none."""
+    others = [field for field in documents.schema if field.name != "text"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = cached_tokenizer(path)
+        for batch in batches:
+            for part in ta.slices(batch):
+                tokens = tokenizer.count([text or "" for text in part.column("text").to_pylist()])
+                yield part.drop_columns("text").append_column("tokens", pa.array(tokens, pa.int64()))
+
+    schema = T.StructType([*others, T.StructField("tokens", T.LongType())])
+    return documents.select(*[f.name for f in others], "text").mapInArrow(count, schema)
