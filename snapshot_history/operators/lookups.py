@@ -46,7 +46,7 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
 def source_system_seeds(spark: SparkSession, load_date: _dt.date) -> DataFrame:
     """The six source-system members, valid over the whole time range."""
     rows = [
-        (key, load_date, uid, "N/A", S.VALID_FROM, S.OPEN_END, code, name, "N/A", "N/A")
+        (key, load_date, uid, "N/A", S.VALID_FROM, S.OPEN_END, code, name, "N/A", "Not Applicable")
         for key, uid, code, name in S.SOURCE_SYSTEM_SEEDS
     ]
     return seed_dimension(spark, rows, S.SOURCE_SYSTEM_SCHEMA)
@@ -55,7 +55,7 @@ def source_system_seeds(spark: SparkSession, load_date: _dt.date) -> DataFrame:
 def source_object_seeds(spark: SparkSession, load_date: _dt.date) -> DataFrame:
     """The three special source-object members."""
     rows = [
-        (key, load_date, -2, uid, "N/A", S.VALID_FROM, S.OPEN_END, code, name, name,
+        (key, load_date, -2, uid, "N/A", S.VALID_FROM, S.OPEN_END, code, name, name.rstrip(),
          "Not Applicable", 0.0, "N/A", "Not Applicable")
         for key, uid, code, name in S.SOURCE_OBJECT_SEEDS
     ]

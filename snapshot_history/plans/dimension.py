@@ -35,21 +35,24 @@ def publish_dimension(
     fact: DataFrame,
     wh: Warehouse,
     as_of: _dt.date | str,
+    attempt: str | None = None,
 ) -> DataFrame:
     """Rebuild from ``fact``, merge with the dimension published at ``wh``, and republish it.
 
     The result is staged before it replaces the dimension it was merged with,
     and published sorted by station key. The number of fact rows left out for
-    a NULL station key is recorded next to the dimension.
+    a NULL station key is recorded next to the dimension. ``attempt`` names
+    the run that publishes; if it was stopped after staging, its complete
+    staging copy is published without reading the dimension again.
     """
     as_of = X.as_date(as_of)
-    previous = (
-        H.align_dimension(spark.read.parquet(wh.dimension))
-        if io.path_exists(spark, wh.dimension)
-        else None
-    )
-    dim = H.build_scd2(fact, as_of, previous)
-    published = io.staged_write(dim, wh.dimension, wh.staging(f"dimension_{as_of:%Y%m%d}"), order_by=[KEY])
+    staging = wh.staging(f"dimension_{attempt or f'{as_of:%Y%m%d}'}")
+    if attempt and io.is_complete(spark, staging):
+        dim = spark.read.parquet(staging)
+    else:
+        stored = io.path_exists(spark, wh.dimension)
+        dim = H.build_scd2(fact, as_of, H.align_dimension(spark.read.parquet(wh.dimension)) if stored else None)
+    published = io.staged_write(dim, wh.dimension, staging, order_by=[KEY], resume=attempt is not None)
     excluded = fact.where(F.col(KEY).isNull()).agg(F.count(F.lit(1)).alias("excluded_null_key_rows"))
     io.write_table(excluded.withColumn("as_of", F.lit(as_of)), f"{wh.root}/dimension_audit/{as_of:%Y%m%d}")
     return H.align_dimension(published)

@@ -93,28 +93,24 @@ def labelled(days: DataFrame, history_end) -> DataFrame:
 def dropout_pipeline() -> Pipeline:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01)
     return Pipeline(stages=[assembler, scaler, model])
 
 
-def balanced(examples: DataFrame) -> DataFrame:
-    """Weight examples so both outcomes count equally (stops are rare)."""
-    rate = examples.agg(F.avg("label").alias("rate"))
-    return examples.crossJoin(F.broadcast(rate)).withColumn(
-        "weight",
-        F.when(F.col("label") > 0, 0.5 / F.greatest(F.col("rate"), F.lit(1e-9)))
-        .otherwise(0.5 / F.greatest(1 - F.col("rate"), F.lit(1e-9))),
-    ).drop("rate")
-
-
 def score_dropout(fact: DataFrame) -> DataFrame:
-    """Probability that each station reporting on the fact's latest day stops within a week."""
+    """Probability that each station reporting on the fact's latest day stops within a week.
+
+    Stops are rare. The examples are not reweighted, so the scores average to
+    the rate at which stations really stop.
+    """
     history_end = fact.agg(F.max("FCT_DT")).first()[0]
     days = station_days(fact).cache()
-    train = balanced(labelled(days, history_end))
+    train = labelled(days, history_end)
     current = days.where(F.col("FCT_DT") == F.lit(history_end))
-    if train.where(F.col("label") > 0).limit(1).count() == 0 or train.where(F.col("label") == 0).limit(1).count() == 0:
-        scored = current.withColumn("p_dropout_7d", F.lit(0.0))
+    known, stops = train.agg(F.count("label"), F.sum("label")).first()
+    if not 0 < (stops or 0) < known:
+        # One outcome only: every station gets the observed rate, as if one more of each had been seen.
+        scored = current.withColumn("p_dropout_7d", F.lit(((stops or 0) + 1) / (known + 2)))
     else:
         model = dropout_pipeline().fit(train)
         scored = model.transform(current).withColumn("p_dropout_7d", F.get(_to_array("probability"), 1))
@@ -134,13 +130,13 @@ def holdout_auc(fact: DataFrame, holdout_share: float = 0.3, seed: int = 7) -> f
     history_end = fact.agg(F.max("FCT_DT")).first()[0]
     examples = labelled(station_days(fact), history_end)
     pick = (F.xxhash64(F.lit(seed), F.col(KEY)).bitwiseAND(F.lit(0xFFFF)) / F.lit(65536.0)) < F.lit(holdout_share)
-    train, test = balanced(examples.where(~pick)), examples.where(pick)
+    train, test = examples.where(~pick), examples.where(pick)
     classes = train.select("label").distinct().count()
     if classes < 2:
         raise ValueError("the training stations hold only one outcome; the history is too short to learn from")
     model = dropout_pipeline().fit(train)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
-    return evaluator.evaluate(model.transform(test.withColumn("weight", F.lit(1.0))))
+    return evaluator.evaluate(model.transform(test))
 
 
 def predict_station_dropout(spark: SparkSession, tables_dir: str) -> DataFrame:

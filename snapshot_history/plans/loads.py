@@ -3,8 +3,8 @@
 A load conforms a feed, keeps the requested days, resolves the country key
 by exact code, builds the 46-column fact rows with the fingerprint, removes
 exact repeats and quarantines station-days that carry two different rows.
-It then replaces only the (day, country) partitions it produced, so reruns
-and backfills are idempotent. One plan covers one day or a whole range: a
+It then replaces all partitions of its days and countries and no others, so
+reruns and backfills are idempotent and corrected data leaves nothing behind. One plan covers one day or a whole range: a
 backfill is a single scan with a date range, not one read per day.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -184,8 +184,14 @@ class Warehouse:
         return f"{self.root}/_staging/{name}"
 
 
-def store_load(spark: SparkSession, result: LoadResult, wh: Warehouse, run_label: str) -> None:
-    """Write a load: replace its fact partitions, its quarantine partitions and its audit row.
+def load_scope(start: _dt.date | str, end: _dt.date | str, countries: list[str]) -> Column:
+    """The fact partitions that a load of ``countries`` over ``start``..``end`` answers for."""
+    lo, hi = X.as_date(start).strftime("%Y%m%d"), X.as_date(end).strftime("%Y%m%d")
+    return F.col("DatePartKey").between(F.lit(lo), F.lit(hi)) & F.col("CNTRY_CD").isin(countries)
+
+
+def store_load(spark: SparkSession, result: LoadResult, wh: Warehouse, run_label: str, scope: Column) -> None:
+    """Write a load: replace the fact and quarantine partitions in ``scope`` and its audit row.
 
     The flagged rows are materialised once in a staging folder, so the fact
     and the quarantine are both cut from one computation. A merge with stored
@@ -199,14 +205,16 @@ def store_load(spark: SparkSession, result: LoadResult, wh: Warehouse, run_label
         merged_path = wh.staging(f"merged_{run_label}")
         io.write_table(rows, merged_path)
         rows = spark.read.parquet(merged_path)
-    io.write_partitioned(rows, wh.fact, S.FACT_PARTITION_COLUMNS, "overwrite")
-    io.write_partitioned(staged.quarantine, wh.quarantine, S.FACT_PARTITION_COLUMNS, "overwrite")
+    io.replace_partitions(rows, wh.fact, S.FACT_PARTITION_COLUMNS, scope)
+    io.replace_partitions(staged.quarantine, wh.quarantine, S.FACT_PARTITION_COLUMNS, scope)
     audit = result.rejected.withColumn("run_label", F.lit(run_label))
     io.write_partitioned(audit, wh.audit, ["run_label"], "overwrite")
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """Read the stored fact with its declared types and column order."""
+    """Read the stored fact with its declared types and column order; one not written yet is empty."""
+    if not io.path_exists(spark, path):
+        return spark.createDataFrame([], S.FACT_SCHEMA)
     return io.scan_parquet(spark, path, S.FACT_SCHEMA)
 
 
@@ -216,7 +224,7 @@ def _load_one_feed(spark: SparkSession, tables_dir: str, feed: str, day: str) ->
     result = load_snapshot(read_feed(spark, tables_dir, layout), countries, day)
     wh = Warehouse(io.new_run_folder(spark, f"load_{feed.lower()}_day"))
     label = f"{feed}_{X.as_date(day):%Y%m%d}"
-    store_load(spark, result, wh, label)
+    store_load(spark, result, wh, label, load_scope(day, day, [feed]))
     day_key = X.as_date(day).strftime("%Y%m%d")
     return read_fact(spark, wh.fact).where(F.col("DatePartKey") == F.lit(day_key))
 
@@ -253,7 +261,7 @@ def load_hn_day_merged(spark: SparkSession, tables_dir: str, day: str = "2024-02
     countries = read_countries(spark, tables_dir)
     stored = read_fact(spark, wh.fact)
     result = load_snapshot_merged(read_feed(spark, tables_dir, S.HN_LAYOUT), countries, day, stored)
-    store_load(spark, result, wh, f"HN_{day_key}")
+    store_load(spark, result, wh, f"HN_{day_key}", load_scope(day, day, ["HN"]))
     return read_fact(spark, wh.fact).where(
         (F.col("DatePartKey") == F.lit(day_key)) & (F.col("CNTRY_CD") == F.lit("HN"))
     )
@@ -279,7 +287,8 @@ def backfill_days(
     countries = read_countries(spark, tables_dir)
     result = backfill(read_feeds(spark, tables_dir), countries, start, end)
     wh = Warehouse(io.new_run_folder(spark, "backfill_days"))
-    store_load(spark, result, wh, f"backfill_{X.as_date(start):%Y%m%d}_{X.as_date(end):%Y%m%d}")
+    label = f"backfill_{X.as_date(start):%Y%m%d}_{X.as_date(end):%Y%m%d}"
+    store_load(spark, result, wh, label, load_scope(start, end, list(S.FEED_LAYOUTS)))
     lo, hi = X.as_date(start).strftime("%Y%m%d"), X.as_date(end).strftime("%Y%m%d")
     return read_fact(spark, wh.fact).where(F.col("DatePartKey").between(F.lit(lo), F.lit(hi)))
 

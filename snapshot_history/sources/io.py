@@ -11,7 +11,7 @@ import os
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +87,23 @@ def write_by_column(df: DataFrame, path: str, column: str, mode: str = "overwrit
     write_partitioned(df, path, [column], mode)
 
 
+def replace_partitions(df: DataFrame, path: str, by: list[str], scope: Column) -> None:
+    """Make ``df`` the whole content of the partitions in ``scope`` (a condition on ``by``).
+
+    Partitions that ``df`` has are overwritten. Stored partitions in scope that
+    it lacks are overwritten with no rows, so nothing of an earlier write
+    outlives a corrected one. All other partitions stay as they are. ``df``
+    should be stored already, since it is read twice.
+    """
+    spark = df.sparkSession
+    write_partitioned(df, path, by)
+    stored = spark.read.schema(df.schema).parquet(path).where(scope).select(*by).distinct()
+    empty = spark.createDataFrame([], T.StructType([f for f in df.schema if f.name not in by]))
+    for row in stored.join(df.select(*by).distinct(), by, "left_anti").collect():
+        folder = "/".join(f"{name}={row[name]}" for name in by)
+        empty.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Unpartitioned Parquet write."""
     df.write.mode(mode).parquet(path)
@@ -99,6 +116,7 @@ def staged_write(
     mode: str = "overwrite",
     by: list[str] | None = None,
     order_by: list[str] | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Write a result whose plan reads ``path`` itself, safely.
 
@@ -106,9 +124,12 @@ def staged_write(
     is it re-read and published to ``path``. Overwriting a path that the plan
     still reads would delete its input half-way. ``order_by`` sorts the
     published files (reading the staging copy back does not keep an order).
+    With ``resume``, a complete staging copy is published as it is: the stop
+    that left it may have damaged the table that ``df`` reads.
     Returns the published table.
     """
-    write_table(df, staging, "overwrite")
+    if not (resume and is_complete(df.sparkSession, staging)):
+        write_table(df, staging, "overwrite")
     staged = df.sparkSession.read.parquet(staging)
     if order_by:
         staged = staged.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
@@ -186,6 +207,11 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{warehouse_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` ran to its end; Spark leaves a marker only then."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's file system (works for any scheme)."""
     jvm = spark._jvm

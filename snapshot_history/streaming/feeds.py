@@ -69,8 +69,10 @@ def start_feed_stream(
         staged_path = wh.staging(f"stream_{batch_id}")
         io.write_table(result.flagged, staged_path)
         staged = LD.LoadResult(spark.read.parquet(staged_path), result.rejected)
-        io.write_partitioned(staged.rows, wh.fact, S.FACT_PARTITION_COLUMNS)
-        io.write_partitioned(staged.quarantine, wh.quarantine, S.FACT_PARTITION_COLUMNS)
+        touched = F.col("DatePartKey").isin([f"{day:%Y%m%d}" for day in days])
+        scope = touched & F.col("CNTRY_CD").isin(list(landing))
+        io.replace_partitions(staged.rows, wh.fact, S.FACT_PARTITION_COLUMNS, scope)
+        io.replace_partitions(staged.quarantine, wh.quarantine, S.FACT_PARTITION_COLUMNS, scope)
 
     return (
         snapshots.writeStream.foreachBatch(process)

@@ -80,3 +80,20 @@ def test_dropout_scores_every_station_on_the_latest_day(spark):
     rows = scores.collect()
     assert {r.UNQ_ID_SRC_STM for r in rows} == expected
     assert all(0.0 <= r.p_dropout_7d <= 1.0 for r in rows)
+
+
+def test_dropout_scores_average_to_the_observed_rate(spark):
+    fact = io.read_table(spark, data_dir("sf0.1"), "station_tracking_fact")
+    end = fact.agg(F.max("FCT_DT")).first()[0]
+    rate = dropout.labelled(dropout.station_days(fact), end).agg(F.avg("label")).first()[0]
+    mean = dropout.score_dropout(fact).agg(F.avg("p_dropout_7d")).first()[0]
+    assert rate / 5 < mean < 5 * rate
+
+
+def test_dropout_without_any_stop_gives_a_small_chance(spark):
+    fact = io.read_table(spark, data_dir("sf0.001"), "station_tracking_fact")
+    last = fact.agg(F.max("FCT_DT")).first()[0]
+    lasting = fact.where(F.col("FCT_DT") == F.lit(last)).select("UNQ_ID_SRC_STM").distinct()
+    scores = {r[0] for r in dropout.score_dropout(fact.join(lasting, "UNQ_ID_SRC_STM", "left_semi"))
+              .select("p_dropout_7d").distinct().collect()}
+    assert len(scores) == 1 and 0 < scores.pop() < 0.05
