@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from snapshot_history.llm import text_arrays as ta
 
 UNDETERMINED = "und"
+#: Text parsed at once: more stretches advance per step than in other operators' slices.
+PARSED_BYTES = 1 << 20
 _FAILED = np.uint32(1 << 31)
 _CODE_POINTS = 0x110000
 
@@ -187,7 +189,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in ta.slices(batch):
+            for part in ta.slices(batch, size=PARSED_BYTES):
                 texts = [text or "" for text in part.column("text").to_pylist()]
                 languages, scores = shared.value.predict(texts)
                 yield pa.RecordBatch.from_arrays(

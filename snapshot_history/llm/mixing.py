@@ -71,7 +71,8 @@ def sampling_probabilities(documents: DataFrame, power: float = 0.9) -> DataFram
 
     The probabilities are the largest at which no cell would need more than
     its own tokens, so none is cut off at 1 and the targets hold exactly in
-    expectation. Whether a document is sampled depends on its id alone:
+    expectation. Columns of those two names are replaced, all others stay.
+    Whether a document is sampled depends on its id alone:
     repeated rows fare alike, and so does a second run. Nulls form a value of
     their own in each dimension. Documents without tokens carry no weight and
     are not sampled.
@@ -82,14 +83,14 @@ def sampling_probabilities(documents: DataFrame, power: float = 0.9) -> DataFram
     fitted = rake(tempered_targets(cells, power))
     ratio = F.col("weight") / F.col("tokens")
     largest = fitted.agg(F.max(ratio)).first()[0] or 1.0
-    rates = fitted.select(*[F.col(d).alias(f"cell_{d}") for d in DIMENSIONS], (ratio / largest).alias("rate"))
+    rates = fitted.select(*[F.col(d).alias(f"cell_{d}") for d in DIMENSIONS], (ratio / largest).alias("cell_rate"))
     same = [documents[d].eqNullSafe(rates[f"cell_{d}"]) for d in DIMENSIONS]
     chance = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("mixture")), F.lit(1 << 53)) / float(1 << 53)
     return (
         documents.join(bounded_broadcast(rates), same, "left")
-        .withColumn("probability", F.when(F.col("tokens") > 0, F.col("rate")).otherwise(0.0))
+        .withColumn("probability", F.when(F.col("tokens") > 0, F.col("cell_rate")).otherwise(0.0))
         .withColumn("sampled", chance < F.col("probability"))
-        .drop("rate", *[f"cell_{d}" for d in DIMENSIONS])
+        .drop(*rates.columns)
     )
 
 

@@ -22,7 +22,7 @@ from snapshot_history.llm import text_arrays as ta
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Words remembered per worker; beyond that the memory starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 
 
 def tokenizer_file(name: str = WORD_TOKENIZER, folder: str | None = None) -> str:
