@@ -129,27 +129,21 @@ def day_links(df: DataFrame, spec: HistorySpec = STATIONS) -> DataFrame:
 def observation_runs(
     df: DataFrame,
     spec: HistorySpec = STATIONS,
-    carry: list[str] | None = None,
     rank: bool = True,
 ) -> DataFrame:
     """One row per distinct (key, date, fingerprint) item with its run context.
 
-    Rows with a NULL key are left out. When several rows share an item, the
-    ``carry`` columns are taken from the least of them (deterministic).
+    Rows with a NULL key are left out. Only these three columns are read, and
+    repeated items are reduced before they are shuffled.
 
-    Output columns: key, date, hash, ``attrs`` (struct of ``carry``, if
-    given), ``is_start``, ``run_first_dt``, ``run_last_dt``,
+    Output columns: key, date, hash, ``is_start``, ``run_first_dt``, ``run_last_dt``,
     ``entity_first_dt``, ``entity_last_dt``; with ``rank`` also ``k`` (rank
     of the fingerprint within its entity-day, from 0), ``prev_hash``,
     ``prev_date``, ``starts_run`` (0/1; 0 on the entity's first item) and
     ``run`` (from 0).
     """
     k, d, h = spec.key, spec.date, spec.hash
-    base = df.where(F.col(k).isNotNull()).repartition(F.col(k), F.col(d))
-    if carry:
-        items = base.groupBy(k, d, h).agg(F.min(F.struct(*[F.col(c) for c in carry])).alias("attrs"))
-    else:
-        items = base.select(k, d, h).distinct()
+    items = df.where(F.col(k).isNotNull()).select(k, d, h).distinct()
     joined = items.join(day_links(df, spec), [k, d])
     is_first = F.col(h) == F.col("h_first")
     is_last = F.col(h) == F.col("h_last")
@@ -160,9 +154,7 @@ def observation_runs(
             "run_last_dt": F.when(is_last, F.col("lr_last")).when(is_first, F.col("fr_last")).otherwise(F.col(d)),
         }
     )
-    keep = [k, d, h] + (["attrs"] if carry else []) + [
-        "is_start", "run_first_dt", "run_last_dt", "entity_first_dt", "entity_last_dt",
-    ]
+    keep = [k, d, h, "is_start", "run_first_dt", "run_last_dt", "entity_first_dt", "entity_last_dt"]
     if not rank:
         return out.select(*keep)
     in_day = Window.partitionBy(k, d).orderBy(h)
@@ -179,6 +171,22 @@ def observation_runs(
     return ranked.select(*keep, "k", "prev_hash", "prev_date", "starts_run", "run")
 
 
+def run_starts(
+    df: DataFrame, carry: list[str], spec: HistorySpec = STATIONS, rank: bool = True
+) -> DataFrame:
+    """The first item of every run (see ``observation_runs``) with ``attrs``, a struct of the ``carry`` columns.
+
+    When several rows share an item, the least of them gives its attributes.
+    Runs are found on narrow rows first. Wide rows are then met on key, date
+    and fingerprint, so a day on which one key has very many rows is spread
+    over all tasks.
+    """
+    item = [spec.key, spec.date, spec.hash]
+    starts = observation_runs(df, spec, rank).where(F.col("is_start"))
+    wide = df.where(F.col(spec.key).isNotNull()).select(*item, F.struct(*carry).alias("attrs"))
+    return wide.join(starts, item).groupBy(*starts.columns).agg(F.min("attrs").alias("attrs"))
+
+
 def previous_observation(df: DataFrame, spec: HistorySpec = STATIONS) -> DataFrame:
     """Each distinct item with the previous item's fingerprint and date."""
     runs = observation_runs(df, spec)
@@ -253,7 +261,7 @@ def build_scd2(
     """
     as_of = X.as_date(as_of)
     carry = ["CNTRY_KEY", "BTCH_KEY", "SRC_STM_KEY"] + S.HASH_COLUMNS
-    runs = observation_runs(fact, spec, carry=carry, rank=False).where(F.col("is_start"))
+    runs = run_starts(fact, carry, spec, rank=False)
     last_seen = F.col("run_last_dt")
     active = expire_stale(flag_latest(last_seen, F.col("entity_last_dt")), last_seen, as_of)
     attrs = {c: F.col(f"attrs.{c}") for c in carry}

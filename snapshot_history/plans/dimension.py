@@ -109,31 +109,36 @@ def dimension_diff(spark: SparkSession, tables_dir: str, as_of: str = "2024-02-0
 
     A key present on both sides has changed when the rows under it differ in
     any column but the two run stamps, compared as a multiset (NULL equal to
-    NULL). The rows under one version key are few, so gathering them per key
-    is bounded.
+    NULL): equal rows are counted on both sides, never gathered.
     """
     previous = read_dimension(spark, tables_dir)
     rebuilt = H.build_scd2(read_fact(spark, tables_dir), as_of, previous)
     compared = [c for c in S.DIMENSION_COLUMNS if c not in ("PPN_DT", "LAST_UDT_DT", "RBS_KEY")]
 
-    def side(df: DataFrame, tag: str) -> DataFrame:
-        return df.groupBy("RBS_KEY").agg(
-            F.count(F.lit(1)).alias(f"n_rows_{tag}"),
-            F.array_sort(F.collect_list(F.struct(*compared))).alias(f"rows_{tag}"),
-        )
+    def side(df: DataFrame, old: int, new: int) -> DataFrame:
+        return df.select("RBS_KEY", *compared, F.lit(old).alias("old"), F.lit(new).alias("new"))
 
-    both = side(previous, "old").join(side(rebuilt, "new"), "RBS_KEY", "full")
+    equal_rows = (
+        side(previous, 1, 0)
+        .unionByName(side(rebuilt, 0, 1))
+        .groupBy("RBS_KEY", *compared)
+        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    )
     status = (
-        F.when(F.col("n_rows_old").isNull(), F.lit("new"))
-        .when(F.col("n_rows_new").isNull(), F.lit("dropped"))
-        .when(~F.col("rows_old").eqNullSafe(F.col("rows_new")), F.lit("changed"))
+        F.when(F.col("n_rows_old") == 0, F.lit("new"))
+        .when(F.col("n_rows_new") == 0, F.lit("dropped"))
+        .when(F.col("differs"), F.lit("changed"))
+    )
+    return (
+        equal_rows.groupBy("RBS_KEY")
+        .agg(
+            F.sum("old").alias("n_rows_old"),
+            F.sum("new").alias("n_rows_new"),
+            F.max(F.col("old") != F.col("new")).alias("differs"),
+        )
+        .select("RBS_KEY", status.alias("status"), "n_rows_old", "n_rows_new")
+        .where(F.col("status").isNotNull())
     )
-    return both.select(
-        "RBS_KEY",
-        status.alias("status"),
-        F.coalesce("n_rows_old", F.lit(0)).cast(T.LongType()).alias("n_rows_old"),
-        F.coalesce("n_rows_new", F.lit(0)).cast(T.LongType()).alias("n_rows_new"),
-    ).where(F.col("status").isNotNull())
 
 
 def count_overlaps(dim: DataFrame, key: str = KEY) -> DataFrame:

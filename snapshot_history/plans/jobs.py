@@ -20,6 +20,7 @@ JOBS = {
     "load_gt_day": loads.load_gt_day,
     "load_hn_day_merged": loads.load_hn_day_merged,
     "backfill_days": loads.backfill_days,
+    "correct_stored_days": warehouse.correct_stored_days,
     "load_rejection_counts": loads.load_rejection_counts,
     # feed checks
     "conflicting_station_days": feeds.conflicting_station_days,

@@ -369,7 +369,7 @@ def station_runs_with_values(rows: DataFrame, columns: list[str]) -> DataFrame:
     same station (an equi-join spread over all runs) rather than with a
     window over each station's whole history.
     """
-    runs = H.observation_runs(rows, carry=columns).where(F.col("is_start")).select(
+    runs = H.run_starts(rows, columns).select(
         KEY, "run", F.col("FCT_DT").alias("change_dt"), "attrs"
     )
     previous = runs.select(KEY, (F.col("run") + 1).alias("run"), F.col("attrs").alias("prev_attrs"))
@@ -473,7 +473,7 @@ def version_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     days from the run's first to its last day seen.
     """
     fact = io.read_table(spark, tables_dir, "station_tracking_fact")
-    runs = H.observation_runs(fact, carry=["CNTRY_CD"]).where(F.col("is_start")).select(
+    runs = H.run_starts(fact, ["CNTRY_CD"]).select(
         KEY,
         "run",
         F.col("attrs.CNTRY_CD").alias("CNTRY_CD"),

@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, lookups are broadcast, no Python runs per row."""
 
+import re
+
 import pytest
 
 from snapshot_history.operators import history as H
@@ -24,14 +26,13 @@ def test_day_filter_and_columns_reach_the_feed_scan(spark):
     assert "BroadcastHashJoin" in plan
 
 
-def test_rebuild_shuffles_the_wide_fact_rows_once(spark):
-    tables = data_dir(TABLES)
-    plan = plan_text(H.build_scd2(dimension.read_fact(spark, tables), "2024-02-02"))
-    exchanges = [line for line in plan.split("\n") if "Exchange " in line and "Broadcast" not in line]
-    wide = [line for line in exchanges if "REPARTITION_BY_COL" in line]
-    assert len(wide) == 1, wide
-    # The rest are narrow: the distinct items, the day summaries and the per-station day windows.
-    assert len(exchanges) <= 4, exchanges
+def test_rebuild_never_groups_wide_rows_by_station_and_day_alone(spark):
+    dim = H.build_scd2(dimension.read_fact(spark, data_dir(TABLES)), "2024-02-02")
+    text = dim._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    exchanges = re.findall(r"\) Exchange\nInput \[(\d+)\]:.*\nArguments: (.*)", text)
+    wide = [keys for columns, keys in exchanges if "attrs" in text and "CNTRL_HASH" in keys and int(columns) < 5]
+    assert wide
+    assert all("CNTRL_HASH" in keys for columns, keys in exchanges if int(columns) > 10), exchanges
 
 
 @pytest.mark.parametrize(

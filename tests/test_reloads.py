@@ -68,3 +68,23 @@ def test_new_warehouse_can_be_refreshed(spark):
     assert {r.DatePartKey for r in fact.select("DatePartKey").distinct().collect()} == {KEY}
     stations = fact.where("RBS_KEY IS NOT NULL").select("RBS_KEY").distinct().count()
     assert dimension.count() == stations > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_corrected_days_report_every_changed_station_day(spark, scale):
+    start, end = "20240201", "20240203"
+
+    def hashes(fact):
+        found = {}
+        for r in fact.where(F.col("DatePartKey").between(start, end)).collect():
+            found.setdefault((r.DatePartKey, r.UNQ_ID_SRC_STM), set()).add(r.CNTRL_HASH)
+        return found
+
+    before = hashes(io.read_table(spark, data_dir(scale), "station_tracking_fact"))
+    after = hashes(loads.backfill_days(spark, data_dir(scale), "2024-02-01", "2024-02-03"))
+    expected = {
+        (*key, "added" if key not in before else "removed" if key not in after else "changed",
+         len(before.get(key, ())), len(after.get(key, ())))
+        for key in before.keys() | after.keys() if before.get(key) != after.get(key)
+    }
+    assert {tuple(r) for r in warehouse.correct_stored_days(spark, data_dir(scale)).collect()} == expected
