@@ -6,7 +6,7 @@ parameters keep their defaults here.
 
 from __future__ import annotations
 
-from snapshot_history.plans import dimension, dropout, feeds, loads, reports, warehouse
+from snapshot_history.plans import dimension, dropout, feeds, loads, network, reports, validation, warehouse
 from snapshot_history.streaming import dimension as stream_dimension
 from snapshot_history.streaming import feeds as stream_feeds
 
@@ -89,4 +89,8 @@ JOBS = {
     "stream_feeds_to_fact": stream_feeds.stream_feeds_to_fact,
     "stream_inventory_counts": stream_feeds.stream_inventory_counts,
     "stream_station_dimension": stream_dimension.stream_station_dimension,
+    # network and release
+    "outage_incidents": network.outage_incidents,
+    "nearest_stations": network.nearest_stations,
+    "validate_warehouse": validation.validate_warehouse,
 }
