@@ -116,12 +116,13 @@ def union_sources(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def to_fact_rows(snapshots: DataFrame) -> DataFrame:
+def to_fact_rows(snapshots: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Canonical snapshots (joined to ``CNTRY_KEY``) to 46-column fact rows.
 
     ``PPN_DT`` is each row's own date, so a range load equals the union of its
     daily loads. ``FCT_DT_KEY`` and ``DatePartKey`` derive from the date, never
     from the feed's arrival partition, so a late row lands on its own day.
+    Columns named in ``carry`` are kept behind the fact's own.
     """
     renamed = {S.FACT_NAMES[c]: F.col(c) for c in S.CANONICAL_NAMES if c != "DatePartKey"}
     cols = {
@@ -140,6 +141,6 @@ def to_fact_rows(snapshots: DataFrame) -> DataFrame:
     }
     for fact_name, c in renamed.items():
         cols.setdefault(fact_name, c)
-    staged = snapshots.select(*[cols[n].alias(n) for n in S.FACT_COLUMNS if n != "CNTRL_HASH"])
+    staged = snapshots.select(*[cols[n].alias(n) for n in S.FACT_COLUMNS if n != "CNTRL_HASH"], *carry or [])
     with_hash = staged.withColumn("CNTRL_HASH", X.fingerprint(S.HASH_COLUMNS))
-    return with_hash.select(*S.FACT_COLUMNS)
+    return with_hash.select(*S.FACT_COLUMNS, *carry or [])

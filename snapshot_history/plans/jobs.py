@@ -6,7 +6,9 @@ parameters keep their defaults here.
 
 from __future__ import annotations
 
-from snapshot_history.plans import dimension, dropout, feeds, loads, network, reports, validation, warehouse
+from snapshot_history.plans import (
+    dimension, dropout, feeds, load_audit, loads, network, reports, validation, version_trace, warehouse,
+)
 from snapshot_history.streaming import dimension as stream_dimension
 from snapshot_history.streaming import feeds as stream_feeds
 
@@ -93,4 +95,7 @@ JOBS = {
     "outage_incidents": network.outage_incidents,
     "nearest_stations": network.nearest_stations,
     "validate_warehouse": validation.validate_warehouse,
+    "record_load_batches": load_audit.record_load_batches,
+    "reprocess_rejected_rows": load_audit.reprocess_rejected_rows,
+    "version_key_history": version_trace.version_key_history,
 }
