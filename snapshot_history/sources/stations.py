@@ -257,8 +257,8 @@ SOURCE_OBJECT_SCHEMA = T.StructType(
     ]
 )
 
-# Batch-audit dimension: 31 text columns. The loads write one row per feed and
-# run with the record counts of that run.
+# Batch-audit dimension: 31 text columns. An audited load appends one row per
+# feed and day with its record counts.
 BATCH_AUDIT_COLUMNS = [
     "BTCH_KEY", "CNTRY_KEY", "PPN_DT", "LAST_UDT_DT", "SRC_STM_KEY", "SRC_OBJ_KEY",
     "UNQ_ID_SRC_STM", "EFF_DT", "END_DT", "BTCH_TP_NM", "BTCH_VER_CD", "BTCH_ST_CD",
