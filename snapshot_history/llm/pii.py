@@ -33,6 +33,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
+#: A card number in one piece or in four groups of four, amid other numbers but not in a row of such groups.
+_CARD_FORM = re.compile(
+    r"(?<![0-9])(?:[0-9]{14,19}|(?<![0-9]{4}[\x20-])[0-9]{4}(?:[\x20-][0-9]{4}){3}(?![\x20-][0-9]{4}(?![0-9])))(?![0-9])"
+)
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -54,23 +58,52 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
-def plain_spans(text: str) -> list[Span]:
-    """Identifiers as they stand, sorted; those of one kind do not overlap."""
+def _cards_beside_numbers(text: str, start: int, end: int) -> Iterator[Span]:
+    """Card numbers in a run of digits that is none as a whole."""
+    for match in _CARD_FORM.finditer(text, start, end):
+        if passes_luhn(_NOT_DIGIT.sub("", match[0])):
+            yield match.start(), 2, match.end()
+
+
+def _phone_before_numbers(text: str, start: int, end: int) -> Iterator[Span]:
+    """The phone number that a run with too many digits starts with: it ends at the first space after ten digits."""
+    digits = 0
+    for at in range(start, end):
+        if text[at] == " " and digits >= 10:
+            if digits <= 15:
+                yield start, 3, start + len(text[start:at].rstrip(" ().-"))
+            return
+        digits += text[at].isdigit()
+
+
+def identifier_spans(text: str) -> tuple[list[Span], list[Span]]:
+    """(identifiers as they stand, those run together with other numbers), each sorted.
+
+    Plain identifiers of one kind do not overlap. A number right behind a phone
+    or card number makes the whole run too long for either; the second list
+    holds what such a run hides.
+    """
     spans = list(_emails(text)) if "@" in text else []
+    beside: list[Span] = []
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 14:
             digits = _NOT_DIGIT.sub("", match[0])
             if 14 <= len(digits) <= 19 and passes_luhn(digits):
                 spans.append((match.start(), 2, match.end()))
+            elif len(digits) > 14:
+                beside += _cards_beside_numbers(text, *match.span())
     if "." in text:
         for match in _IP.finditer(text):
             if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in match[0].split(".")):
                 spans.append((match.start(), 1, match.end()))
     if "+" in text:
         for match in _PHONE.finditer(text):
-            if 10 <= len(_NOT_DIGIT.sub("", match[0])) <= 15:
+            digits = len(_NOT_DIGIT.sub("", match[0]))
+            if 10 <= digits <= 15:
                 spans.append((match.start(), 3, match.end()))
-    return sorted(spans)
+            elif digits > 15:
+                beside += _phone_before_numbers(text, *match.span())
+    return sorted(spans), sorted(beside)
 
 
 #: Letters of other scripts that look like Latin ones, and their Latin forms.
@@ -151,8 +184,8 @@ def _spoken_addresses(text: str) -> list[tuple[int, int, str]]:
     ]
 
 
-def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that show only after normalising; one may contain a plain find, but not lie within it."""
+def disguised_spans(text: str, known: list[Span]) -> list[Span]:
+    """Identifiers that show only after normalising; one may contain a known find, but not lie within it."""
     changed = not text.isascii() and _LOOK_ALIKE.search(text) is not None
     normal = Normalised(text.translate(_LOOK_ALIKES) if changed else text)
     lowered = normal.text.lower()
@@ -166,11 +199,12 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
             normal.rewrite(pieces)
     if not changed:
         return []
-    # Sorted by start, so the furthest end so far tells whether a plain find covers a new one.
-    first = [start for start, _, _ in plain]
-    reach = [0, *accumulate((end for *_, end in plain), max)]
+    # Sorted by start, so the furthest end so far tells whether a known find covers a new one.
+    first = [start for start, _, _ in known]
+    reach = [0, *accumulate((end for *_, end in known), max)]
     found = []
-    for start, kind, end in plain_spans(normal.text):
+    plain, beside = identifier_spans(normal.text)
+    for start, kind, end in plain + beside:
         start, end = normal.source(start, end)
         if end > reach[bisect_right(first, start)]:
             found.append((start, kind, end))
@@ -183,8 +217,9 @@ def _joined(spans: list[Span]) -> str:
 
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     """(plain spans, all spans) of a text, each sorted by start and kind."""
-    plain = plain_spans(text)
-    return plain, sorted(plain + disguised_spans(text, plain))
+    plain, beside = identifier_spans(text)
+    known = sorted(plain + beside)
+    return plain, sorted(known + disguised_spans(text, known))
 
 
 def scan_personal_data(documents: DataFrame) -> DataFrame:

@@ -149,6 +149,9 @@ def test_blocks_of_a_crowded_key_lose_no_link(spark, monkeypatch):
     ("1.2.3.4.5 and 300.1.1.1", ["ip:0:7"]),
     ("4111 1111 1111 1111 or 4111 1111 1111 1112", ["card:0:19"]),
     ("+1 (212) 555-0123.", ["phone:0:17"]),
+    ("+1 (212) 555-0123 10.20.30.40", ["phone:0:17", "ip:18:29"]),
+    ("no 77 4111111111111111 9", ["card:6:22"]),
+    ("1999 2000 2001 2002 2003 2004 2005 2006 2007", []),
     ("write to john (at) example (dot) com now", ["email:9:36"]),
     ("mail jоhn@example.com", ["email:5:21", "email:7:21"]),  # the second letter of the name is Cyrillic
     ("call plus one two one two five five five oh one two three", ["phone:5:57"]),
