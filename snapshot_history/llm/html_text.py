@@ -27,26 +27,42 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Names that tell what a page has, lacks or is filed under, not what an element holds.
+_ABOUT_PAGE = re.compile(r"(?<![\w-])(?:has|with|no|category|tag)-[^\s\"'>]+", re.I)
+_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+_HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])""", re.I)
+_NOT_SHOWN = re.compile(r"""\bstyle\s*=\s*(?:"[^"]*display\s*:\s*none|'[^']*display\s*:\s*none)""", re.I)
 
 #: Elements whose content is never text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "svg", "title", "iframe", "select", "button", "object"}
+#: Those of them that run to the end of the page if they are not closed.
+UNPARSED = {"script", "style", "textarea", "title", "iframe"}
 #: Elements within a line; every other element ends a block.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
     "var", "wbr",
 }
-#: Elements that stand alone or need no end tag, so they hold no blocks.
-SINGLE = {"p", "br", "hr", "li", "dt", "dd", "tr", "td", "th", "input", "meta", "link", "h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements without content.
+EMPTY = {"br", "hr", "input", "meta", "link"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Paragraphs end where another block starts, with or without an end tag.
+PARAGRAPHS = {"p", *HEADINGS}
+#: Parts of lists and tables, each with the elements that it ends if they were left open.
+PARTS = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
+    "th": {"td", "th"},
+}
 #: Elements that hold boilerplate by their meaning.
 BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog", "head"}
 ARTICLE = {"article", "main"}
 #: Parts of class, id and role names that tell of boilerplate.
 BOILERPLATE_NAMES = {
-    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
-    "cookie", "cookies", "disqus", "footer", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
-    "notice", "pagination", "pager", "popup", "promo", "recommended", "related", "reply", "replies", "search",
-    "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "commentlist",
+    "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "copyright", "disqus", "footer",
+    "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
+    "pagination", "pager", "popup", "promo", "recommended", "related", "reply", "replies", "search", "share",
+    "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 CONTENT_NAMES = {"article", "content", "entry", "post", "story"}
 
@@ -70,8 +86,14 @@ class Block:
 
 def _element_prior(tag: str, rest: str, in_article: bool) -> float:
     """What an element says about the blocks inside it."""
+    if tag in ("html", "body"):  # their names describe the page
+        return 0.0
+    if rest and (_NOT_SHOWN.search(rest) or "hidden" in rest and _HIDDEN.search(_QUOTED.sub("", rest))):
+        return IN_BOILERPLATE
     names = {
-        part.lower() for match in _NAMES.finditer(rest) for part in _NAME_PART.findall(match[1] or match[2] or match[3] or "")
+        part.lower()
+        for match in _NAMES.finditer(rest)
+        for part in _NAME_PART.findall(_ABOUT_PAGE.sub("", match[1] or match[2] or match[3] or ""))
     }
     if tag in BOILERPLATE or names & BOILERPLATE_NAMES or (not in_article and (tag == "header" or "header" in names)):
         return IN_BOILERPLATE
@@ -85,6 +107,7 @@ def blocks_of(html: str) -> list[Block]:
     open_elements: list[tuple[str, float, int, bool]] = [("", BIAS, 0, False)]
     blocks = [Block(BIAS, 0)]
     done, in_link, elements = 0, 0, 0
+    never_closed: set[str] = set()
 
     def text(end: int) -> None:
         if end > done:
@@ -97,28 +120,38 @@ def blocks_of(html: str) -> list[Block]:
         text(match.start())
         done = match.end()
         tag = (match["tag"] or "").lower()
-        if tag in RAW and not match["close"]:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, done)
-            done = end.end() if end else len(html)
+        if tag in RAW:
+            if not (match["close"] or tag in never_closed or match["rest"].endswith("/") and tag not in UNPARSED):
+                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, done)
+                if end or tag in UNPARSED:
+                    done = end.end() if end else len(html)
+                else:
+                    never_closed.add(tag)
         elif tag == "a":
             in_link = 0 if match["close"] else 1
         elif tag and tag not in INLINE:
-            extra = 0.0
             if match["close"]:
                 for depth in range(len(open_elements) - 1, 0, -1):
                     if open_elements[depth][0] == tag:
                         del open_elements[depth:]
                         break
-            else:
-                _, prior, _, in_article = open_elements[-1]
-                own = _element_prior(tag, match["rest"], in_article)
-                if tag in SINGLE:
-                    extra = own + (HEADING if tag[0] == "h" and tag != "hr" else 0.0)
-                elif not match["rest"].endswith("/"):
+            elif tag not in EMPTY:
+                ended = PARAGRAPHS | PARTS.get(tag, set())
+                while open_elements[-1][0] in ended:
+                    open_elements.pop()
+                _, prior, parent, in_article = open_elements[-1]
+                prior += _element_prior(tag, match["rest"], in_article) + (HEADING if tag in HEADINGS else 0.0)
+                if tag not in PARAGRAPHS:
                     elements += 1
-                    open_elements.append((tag, prior + own, elements, in_article or tag in ARTICLE))
+                inner = parent if tag in PARAGRAPHS else elements
+                if not match["rest"].endswith("/"):
+                    open_elements.append((tag, prior, inner, in_article or tag in ARTICLE))
+                # Items of a list and cells of a row belong together; blocks within one belong to it.
+                blocks.append(Block(prior, parent if tag in PARTS else inner))
+                match = _MARKUP.search(html, done)
+                continue
             _, prior, parent, _ = open_elements[-1]
-            blocks.append(Block(prior + extra, parent))
+            blocks.append(Block(prior, parent))
         match = _MARKUP.search(html, done)
     text(len(html))
     return blocks

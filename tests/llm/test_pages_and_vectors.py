@@ -3,6 +3,7 @@
 from itertools import product
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -26,6 +27,24 @@ def test_article_is_told_from_boilerplate(spark):
     assert html_text.extract_pages(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("html, text", [
+    # The page's own class speaks of a sidebar, but the text is no sidebar.
+    ('<body class="sidebar-left"><div class="wrap has-sidebar"><p>The text of the page is here.</p></div></body>',
+     "The text of the page is here."),
+    # What a list item, a cell or a paragraph is holds for all blocks in it, also without end tags.
+    ('<article><p>One.<ul><li>Two.<li class="ad">Buy<p>this now, it is good.</p><li>Three.</ul></article>', "One. Two. Three."),
+    ('<table><tr><td class="menu"><p>Home of all the links we have.</p><td><p>A cell with the text of the page.</table>',
+     "A cell with the text of the page."),
+    ('<article><p class="notice">Mind the step.<br>Mind the gap.</p>Text.</article>', "Text."),
+    # Elements that are closed at once or never hide nothing behind them.
+    ('<article><svg class="x"/>Before <button>the end.</article>', "Before the end."),
+    ('<article><p title="a hidden gem">Seen.</p><p hidden>Not seen.</p><div style="display: none">Nor this.</div></article>',
+     "Seen."),
+])
+def test_elements_speak_for_what_they_hold(html, text):
+    assert html_text.main_text(html) == text
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sampled_from([-2.0, -0.6, 0.3, 0.7, 2.0]), min_size=1, max_size=7), st.data())
 def test_cut_is_the_cheapest_labelling(scores, data):
