@@ -255,14 +255,19 @@ def test_rollup_follows_signed_changes_and_repeated_commits(spark):
     assert {tuple(r) for r in rollup.totals().collect()} == {("a", "en", "v1", 2, 15), (None, None, "v1", 1, 3)}
 
 
-def test_pipeline_stages_keep_the_document_columns(spark):
+@pytest.mark.parametrize("stored", [True, False])
+def test_pipeline_stages_keep_the_document_columns(spark, odd, none, stored):
+    """Stored and odd documents together, with columns named like those the stages make; and no document at all."""
     import corpus_pipeline
 
-    tables = data_dir("odd")
-    docs = io.read_table(spark, tables, "documents")
-    columns = docs.columns
+    tables = data_dir("sf0.001")
+    docs = io.read_table(spark, tables, "documents").unionByName(odd, allowMissingColumns=True) if stored else none
+    docs = docs.withColumns({"row": F.lit("r"), "component_id": F.lit(1), "topic": F.lit("t"), "rank": F.lit(None)})
+    schema = docs.schema.simpleString()
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = stage(spark, docs, tables)
-        assert docs.columns == columns
-    ids = [r.doc_id for r in docs.select("doc_id").collect()]
-    assert len(ids) == len(set(ids)) > 0
+        docs = stage(spark, docs, tables).checkpoint()
+        assert docs.schema.simpleString() == schema
+    ids = [r.doc_id for r in docs.select("doc_id").collect() if r.doc_id is not None]
+    assert len(ids) == len(set(ids)) and bool(ids) == stored
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, tables)
+    assert {r.doc_id for r in packed.collect()} >= set(ids)
