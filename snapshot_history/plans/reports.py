@@ -369,8 +369,8 @@ def station_runs_with_values(rows: DataFrame, columns: list[str]) -> DataFrame:
     same station (an equi-join spread over all runs) rather than with a
     window over each station's whole history.
     """
-    runs = H.run_starts(rows, columns).select(
-        KEY, "run", F.col("FCT_DT").alias("change_dt"), "attrs"
+    runs = io.computed_once(
+        H.run_starts(rows, columns).select(KEY, "run", F.col("FCT_DT").alias("change_dt"), "attrs")
     )
     previous = runs.select(KEY, (F.col("run") + 1).alias("run"), F.col("attrs").alias("prev_attrs"))
     return runs.join(previous, [KEY, "run"], "left")
@@ -473,12 +473,14 @@ def version_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     days from the run's first to its last day seen.
     """
     fact = io.read_table(spark, tables_dir, "station_tracking_fact")
-    runs = H.run_starts(fact, ["CNTRY_CD"]).select(
-        KEY,
-        "run",
-        F.col("attrs.CNTRY_CD").alias("CNTRY_CD"),
-        F.col("FCT_DT").alias("first_dt"),
-        F.col("run_last_dt").alias("last_dt"),
+    runs = io.computed_once(
+        H.run_starts(fact, ["CNTRY_CD"]).select(
+            KEY,
+            "run",
+            F.col("attrs.CNTRY_CD").alias("CNTRY_CD"),
+            F.col("FCT_DT").alias("first_dt"),
+            F.col("run_last_dt").alias("last_dt"),
+        )
     )
     following = runs.select(KEY, (F.col("run") - 1).alias("run"), F.col("first_dt").alias("next_first"))
     linked = runs.join(following, [KEY, "run"], "left")

@@ -202,6 +202,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, for results that a plan reads more than once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job run, so concurrent or repeated runs never collide."""
     return f"{warehouse_root(spark)}/{purpose}/{uuid.uuid4().hex}"
