@@ -293,51 +293,42 @@ def backfill_days(
     return read_fact(spark, wh.fact).where(F.col("DatePartKey").between(F.lit(lo), F.lit(hi)))
 
 
-def load_rejections(snapshots: DataFrame, countries: DataFrame | Countries, start, end) -> DataFrame:
-    """Rows one feed's load over ``start``..``end`` drops or holds back, per day and reason.
+def load_rejections(snapshots: DataFrame, countries: Countries, start, end) -> DataFrame:
+    """Rows that each feed's own load over ``start``..``end`` drops or holds back, per day and reason.
 
     ``null_date`` rows have no day. ``unknown_country`` counts feed rows in
     range whose code matches no country exactly; ``conflicting_rows`` counts
     the distinct fact rows of quarantined station-days.
     """
-    result = prepare_load(snapshots, countries, start, end)
-    checked = countries if isinstance(countries, Countries) else None
-    table = checked.table if checked else countries
-    in_range = C.filter_days(snapshots, "Date", start, end)
+    in_range = F.col("Date").between(F.lit(X.as_date(start)), F.lit(X.as_date(end)))
     keyed = L.lookup_key(
-        in_range, table, "CountryCode", "CNTRY_CD", "CNTRY_KEY", how="left", dim_rows=checked.rows if checked else None
+        snapshots.where(F.col("Date").isNull() | in_range),
+        countries.table, "CountryCode", "CNTRY_CD", "CNTRY_KEY", how="left", dim_rows=countries.rows,
     )
-    null_date = snapshots.where(F.col("Date").isNull()).groupBy("source_feed").agg(
-        F.lit(None).cast("date").alias("day"), F.lit("null_date").alias("reason"), F.count(F.lit(1)).alias("n_rows")
+    reason = F.when(F.col("Date").isNull(), "null_date").when(F.col("CNTRY_KEY").isNull(), "unknown_country")
+    dropped = (
+        keyed.select("source_feed", F.col("Date").alias("day"), reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+        .groupBy("source_feed", "day", "reason")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    unknown = keyed.where(F.col("CNTRY_KEY").isNull()).groupBy("source_feed", F.col("Date").alias("day")).agg(
-        F.lit("unknown_country").alias("reason"), F.count(F.lit(1)).alias("n_rows")
+    known = keyed.where(F.col("Date").isNotNull() & F.col("CNTRY_KEY").isNotNull()).withColumn(
+        "SRC_STM_KEY", F.lit(S.FACT_SOURCE_SYSTEM_KEY)
     )
-    feed = snapshots.select("source_feed").limit(1)
+    # The fingerprint follows from the other columns, so rows are told apart without it.
+    fact = C.to_fact_rows(known, ["source_feed"]).drop("CNTRL_HASH").where(F.col("RBS_KEY").isNotNull()).distinct()
     conflicting = (
-        result.quarantine.groupBy(F.col("FCT_DT").alias("day"))
-        .agg(F.lit("conflicting_rows").alias("reason"), F.count(F.lit(1)).alias("n_rows"))
-        .crossJoin(F.broadcast(feed))
-    )
-    cols = ["source_feed", "day", "reason", "n_rows"]
-    return (
-        null_date.select(*cols)
-        .unionByName(unknown.select(*cols))
-        .unionByName(conflicting.select(*cols))
-        .withColumn("n_rows", F.col("n_rows").cast(T.LongType()))
+        fact.groupBy("source_feed", F.col("FCT_DT").alias("day"), "RBS_KEY")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .where(F.col("rows") > 1)
+        .groupBy("source_feed", "day")
+        .agg(F.lit("conflicting_rows").alias("reason"), F.sum("rows").alias("n_rows"))
     )
+    return dropped.unionByName(conflicting)
 
 
 def load_rejection_counts(
     spark: SparkSession, tables_dir: str, start: str = "2024-02-01", end: str = "2024-03-31"
 ) -> DataFrame:
     """Per feed, day and reason, the rows each feed's load drops or quarantines over a range of days."""
-    countries = read_countries(spark, tables_dir)
-    frames = [
-        load_rejections(read_feed(spark, tables_dir, layout), countries, start, end)
-        for layout in S.FEED_LAYOUTS.values()
-    ]
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out
+    return load_rejections(read_feeds(spark, tables_dir), read_countries(spark, tables_dir), start, end)
