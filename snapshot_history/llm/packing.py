@@ -31,7 +31,9 @@ from snapshot_history.llm.tokens import cached_tokenizer
 from snapshot_history.sources import io
 
 SEPARATOR = 0
+#: Pieces of one length are ranked in at least this many buckets, and in more where these would grow too large.
 RANK_BUCKETS = 256
+PIECES_PER_BUCKET = 1_000_000
 
 _PIECE = "piece int, start long, length long, ids_crc32 long"
 _PLACES = "length long, first_rank long, pieces long, first_sequence long, offset long"
@@ -90,9 +92,9 @@ def best_fit(lengths: dict[int, int], capacity: int) -> list[tuple[int, int, int
     return places
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
+def _ranked(pieces: DataFrame, buckets: int) -> DataFrame:
     """Add ``rank``: a number from 0 without gaps among the pieces of each length."""
-    bucketed = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(RANK_BUCKETS)))
+    bucketed = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(buckets)))
     before = (
         bucketed.groupBy("length", "bucket")
         .agg(F.count(F.lit(1)).alias("own"))
@@ -122,7 +124,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048) -
     lengths = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     # Bounded by the capacity, not by the number of pieces.
     places = F.broadcast(spark.createDataFrame(best_fit(lengths, capacity), _PLACES))
-    ranked = _ranked(pieces)
+    ranked = _ranked(pieces, max(RANK_BUCKETS, max(lengths.values(), default=0) // PIECES_PER_BUCKET))
     step = ranked["rank"] - places["first_rank"]
     return ranked.join(
         places, (ranked["length"] == places["length"]) & (step >= 0) & (step < places["pieces"])
