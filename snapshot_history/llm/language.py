@@ -33,7 +33,7 @@ _CODE_POINTS = 0x110000
 class LanguageSample:
     """Bounds of the labelled sample that the automata are built from."""
 
-    texts: int = 64  #: labelled texts per language, one for each hash bucket of the id
+    texts: int = 64  #: labelled texts per language, one for each hash bucket of the text
     characters: int = 600  #: length of the excerpt taken from each of them
     letters: int = 63  #: most frequent letters told apart; the others match nothing
     stretch: int = 256  #: characters parsed without a restart
@@ -158,13 +158,14 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, sample: LanguageSample = LanguageSample()) -> LanguageModel:
-    """Learn from ``labelled`` (doc_id, text, lang); rows without text or language are ignored.
+    """Learn from ``labelled`` (text, lang); rows without text or language are ignored.
 
-    Each language gives at most ``sample.texts`` excerpts: ids are hashed into
-    that many buckets and each bucket gives its least hash. The pick is a plain
-    aggregation, so a language that holds most rows is reduced before the shuffle.
+    Each language gives at most ``sample.texts`` excerpts: texts are hashed into
+    that many buckets and each bucket gives its least hash, so copies count once.
+    The pick is a plain aggregation, so a language that holds most rows is
+    reduced before the shuffle.
     """
-    key = F.xxhash64(F.col("doc_id"), F.col("text"))
+    key = F.xxhash64("text")
     excerpt = F.struct(key.alias("key"), F.substring("text", 1, sample.characters).alias("text"))
     picked = (
         labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())

@@ -49,7 +49,9 @@ def held_out(doc_id: Column) -> Column:
 def identify_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, learned from labelled documents that are not held out."""
     documents = io.read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    model = language.fit_languages(documents.where(~held_out(F.col("doc_id"))))
+    # A null id is not held out either.
+    learned = documents.where(~F.coalesce(held_out(F.col("doc_id")), F.lit(False)))
+    model = language.fit_languages(learned.select("text", "lang"))
     return language.identify_languages(documents, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score"
     )
