@@ -1,26 +1,40 @@
-"""Mixing sources to target weights by iterative proportional fitting.
+"""Mixing sources to target weights by raking with bounds.
 
 Documents fall into cells by source, language and topic. The token weights of
-the cells are raked: scaled so that the totals by source meet their targets,
-then those by language, then those by topic, again and again until all three
-agree. A document is then sampled with the ratio of its cell's raked weight to
-its cell's tokens, so the expected sample meets every target at once.
+the cells are raked: scaled by one factor per source, language and topic, so
+that the totals by each of the three meet their targets. A document is then
+sampled with the ratio of its cell's raked weight to its cell's tokens, so the
+expected sample meets every target at once.
 
-Only built-in functions are used. Documents are reduced to cells before
-anything is shuffled, and a document's text never is.
+The highest ratio sets how much of the corpus can be kept. Where targets
+disagree, only small cells could settle it, at very high ratios, so the ratios
+are bounded and such targets are met as nearly as the bounds allow.
+
+Documents are reduced to cells by built-in functions before anything is
+shuffled, and a document's text never is. Only the cells reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshot_history.operators.lookups import bounded_broadcast
 from snapshot_history.sources import io
 
 DIMENSIONS = ("source", "lang", "topic")
-#: Sweeps over all dimensions between two checks of the fit.
-SWEEPS = 4
+#: Ratios that no fit goes beyond.
+WIDEST = (1e-9, 1e9)
+#: How readily targets that cannot all be met give way: a relative miss costs its square over twice this.
+SOFTNESS = 1e-4
+#: A fit ends when a step lowers its cost by no more than this; the weights then no longer change.
+PRECISION = 1e-12
+#: Share of the target weights whose needs do not widen the bounds, so that a few rare values cannot.
+RARE = 0.01
+#: Bounds are widened by this factor as long as that takes away at least this share of what the targets miss.
+WIDEN, WORTHWHILE = 1.1, 0.2
 
 
 def tempered_targets(cells: DataFrame, power: float) -> DataFrame:
@@ -38,49 +52,133 @@ def tempered_targets(cells: DataFrame, power: float) -> DataFrame:
     return cells
 
 
-def rake(cells: DataFrame, tolerance: float = 1e-3) -> DataFrame:
+class Raking:
+    """Cells with their targets, ready to be fitted within any bounds."""
+
+    def __init__(self, cells: pa.Table) -> None:
+        """``cells``: the dimensions, tokens and ``target_<dimension>``; a null is a value like others."""
+        tokens = cells["tokens"].to_numpy()
+        self.share = tokens / tokens.sum()
+        self.values, self.sizes, targets = [], [], []
+        for dimension in DIMENSIONS:
+            codes = cells[dimension].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+            target = np.zeros(codes.max() + 1)
+            target[codes] = cells[f"target_{dimension}"].to_numpy()
+            self.values.append(codes)
+            self.sizes.append(len(target))
+            targets.append(target)
+        self.target = np.concatenate(targets)
+        self.places = [codes + sum(self.sizes[:i]) for i, codes in enumerate(self.values)]
+
+    def totals(self, weights: np.ndarray) -> np.ndarray:
+        """Sum of the cells' weights for every value of every dimension."""
+        return np.concatenate([np.bincount(v, weights, n) for v, n in zip(self.values, self.sizes)])
+
+    def _per_cell(self, factors: np.ndarray) -> np.ndarray:
+        return sum(factors[place] for place in self.places)
+
+    def _newton_step(self, slope: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Solve the linear system of one Newton step by conjugate gradients."""
+        ridge = SOFTNESS * self.target
+        scale = self.totals(weights) + ridge
+        step, rest = np.zeros_like(slope), -slope
+        along = rest / scale
+        size = first = rest @ along
+        for _ in range(2 * len(slope) + 50):
+            if size <= 1e-14 * first or size == 0:
+                break
+            image = self.totals(weights * self._per_cell(along)) + ridge * along
+            length = size / (along @ image)
+            step, rest = step + length * along, rest - length * image
+            size, before = rest @ (rest / scale), size
+            along = rest / scale + size / before * along
+        return step
+
+    def ratios(self, low: float, high: float) -> np.ndarray:
+        """Raked weight over tokens for every cell, from ``low`` to ``high``.
+
+        The logarithms of the factors minimise a convex function whose slope is
+        what the totals miss. Newton's method finds them in a few steps, also
+        where scaling one dimension after the other would take thousands.
+        """
+
+        def state(factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+            """(ratios, whether each is free to move, cost)."""
+            wanted = self._per_cell(factors)
+            logs = np.clip(wanted, np.log(low), np.log(high))
+            cost = self.share @ (np.exp(logs) * (1 + wanted - logs)) - factors @ self.target
+            return np.exp(logs), wanted == logs, cost + SOFTNESS / 2 * (self.target @ factors**2)
+
+        factors = np.zeros_like(self.target)
+        (found, free, cost), before = state(factors), np.inf
+        while before - cost > PRECISION:
+            slope = self.totals(self.share * found) - self.target + SOFTNESS * self.target * factors
+            step = self._newton_step(slope, self.share * found * free)
+            part, before = 1.0, cost
+            while part > PRECISION:
+                new = state(factors + part * step)
+                if new[-1] <= cost + 1e-4 * part * (slope @ step):
+                    factors, (found, free, cost) = factors + part * step, new
+                    break
+                part /= 2
+        return found
+
+    def missed(self, ratios: np.ndarray) -> float:
+        """Share of the weight that is not where the targets want it, over all dimensions."""
+        return float(np.abs(self.totals(self.share * ratios) - self.target).sum() / 2)
+
+    def bounded_ratios(self, tolerance: float = 1e-3) -> np.ndarray:
+        """Ratios within the tightest bounds worth having.
+
+        The first bounds are what the values need on their own: target over
+        tokens. They are widened while that brings the totals clearly closer.
+        """
+        needed = self.target / self.totals(self.share)
+        order = np.argsort(-needed)
+        common = np.cumsum(self.target[order]) > RARE
+        low, high = needed.min(), needed[order][common][0]
+        found = self.ratios(low, high)
+        while (missed := self.missed(found)) > tolerance:
+            low, high = low / WIDEN, high * WIDEN
+            wider = self.ratios(low, high)
+            if self.missed(wider) > (1 - WORTHWHILE) * missed:
+                break
+            found = wider
+        return found
+
+
+def rake(cells: DataFrame, bounded: bool = False) -> DataFrame:
     """Add ``weight`` to ``cells``: token weights whose totals meet every ``target_<dimension>``.
 
-    The weights sum to the tokens of all cells. Sweeps go on until every total
-    is within ``tolerance`` of its target, or until they stop getting closer:
-    targets that no weights can meet (a value whose only cells another target
-    empties) are met as nearly as possible.
+    The weights sum to the tokens of all cells. Targets that no weights can
+    meet (a value whose only cells another target empties) are met as nearly as
+    possible. With ``bounded``, so are those that only small cells could meet.
     """
-    io.checkpoint_root(cells.sparkSession)
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
-
-    def reached(dimension: str) -> Column:
-        return F.sum("weight").over(Window.partitionBy(dimension)) / (F.col(f"target_{dimension}") * total)
-
-    error = float("inf")
-    while True:
-        for _ in range(SWEEPS):
-            for dimension in DIMENSIONS:
-                fitted = fitted.withColumn("weight", F.col("weight") / reached(dimension))
-        fitted = fitted.checkpoint()
-        before, error = error, fitted.select(
-            F.greatest(*[F.abs(reached(dimension) - 1) for dimension in DIMENSIONS]).alias("off")
-        ).agg(F.max("off")).first()[0] or 0.0
-        if error <= tolerance or error > 0.9 * before:
-            return fitted
+    table = cells.toArrow()
+    weights = np.zeros(0)
+    if table.num_rows:
+        raking = Raking(table)
+        weights = table["tokens"].to_numpy() * (raking.bounded_ratios() if bounded else raking.ratios(*WIDEST))
+    return cells.sparkSession.createDataFrame(table.append_column("weight", pa.array(weights, pa.float64())))
 
 
 def sampling_probabilities(documents: DataFrame, power: float = 0.9) -> DataFrame:
     """Add ``probability`` and ``sampled`` to ``documents`` (doc_id, source, lang, topic, tokens).
 
     The probabilities are the largest at which no cell would need more than
-    its own tokens, so none is cut off at 1 and the targets hold exactly in
-    expectation. Columns of those two names are replaced, all others stay.
+    its own tokens, so none is cut off at 1 and the raked weights hold exactly
+    in expectation. They are bounded, so no small cell lowers those of all
+    others. Columns of those two names are replaced, all others stay.
     Whether a document is sampled depends on its id alone:
     repeated rows fare alike, and so does a second run. Nulls form a value of
     their own in each dimension. Documents without tokens carry no weight and
     are not sampled.
     """
+    io.checkpoint_root(documents.sparkSession)
     cells = (
         documents.where("tokens > 0").groupBy(*DIMENSIONS).agg(F.sum("tokens").cast("double").alias("tokens"))
     ).checkpoint()
-    fitted = rake(tempered_targets(cells, power))
+    fitted = rake(tempered_targets(cells, power), bounded=True)
     ratio = F.col("weight") / F.col("tokens")
     largest = fitted.agg(F.max(ratio)).first()[0] or 1.0
     rates = fitted.select(*[F.col(d).alias(f"cell_{d}") for d in DIMENSIONS], (ratio / largest).alias("cell_rate"))

@@ -242,6 +242,23 @@ def test_mixture_meets_all_targets(spark, odd, none):
     assert mixing.sample_mixture(none).count() == 0
 
 
+def mostly_one_language(spark, share):
+    """Eight sources with a million tokens each, ``share`` of them in one language: four in English, four in others."""
+    home = ["en"] * 4 + ["de", "de", "fr", "es"]
+    rows = [(f"{i}{lang}", f"s{i}", lang, "prose", 1e6 * (share if lang == own else (1 - share) / 3))
+            for i, own in enumerate(home) for lang in ("en", "de", "fr", "es")]
+    return spark.createDataFrame(rows, "doc_id string, source string, lang string, topic string, tokens double")
+
+
+def test_small_cells_do_not_thin_out_the_corpus(spark):
+    rows = mixing.sampling_probabilities(mostly_one_language(spark, 0.99)).toPandas()
+    assert (rows.tokens * rows.probability).sum() > 0.9 * rows.tokens.sum()
+    for dimension in mixing.DIMENSIONS:
+        before = rows.groupby(dimension).tokens.sum() ** 0.9
+        after = (rows.tokens * rows.probability).groupby(rows[dimension]).sum()
+        np.testing.assert_allclose(after / after.sum(), before / before.sum(), rtol=0.05)
+
+
 def test_rollup_follows_signed_changes_and_repeated_commits(spark):
     rollup = TokenRollup(spark, io.new_run_folder(spark, "rollup_test"))
     assert rollup.totals().count() == 0
