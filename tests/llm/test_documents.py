@@ -259,6 +259,13 @@ def test_small_cells_do_not_thin_out_the_corpus(spark):
         np.testing.assert_allclose(after / after.sum(), before / before.sum(), rtol=0.05)
 
 
+def test_raking_meets_targets_that_only_small_cells_can_meet(spark):
+    cells = mixing.rake(mixing.tempered_targets(mostly_one_language(spark, 0.999), 0.9)).toPandas()
+    for dimension in mixing.DIMENSIONS:
+        found = cells.groupby(dimension).weight.sum() / cells.tokens.sum()
+        np.testing.assert_allclose(found, cells.groupby(dimension)[f"target_{dimension}"].first(), rtol=1e-3)
+
+
 def test_rollup_follows_signed_changes_and_repeated_commits(spark):
     rollup = TokenRollup(spark, io.new_run_folder(spark, "rollup_test"))
     assert rollup.totals().count() == 0
