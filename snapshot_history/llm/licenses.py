@@ -1,9 +1,12 @@
 """License notices by exact set-similarity join.
 
-A text block (a line) matches a license template if it contains at least
-``threshold`` of the template's distinct words. Every such pair is found, and
-few blocks are compared:
+A text block matches a license template if it contains at least ``threshold``
+of the template's distinct words. Blocks are lines and, as notices are often
+wrapped, overlapping stretches of words that cross line breaks. Every matching
+pair is found, and few blocks are compared:
 
+* a text without any of a template's longest words lacks too many of its words,
+  so texts that have none for any template are not cut into blocks;
 * words are ordered by how many blocks of the corpus hold them, rarest first.
   A matching block must hold one of a template's first few words in that order
   (prefix filter), so only blocks with such a word are joined;
@@ -104,6 +107,25 @@ def matching_blocks(blocks: DataFrame, templates: list[tuple[str, str]], thresho
     )
 
 
+def text_blocks(text: Column, words: int) -> Column:
+    """Array of the lines of ``text`` and of stretches of it; any ``words`` words in a row lie within one stretch."""
+    stretch = F.lit(rf"(?:\S++\s*+){{1,{2 * words}}}")
+    # The second row of stretches starts half a stretch later.
+    later = F.regexp_replace(text, rf"\A\s*+(?:\S++\s*+){{{words}}}", "")
+    return F.concat(
+        F.split(text, "\n"), *[F.regexp_extract_all(part, stretch, F.lit(0)) for part in (text, later)]
+    )
+
+
+def may_match(text: Column, templates: list[tuple[str, str]], threshold: float) -> Column:
+    """Whether ``text`` has one of the words of which a matching text cannot lack all, for any template."""
+    marks = set()
+    for _, template in templates:
+        words = sorted(set(template.split()), key=lambda word: (-len(word), word))
+        marks.update(words[: len(words) - ceil(threshold * len(words)) + 1])
+    return reduce(Column.__or__, [F.contains(F.lower(text), F.lit(word)) for word in sorted(marks)])
+
+
 def scan_licenses(
     documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = 0.9
 ) -> DataFrame:
@@ -118,8 +140,13 @@ def scan_licenses(
     text = F.coalesce("text", F.lit(""))
     # Ids may repeat or be null, so results find their way back by id and text.
     rows = documents.select("doc_id", text.alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
+    # Comment signs before wrapped lines count as words here, so there is room for some.
+    longest = max(len(template.split()) for _, template in templates) * 3 // 2
+    blocks = rows.where(may_match(F.col("text"), templates, threshold)).select(
+        "row", F.explode(text_blocks(F.col("text"), longest)).alias("block")
+    )
     matched = (
-        matching_blocks(rows.select("row", F.explode(F.split("text", "\n")).alias("block")), templates, threshold)
+        matching_blocks(blocks, templates, threshold)
         .groupBy("row")
         .agg(F.collect_set("label").alias("matched"), F.max("containment").alias("containment"))
     )

@@ -215,6 +215,23 @@ def test_license_phrases_and_notices(spark, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+WRAPPED_NOTICES = {
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction""",
+    "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+}
+
+
+@pytest.mark.parametrize("before", [0, 1, 20, 40, 333])
+def test_notices_wrapped_over_lines_are_found(spark, before):
+    rows = [(label, "word " * before + "\n" + sign + notice.replace("\n", "\n" + sign) + "\nmore words" * 30)
+            for label, notice in WRAPPED_NOTICES.items() for sign in ("", " * ")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == 4 and all(r.labels == r.doc_id for r in found)
+
+
 def test_filters_lose_no_matching_block(spark):
     templates = [("a", "p q r s t u v w x y"), ("b", "p q r"), ("c", "m n o p q")]
     rng = np.random.default_rng(3)
