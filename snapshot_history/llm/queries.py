@@ -18,9 +18,12 @@ from snapshot_history.sources import io
 def most_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector.
 
-    Components are scaled to whole numbers first, so scores are exact.
+    Components are scaled to whole numbers first, so scores are exact. Vectors
+    with null or non-finite components take no part.
     """
-    vectors = io.read_table(spark, tables_dir, "embeddings").select(
+    # NaN counts as larger than infinity. Rounding would turn both into ordinary numbers.
+    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    vectors = io.read_table(spark, tables_dir, "embeddings").where(usable).select(
         F.col("vec_id").alias("id"),
         F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double")).alias("vector"),
     )

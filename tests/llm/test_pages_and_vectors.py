@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from snapshot_history.llm import html_text, topk
+from snapshot_history.llm import html_text, queries, topk
 
 PAGE = """<html><head><title>T</title><script>if (a < b) "</p>"</script></head><body><header><h1>Site</h1></header>
 <div class="cookie-notice">We use cookies on this site, and you can say yes or no to them.</div>
@@ -78,3 +78,12 @@ def test_top_k_matches_a_full_sort(spark):
     few = topk.top_k(table.where("id = 903"), spark.createDataFrame([(1, [2.0] * 2)], table.schema), 5)
     assert [tuple(r) for r in few.collect()] == [(903, 1, 1, 4)]
     assert topk.top_k(table.limit(0), table, 5).count() == topk.top_k(table, table.limit(0), 5).count() == 0
+
+
+def test_vectors_with_unusable_components_take_no_part(spark, tmp_path):
+    inf, nan = float("inf"), float("nan")
+    rows = [(0, [1.0, 1.0]), (1, [0.5, 0.5]), (2, [0.25, 0.5]), (3, [inf, 1.0]), (4, [1.0, nan]), (5, [1.0, None]),
+            (6, None), (7, [-inf, 1.0]), (50, [inf, 1.0]), (100, [nan, 1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.most_similar_vectors(spark, str(tmp_path)).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == [(0, 1, 1), (0, 2, 2)]
