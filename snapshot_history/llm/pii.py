@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from snapshot_history.llm import text_arrays as ta
+from snapshot_history.llm.top_level import TOP_LEVEL
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -124,14 +125,13 @@ _SPELLED = re.compile(rf"(?i)\b(?:(plus)\s+|\+\s*)?((?:{_DIGIT})(?:[\s,.-]+(?:{_
 _SPELLED_PART = re.compile(rf"(?i){_DIGIT}|[0-9]")
 _AT = r"\s*[\[({<]\s*at\s*[\])}>]\s*"
 _DOT = r"\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+"
-#: Last labels by which an address between plain words is told from prose.
-_TOP_LEVEL = "com|org|net|edu|gov|info|io|co|uk|eu|de|fr|es|it|nl|ch|at"
 #: An address with "at" in brackets or, if a disguised dot follows, between spaces.
 _SPOKEN_ADDRESS = re.compile(
     rf"(?i)[a-z0-9_%+-]+(?:(?:\.|{_DOT})[a-z0-9_%+-]+)*"
     rf"(?:(?:{_AT})[a-z0-9-]+(?:(?:\.|{_DOT})[a-z0-9-]+)+|(?:\s+at\s+|@)"
-    rf"[a-z0-9-]+(?:(?:\.|{_DOT})[a-z0-9-]+)*?(?:{_DOT})(?:{_TOP_LEVEL})\b)"
+    rf"[a-z0-9-]+(?:(?:\.|{_DOT})[a-z0-9-]+)*(?:{_DOT})(?:{'|'.join(TOP_LEVEL)})\b)"
 )
+_BRACKETED_AT = re.compile(_AT.removeprefix(r"\s*"))
 _SPOKEN_MARK = re.compile(rf"(?i)(?P<at>{_AT}|\s+at\s+)|(?P<dot>{_DOT})")
 
 
@@ -189,7 +189,7 @@ def disguised_spans(text: str, known: list[Span]) -> list[Span]:
     changed = not text.isascii() and _LOOK_ALIKE.search(text) is not None
     normal = Normalised(text.translate(_LOOK_ALIKES) if changed else text)
     lowered = normal.text.lower()
-    if any(word in lowered for word in ("dot", "(at", "[at", "{at", "<at", " at ]", " at )")):
+    if "dot" in lowered or _BRACKETED_AT.search(lowered):
         if pieces := _spoken_addresses(normal.text):
             changed = True
             normal.rewrite(pieces)

@@ -156,6 +156,12 @@ def test_blocks_of_a_crowded_key_lose_no_link(spark, monkeypatch):
     ("mail jоhn@example.com", ["email:5:21", "email:7:21"]),  # the second letter of the name is Cyrillic
     ("call plus one two one two five five five oh one two three", ["phone:5:57"]),
     ("look at the dot on the map at ten", []),
+    # Made-up addresses.
+    ("jane at firm dot pl", ["email:0:19"]),
+    ("ask jane at firm dot co dot jp now", ["email:4:30"]),
+    ("jane { at } firm.com", ["email:0:20"]),
+    ("jane < at > firm.com", ["email:0:20"]),
+    ("jane (\tAT ) firm.com", ["email:0:20"]),
 ])
 def test_personal_data_is_found_where_it_stands(text, spans):
     assert pii._joined(pii.find_spans(text)[1]).split(",") == (spans or [""])
