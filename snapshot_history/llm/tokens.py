@@ -9,6 +9,7 @@ word ends; ``CachedTokenizer`` is meant for those only.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +24,9 @@ from snapshot_history.llm import text_arrays as ta
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Words remembered per worker; beyond that the memory starts anew.
 REMEMBERED = 800_000
+#: Characters at which str.split() splits, but which are no white space to a tokenizer.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_WORD = re.compile(rf"[\S{_SEPARATORS}]+")
 
 
 def tokenizer_file(name: str = WORD_TOKENIZER, folder: str | None = None) -> str:
@@ -30,6 +34,11 @@ def tokenizer_file(name: str = WORD_TOKENIZER, folder: str | None = None) -> str
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _words(text: str) -> list[str]:
+    """The parts of a text between white space."""
+    return _WORD.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
+
+
 class CachedTokenizer:
     """Encodes texts word by word, each distinct word once."""
 
@@ -61,7 +70,7 @@ class CachedTokenizer:
         if len(self.codes) > REMEMBERED:
             self._forget()
         # Lower case first where it cannot change the ids: more words are then alike.
-        split = [(t.lower() if t.isascii() and "<|" not in t else t).split() for t in texts]
+        split = [_words(t.lower() if t.isascii() and "<|" not in t else t) for t in texts]
         words = [word for part in split for word in part]
         if new := list(dict.fromkeys(word for word in words if word not in self.codes)):
             self._learn(new)
