@@ -35,7 +35,7 @@ class LanguageSample:
 
     texts: int = 64  #: labelled texts per language, one for each hash bucket of the text
     characters: int = 600  #: length of the excerpt taken from each of them
-    letters: int = 63  #: most frequent letters told apart; the others match nothing
+    letters: int = 63  #: most frequent letters told apart per language; the others match nothing
     stretch: int = 256  #: characters parsed without a restart
 
 
@@ -79,33 +79,39 @@ def suffix_transitions(symbols: list[int], width: int) -> np.ndarray:
 
 
 class LanguageModel:
-    """Automata of several languages over one alphabet."""
+    """Automata of several languages, each over its own alphabet."""
 
     def __init__(self, samples: dict[str, list[str]], sample: LanguageSample = LanguageSample()) -> None:
         """``samples``: labelled texts by language."""
         self.stretch = sample.stretch
         texts = {lang: " ".join(map(_letters_only, samples[lang])) for lang in sorted(samples)}
         self.languages = [lang for lang, text in texts.items() if text.strip()]
-        found, times = np.unique(list("".join(texts[lang] for lang in self.languages)), return_counts=True)
-        common = sorted(zip(-times, found))[: sample.letters]
-        alphabet = {" ": 0} | {str(c): i for i, (_, c) in enumerate((x for x in common if x[1] != " "), 1)}
-        #: Symbol per code point; the last symbol stands for letters that no sample holds.
-        self.width = len(alphabet) + 1
-        self.symbol = np.zeros(_CODE_POINTS, np.uint8)
-        for c, i in alphabet.items():
+        alphabets = []
+        for lang in self.languages:
+            found, times = np.unique(list(texts[lang].replace(" ", "")), return_counts=True)
+            alphabets.append([str(c) for _, c in sorted(zip(-times, found))[: sample.letters]])
+        letters = sorted({c for alphabet in alphabets for c in alphabet})
+        #: Number per code point: 0 is the space, the last one stands for letters in no alphabet.
+        unknown = len(letters) + 1
+        self.symbol = np.zeros(_CODE_POINTS, np.min_scalar_type(unknown))
+        for i, c in enumerate(letters, 1):
             self.symbol[ord(c)] = i
         self.tables = []
-        for lang in self.languages:
-            symbols = [alphabet.get(c, self.width - 1) for c in texts[lang]]
-            table = suffix_transitions(symbols, self.width)
-            table[:, self.width - 1] = 0
+        #: Symbol of each automaton per number; its last symbol stands for letters that its alphabet lacks.
+        self.own = []
+        for lang, alphabet in zip(self.languages, alphabets):
+            width = len(alphabet) + 2
+            places = {" ": 0} | {c: i for i, c in enumerate(alphabet, 1)}
+            table = suffix_transitions([places.get(c, width - 1) for c in texts[lang]], width)
+            table[:, width - 1] = 0
             # A failed step ends the phrase and starts the next one with the same character.
-            restart = table[0] * np.uint32(self.width) | _FAILED
-            self.tables.append(np.where(table, table * np.uint32(self.width), restart).ravel())
+            restart = table[0] * np.uint32(width) | _FAILED
+            self.tables.append(np.where(table, table * np.uint32(width), restart).ravel())
+            self.own.append(np.array([0, *[places.get(c, width - 1) for c in letters], width - 1], np.min_scalar_type(width)))
         self.is_letter = np.zeros(_CODE_POINTS, bool)
         for c in range(_CODE_POINTS):
             self.is_letter[c] = chr(c).isalpha()
-        self.symbol[self.is_letter & (self.symbol == 0)] = self.width - 1
+        self.symbol[self.is_letter & (self.symbol == 0)] = unknown
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(characters parsed per text, phrases per language and text)."""
@@ -138,7 +144,7 @@ class LanguageModel:
                 break
             symbol = symbols[begin[:n] + i]
             for k, table in enumerate(self.tables):
-                step = table[state[k, :n] + symbol]
+                step = table[state[k, :n] + self.own[k][symbol]]
                 ended[k, :n] += step >> np.uint32(31)
                 state[k, :n] = step & ~_FAILED
         for k in range(len(self.languages)):

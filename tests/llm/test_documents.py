@@ -91,6 +91,18 @@ def test_language_of_held_out_documents(spark, odd, none):
     assert {r.lang_pred for r in language.identify_languages(odd, unlearned).collect()} == {language.UNDETERMINED}
 
 
+def test_a_small_language_keeps_its_own_letters():
+    """Made-up samples: two scripts with many letters and texts, and one with few."""
+    def text(first, n, seed):
+        picks = np.random.default_rng(seed).integers(0, n, 400)
+        return "".join(chr(first + int(i)) for i in picks)
+
+    large = {"ka": [text(0x10D0, 33, i) for i in range(40)], "hy": [text(0x561, 38, i) for i in range(40)]}
+    model = language.LanguageModel(large | {"th": [text(0xE01, 40, 1)]})
+    found, scores = model.predict([text(0xE01, 40, 2), text(0x10D0, 33, 99), text(0x561, 38, 99)])
+    assert found == ["th", "ka", "hy"] and scores.min() > 0
+
+
 def test_automaton_knows_exactly_the_substrings():
     text = [1, 2, 1, 1, 2, 3, 1, 2]
     table = language.suffix_transitions(text, 4)
