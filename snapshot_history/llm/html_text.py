@@ -61,13 +61,17 @@ BOILERPLATE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "commentlist",
     "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "copyright", "disqus", "footer",
     "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
-    "pagination", "pager", "popup", "promo", "recommended", "related", "reply", "replies", "search", "share",
-    "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "pagination", "pager", "popup", "promo", "recommended", "reply", "replies", "sidebar",
+    "signup", "sponsor", "sponsored", "subscribe", "toolbar",
 }
+#: Names of boilerplate that page builders also give to what holds the article.
+AMBIGUOUS_NAMES = {"related", "search", "share", "sharing", "social", "widget"}
 CONTENT_NAMES = {"article", "content", "entry", "post", "story"}
 
 #: Weights of the classifier; positive speaks for content.
 BIAS, IN_ARTICLE, IN_BOILERPLATE, CONTENT_NAME, HEADING = -1.0, 4.0, -12.0, 1.5, 1.0
+#: The most that the surroundings speak for text under an ambiguous name; sentences of some length outweigh it.
+AMBIGUOUS = -1.25
 PER_WORD, MOST_WORDS, SENTENCE, ALL_LINKS = 0.1, 20, 0.5, -4.0
 #: Weights of the edges between blocks that follow each other, and between those of one parent.
 ADJACENT, SAME_PARENT = 0.3, 0.7
@@ -84,22 +88,24 @@ class Block:
         self.prior, self.parent = prior, parent
 
 
-def _element_prior(tag: str, rest: str, in_article: bool) -> float:
-    """What an element says about the blocks inside it."""
+def _prior_inside(prior: float, tag: str, rest: str, in_article: bool) -> float:
+    """What the surroundings say about the blocks inside an element, from ``prior``, what they say about itself."""
     if tag in ("html", "body"):  # their names describe the page
-        return 0.0
+        return prior
     if rest and (_NOT_SHOWN.search(rest) or "hidden" in rest and _HIDDEN.search(_QUOTED.sub("", rest))):
-        return IN_BOILERPLATE
+        return prior + IN_BOILERPLATE
     names = {
         part.lower()
         for match in _NAMES.finditer(rest)
         for part in _NAME_PART.findall(_ABOUT_PAGE.sub("", match[1] or match[2] or match[3] or ""))
     }
     if tag in BOILERPLATE or names & BOILERPLATE_NAMES or (not in_article and (tag == "header" or "header" in names)):
-        return IN_BOILERPLATE
+        return prior + IN_BOILERPLATE
+    if names & AMBIGUOUS_NAMES:
+        prior = min(prior, AMBIGUOUS)
     if tag in ARTICLE:
-        return IN_ARTICLE
-    return CONTENT_NAME if names & CONTENT_NAMES else 0.0
+        return prior + IN_ARTICLE
+    return prior + (CONTENT_NAME if names & CONTENT_NAMES else 0.0)
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -140,7 +146,7 @@ def blocks_of(html: str) -> list[Block]:
                 while open_elements[-1][0] in ended:
                     open_elements.pop()
                 _, prior, parent, in_article = open_elements[-1]
-                prior += _element_prior(tag, match["rest"], in_article) + (HEADING if tag in HEADINGS else 0.0)
+                prior = _prior_inside(prior, tag, match["rest"], in_article) + (HEADING if tag in HEADINGS else 0.0)
                 if tag not in PARAGRAPHS:
                     elements += 1
                 inner = parent if tag in PARAGRAPHS else elements

@@ -40,6 +40,13 @@ def test_article_is_told_from_boilerplate(spark):
     ('<article><svg class="x"/>Before <button>the end.</article>', "Before the end."),
     ('<article><p title="a hidden gem">Seen.</p><p hidden>Not seen.</p><div style="display: none">Nor this.</div></article>',
      "Seen."),
+    # Page builders call every part of a page a widget, also the one with the article.
+    ('<div class="elementor-widget elementor-widget-text-editor"><div class="elementor-widget-container"><p>The text of the'
+     ' article stands in here, and it goes on for a while.</p><p>Short.</p><p>Then it goes on with one more sentence that is'
+     ' long enough.</p></div></div>',
+     "The text of the article stands in here, and it goes on for a while. Short. Then it goes on with one more sentence that"
+     " is long enough."),
+    ('<article><p>The text of the article.</p><div class="share"><p>Share this</p></div></article>', "The text of the article."),
 ])
 def test_elements_speak_for_what_they_hold(html, text):
     assert html_text.main_text(html) == text
