@@ -9,12 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshot_history.llm import html_text, language, licenses, mixing, packing, pii, quality, simhash, topk
+from snapshot_history.llm import (
+    filter_audit, hard_negatives, html_text, kmeans_tree, language, licenses, mixing, packing, pii, quality, simhash,
+    topk,
+)
 from snapshot_history.llm.token_rollup import TokenRollup, deletes, inserts
 from snapshot_history.llm.tokens import WORD_TOKENIZER, count_tokens, tokenizer_file
 from snapshot_history.sources import io
 
 
+def scaled(vector: str) -> Column:
+    """Components as whole numbers, so that inner products are exact; a non-finite one stays as it is."""
+    return F.transform(
+        vector, lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double")).cast("double")).otherwise(x)
+    )
+
+
 def most_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector.
 
@@ -113,3 +123,30 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_pages(io.read_table(spark, tables_dir, "pages"))
+
+
+def find_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors by cosine for every fiftieth vector, as a tree search finds them."""
+    vectors = io.read_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector")
+    )
+    return kmeans_tree.nearest_neighbours(vectors, "id % 50 = 0", 5)
+
+
+def mine_training_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector and each of its five positives.
+
+    Every seventh vector gets the next label, so that some labels are wrong as
+    in real training data. Components are scaled to whole numbers.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = io.read_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), scaled("embedding").alias("vector"), label.alias("label")
+    )
+    return hard_negatives.mine_hard_negatives(vectors, "id % 100 = 0")
+
+
+def audit_document_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove per language, in each order they could run in."""
+    documents, labels = (io.read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return filter_audit.audit_orders(filter_audit.document_failures(documents, labels))
