@@ -125,11 +125,14 @@ _SPELLED = re.compile(rf"(?i)\b(?:(plus)\s+|\+\s*)?((?:{_DIGIT})(?:[\s,.-]+(?:{_
 _SPELLED_PART = re.compile(rf"(?i){_DIGIT}|[0-9]")
 _AT = r"\s*[\[({<]\s*at\s*[\])}>]\s*"
 _DOT = r"\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+"
-#: An address with "at" in brackets or, if a disguised dot follows, between spaces.
+#: A run of characters before "@", from its start and in one go, so that long runs are read once.
+_LOCAL_RUN = r"[a-z0-9_%+-]++"
+#: An address with "at" in brackets or, if a disguised dot follows, between spaces. It starts with a run that no other
+#: run and dot precede, and has up to ten dots before the "at".
 _SPOKEN_ADDRESS = re.compile(
-    rf"(?i)[a-z0-9_%+-]+(?:(?:\.|{_DOT})[a-z0-9_%+-]+)*"
-    rf"(?:(?:{_AT})[a-z0-9-]+(?:(?:\.|{_DOT})[a-z0-9-]+)+|(?:\s+at\s+|@)"
-    rf"[a-z0-9-]+(?:(?:\.|{_DOT})[a-z0-9-]+)*(?:{_DOT})(?:{'|'.join(TOP_LEVEL)})\b)"
+    rf"(?i)(?<![a-z0-9_%+-])(?<![a-z0-9_%+-]\.){_LOCAL_RUN}(?:(?:\.|{_DOT}){_LOCAL_RUN}){{0,10}}"
+    rf"(?:(?:{_AT})[a-z0-9-]++(?:(?:\.|{_DOT})[a-z0-9-]++)+|(?:\s+at\s+|@)"
+    rf"[a-z0-9-]++(?:(?:\.|{_DOT})[a-z0-9-]++)*(?:{_DOT})(?:{'|'.join(TOP_LEVEL)})\b)"
 )
 _BRACKETED_AT = re.compile(_AT.removeprefix(r"\s*"))
 _SPOKEN_MARK = re.compile(rf"(?i)(?P<at>{_AT}|\s+at\s+)|(?P<dot>{_DOT})")
