@@ -1,9 +1,9 @@
 """License notices by exact set-similarity join.
 
 A text block matches a license template if it contains at least ``threshold``
-of the template's distinct words. Blocks are lines and, as notices are often
-wrapped, overlapping stretches of words that cross line breaks. Every matching
-pair is found, and few blocks are compared:
+of the template's distinct words, close together. Blocks are overlapping
+stretches of words that cross line breaks, as notices are often wrapped. Every
+matching pair is found, and few blocks are compared:
 
 * a text without any of a template's longest words lacks too many of its words,
   so texts that have none for any template are not cut into blocks;
@@ -20,8 +20,10 @@ once. Exact phrases are found beside this, anywhere in the text.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,19 +31,50 @@ from pyspark.sql import functions as F
 #: Phrases that name a license by themselves, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices by which licenses are granted, with their labels.
+
+
+class Notice(NamedTuple):
+    """Words by which a license is granted."""
+
+    label: str
+    text: str
+    #: Words that make it another license if they stand between the others.
+    without: str = ""
+
+
+_OTHER_CC = "noncommercial sharealike noderivatives nc sa nd"
+_OTHER_GPL = "lesser affero library"
 TEMPLATES = [
-    ("apache-2.0", "licensed under the apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
-    ("cc-by-sa-4.0", "licensed under cc by sa 4 0"),
-    ("cc0-1.0", "to the extent possible under law the author has waived all copyright and related rights"),
-    ("gpl-3.0", "licensed under the gnu general public license version 3"),
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
-    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    Notice("agpl-3.0", "gnu affero general public license version 3"),
+    Notice("apache-2.0", "licensed under the apache license version 2 0"),
+    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    Notice("cc-by-4.0", "creative commons attribution 4 0", _OTHER_CC),
+    Notice("cc-by-nc-4.0", "creative commons attribution noncommercial 4 0", "sharealike noderivatives"),
+    Notice("cc-by-nc-4.0", "licensed under cc by nc 4 0", "sa nd"),
+    Notice("cc-by-sa-4.0", "creative commons attribution sharealike 4 0", "noncommercial"),
+    Notice("cc-by-sa-4.0", "licensed under cc by sa 4 0", "nc"),
+    Notice("cc0-1.0", "to the extent possible under law the author has waived all copyright and related rights"),
+    Notice("epl-2.0", "eclipse public license 2 0"),
+    Notice("gpl-2.0", "gnu general public license version 2", _OTHER_GPL),
+    Notice("gpl-3.0", "gnu general public license version 3", _OTHER_GPL),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
+    Notice("lgpl-2.1", "gnu lesser general public license version 2 1"),
+    Notice("lgpl-3.0", "gnu lesser general public license version 3"),
+    Notice("mit", "released under the mit license"),
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    Notice("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain"),
+]
+#: Licenses that are also found by their identifier in the first lines of source files.
+IDENTIFIERS = [
+    "0bsd", "agpl-3.0", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "cc-by-4.0", "cc-by-sa-4.0", "cc0-1.0", "epl-2.0",
+    "gpl-2.0", "gpl-3.0", "isc", "lgpl-2.1", "lgpl-3.0", "mit", "mpl-2.0", "unlicense",
 ]
+TEMPLATES += [
+    Notice(name, "spdx license identifier " + " ".join(re.split("[-.]", name))) for name in IDENTIFIERS
+]
+#: A notice may be spread over this many times its words, for comment signs and insertions.
+SPREAD = 1.5
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Words are runs of a-z, digits and characters beyond ASCII, once A-Z is in lower case.
@@ -67,13 +100,17 @@ def _places_of(phrase: str, label: str) -> Column:
     return F.transform(F.array_compact(F.transform("words", at_phrase)), marked)
 
 
-def matching_blocks(blocks: DataFrame, templates: list[tuple[str, str]], threshold: float) -> DataFrame:
+def matching_blocks(
+    blocks: DataFrame, templates: list[Notice], threshold: float, spread: float | None = None
+) -> DataFrame:
     """(row, label, containment) for every block of ``blocks`` (row, block) that contains a template.
 
-    ``templates`` are (label, text) pairs. ``containment`` is the share of the
-    template's distinct words that the block holds.
+    ``containment`` is the share of the template's distinct words that the
+    block holds. With ``spread``, enough of them must stand within ``spread``
+    times as many words as the template has, without any word it excludes.
     """
-    wanted = [(label, sorted(set(text.split()))) for label, text in templates]
+    notices = [Notice(*template) for template in templates]
+    wanted = [(notice, sorted(set(notice.text.split()))) for notice in notices]
     vocabulary = sorted({word for _, words in wanted for word in words})
     split = F.split(F.lower("block"), _BETWEEN)
     counted = (
@@ -83,51 +120,60 @@ def matching_blocks(blocks: DataFrame, templates: list[tuple[str, str]], thresho
     order = sorted(vocabulary, key=lambda word: (blocks_with.get(word, 0), word))
 
     index = []
-    for label, words in wanted:
+    for notice, words in wanted:
         needed = ceil(threshold * len(words))
+        reach = ceil((spread or 1) * len(notice.text.split()))
         ranked = sorted(words, key=order.index)
         for place, word in enumerate(ranked[: len(words) - needed + 1]):
-            index.append((word, label, ranked, needed, place))
+            index.append((word, notice.label, ranked, needed, place, reach, notice.without.split()))
     prefixes = blocks.sparkSession.createDataFrame(
-        index, "word string, label string, template array<string>, needed int, place int"
+        index,
+        "word string, label string, template array<string>, needed int, place int, reach int, without array<string>",
     )
 
     least = min(ceil(threshold * len(words)) for _, words in wanted)
-    ordered = blocks.select("row", F.array_intersect(_strings(order), split).alias("words")).where(
+    text = split if spread else _strings([])
+    ordered = blocks.select("row", F.array_intersect(_strings(order), split).alias("words"), text.alias("text")).where(
         F.size("words") >= least
     )
     behind = F.least(F.size("template") - F.col("place"), F.size("words") - F.col("at"))
     shared = F.size(F.array_intersect("template", "words"))
+
+    def holds_template(start: Column) -> Column:
+        near = F.slice("text", start, F.col("reach"))
+        enough = F.size(F.array_intersect("template", near)) >= F.col("needed")
+        return enough & ~F.arrays_overlap(near, "without")
+
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("text") - F.col("reach") + 1))
     return (
-        ordered.select("row", "words", F.posexplode("words").alias("at", "word"))
+        ordered.select("row", "words", "text", F.posexplode("words").alias("at", "word"))
         .join(F.broadcast(prefixes), "word")
         .where((F.size("words") >= F.col("needed")) & (behind >= F.col("needed")))
         .where(shared >= F.col("needed"))
+        .where(F.exists(starts, holds_template) if spread else F.lit(True))
         .select("row", "label", (shared / F.size("template")).alias("containment"))
     )
 
 
 def text_blocks(text: Column, words: int) -> Column:
-    """Array of the lines of ``text`` and of stretches of it; any ``words`` words in a row lie within one stretch."""
+    """Array of stretches of ``text``; any ``words`` words in a row lie within one of them."""
     stretch = F.lit(rf"(?:\S++\s*+){{1,{2 * words}}}")
     # The second row of stretches starts half a stretch later.
     later = F.regexp_replace(text, rf"\A\s*+(?:\S++\s*+){{{words}}}", "")
-    return F.concat(
-        F.split(text, "\n"), *[F.regexp_extract_all(part, stretch, F.lit(0)) for part in (text, later)]
-    )
+    return F.concat(*[F.regexp_extract_all(part, stretch, F.lit(0)) for part in (text, later)])
 
 
-def may_match(text: Column, templates: list[tuple[str, str]], threshold: float) -> Column:
+def may_match(text: Column, templates: list[Notice], threshold: float) -> Column:
     """Whether ``text`` has one of the words of which a matching text cannot lack all, for any template."""
     marks = set()
-    for _, template in templates:
-        words = sorted(set(template.split()), key=lambda word: (-len(word), word))
+    for notice in templates:
+        words = sorted(set(notice.text.split()), key=lambda word: (-len(word), word))
         marks.update(words[: len(words) - ceil(threshold * len(words)) + 1])
     return reduce(Column.__or__, [F.contains(F.lower(text), F.lit(word)) for word in sorted(marks)])
 
 
 def scan_licenses(
-    documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = 0.9
+    documents: DataFrame, templates: list[Notice] = TEMPLATES, threshold: float = 0.9
 ) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text).
 
@@ -140,13 +186,12 @@ def scan_licenses(
     text = F.coalesce("text", F.lit(""))
     # Ids may repeat or be null, so results find their way back by id and text.
     rows = documents.select("doc_id", text.alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    # Comment signs before wrapped lines count as words here, so there is room for some.
-    longest = max(len(template.split()) for _, template in templates) * 3 // 2
+    longest = ceil(SPREAD * max(len(notice.text.split()) for notice in templates))
     blocks = rows.where(may_match(F.col("text"), templates, threshold)).select(
         "row", F.explode(text_blocks(F.col("text"), longest)).alias("block")
     )
     matched = (
-        matching_blocks(blocks, templates, threshold)
+        matching_blocks(blocks, templates, threshold, SPREAD)
         .groupBy("row")
         .agg(F.collect_set("label").alias("matched"), F.max("containment").alias("containment"))
     )
