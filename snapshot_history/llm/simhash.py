@@ -230,16 +230,33 @@ def near_duplicate_groups(documents: DataFrame, shingle: int, max_distance: int)
 def drop_near_duplicates(documents: DataFrame, shingle: int, max_distance: int) -> DataFrame:
     """``documents`` with one row for each group of near duplicates: the one with the least doc_id.
 
-    All columns stay. Of several rows with that id one is kept, chosen by its
-    text. Rows without an id cannot be told apart and are all kept.
+    All columns stay. Groups go by the texts alone, so different texts under
+    one id are no duplicates. Of equal texts with one id one row is kept. Rows
+    without an id cannot be told apart and are all kept.
     """
-    groups = near_duplicate_groups(documents.select("doc_id", "text"), shingle, max_distance)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    rows = documents.select("doc_id", F.xxhash64("text").alias("order"), F.struct("*").alias("row"))
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("order"))
+    io.checkpoint_root(documents.sparkSession)
+    row_id = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"))
+    with_id = documents.where("doc_id IS NOT NULL")
+    marked = (
+        fingerprint_documents(with_id.select(row_id.alias("doc_id"), "text"), shingle)
+        .select("doc_id.*", "bits")
+        .checkpoint()
+    )
+    distinct = marked.select("bits", F.col("bits").alias("owner")).distinct()
+    labels = component_labels(linked_fingerprints(distinct, max_distance), "a", "b")
+    kept = (
+        marked.join(labels, marked["bits"] == labels["node"], "left")
+        .groupBy(F.coalesce("label", "bits"))
+        .agg(F.min(F.struct("id", "text_hash")).alias("kept"))
+        .select("kept.*")
+    )
+    first = F.row_number().over(Window.partitionBy("id", "text_hash").orderBy("text_hash"))
     return (
-        rows.join(others, "doc_id", "left_anti")
+        with_id.select(row_id.alias("row_id"), F.struct("*").alias("row"))
+        .select("row_id.*", "row")
+        .join(kept, ["id", "text_hash"], "left_semi")
         .withColumn("first", first)
-        .where((F.col("first") == 1) | F.col("doc_id").isNull())
+        .where("first = 1")
         .select("row.*")
+        .unionByName(documents.where("doc_id IS NULL"))
     )
