@@ -193,10 +193,10 @@ def sampling_probabilities(documents: DataFrame, power: float = 0.9) -> DataFram
 
 
 def text_topic(text: Column) -> Column:
-    """A coarse topic from what a text carries: legal notices, contact data, tables or plain prose."""
+    """A coarse topic from what a text carries: legal notices, contact data (masked or not), tables or plain prose."""
     return (
         F.when(F.contains(F.lower(text), F.lit("license")), "legal")
-        .when(F.contains(text, F.lit("@")), "contact")
+        .when(F.contains(text, F.lit("@")) | F.contains(text, F.lit("[email]")), "contact")
         .when(F.contains(text, F.lit(" | ")), "table")
         .otherwise("prose")
     )

@@ -1,6 +1,7 @@
 """Operators over documents: built rows with nulls, blanks, repeats and clashing columns."""
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -148,6 +149,13 @@ def test_near_duplicate_groups_match_all_pairs(spark, odd, none):
     assert simhash.drop_near_duplicates(none, 3, 3).count() == 0
 
 
+def test_different_texts_under_one_id_are_all_kept(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, a), (5, a), (5, b), (5, b), (1, c), (None, c), (None, b)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 3).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (5, b), (1, c), (None, c), (None, b)])
+
+
 def test_blocks_of_a_crowded_key_lose_no_link(spark, monkeypatch):
     bits = [1 << i for i in range(40)]
     table = spark.createDataFrame([(b, i) for i, b in enumerate(bits)], "bits long, owner long")
@@ -214,6 +222,15 @@ def test_best_fit_comes_close_to_the_bound():
     assert len(used) <= 1.01 * sum(k * v for k, v in lengths.items()) / 1000 + 1
 
 
+@pytest.mark.parametrize("text", [
+    "a" * 1_000_000 + " dot", "a." * 500_000 + " dot", "a dot " * 150_000, "x at " + "a." * 500_000 + " dot", "one " * 100_000,
+])
+def test_long_texts_are_searched_in_one_pass(text):
+    start = time.process_time()
+    pii.find_spans(text)
+    assert time.process_time() - start < 20  # a search from every character would take days
+
+
 def test_license_phrases_and_notices(spark, none):
     rows = [
         (1, "Some text. CC-BY!\nAll rights\nreserved"),
@@ -250,6 +267,27 @@ def test_notices_wrapped_over_lines_are_found(spark, before):
     assert len(found) == 4 and all(r.labels == r.doc_id for r in found)
 
 
+FILM = "The film was released in May under a new name. She went to MIT and later lost her driving license."
+
+
+@pytest.mark.parametrize("text, labels", [
+    (FILM, ""),
+    ("word " * 5_000 + FILM + " word" * 5_000, ""),
+    ("word " * 5_000 + "Released under the MIT license." + " word" * 5_000, "mit"),
+    ("This work is licensed under the Creative Commons Attribution 4.0 International License.", "cc-by-4.0"),
+    ("Licensed under a Creative Commons\nAttribution-ShareAlike 4.0 License", "cc-by-sa-4.0"),
+    ("under the terms of the Eclipse Public License v. 2.0 which is available at", "epl-2.0"),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is", "isc"),
+    ("the GNU Lesser General Public License, version 2.1", "gpl,lgpl-2.1"),
+    ("the GNU Affero General Public License,\n# version 3", "agpl-3.0,gpl"),
+    ("// SPDX-License-Identifier: Apache-2.0\nint main() {}", "apache-2.0"),
+    ("The public was in the general mood for a version of the play by 3 authors; a gnu has a license.", ""),
+])
+def test_only_notices_get_labels(spark, text, labels):
+    found = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found.labels == labels and found.score == (1.0 if labels else 0.0)
+
+
 def test_filters_lose_no_matching_block(spark):
     templates = [("a", "p q r s t u v w x y"), ("b", "p q r"), ("c", "m n o p q")]
     rng = np.random.default_rng(3)
@@ -261,6 +299,16 @@ def test_filters_lose_no_matching_block(spark):
     assert found == want and want
 
 
+def test_masking_addresses_keeps_the_topic(spark):
+    rows = [(1, "Write to jane@firm.example today."), (2, "No address here."), (3, "under a license of jane@firm.example")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    topics = [
+        [r.topic for r in table.orderBy("doc_id").select(mixing.text_topic(F.col("text")).alias("topic")).collect()]
+        for table in (documents, pii.mask_personal_data(documents))
+    ]
+    assert topics[0] == topics[1] == ["contact", "prose", "legal"]
+
+
 def test_mixture_meets_all_targets(spark, odd, none):
     documents = io.read_table(spark, data_dir("sf0.01"), "documents").select(
         "doc_id", "source", "lang", mixing.text_topic(F.col("text")).alias("topic"),
