@@ -198,6 +198,7 @@ def test_masking_keeps_rows_and_columns(spark, odd, none):
 def test_cached_tokens_equal_whole_texts(spark):
     path = tokenizer_file()
     plain, cached = Tokenizer.from_file(path), CachedTokenizer(path)
+    rng, alphabet = np.random.default_rng(1), list("aaeehinorstz'sA.,-7 éßÉ\n")
     texts = [r[0] or "" for r in io.read_table(spark, data_dir("sf0.001"), "documents").select("text").collect()]
     texts += ["", "Ǆ J̌ ΣΑΣ İstanbul", "a<|endoftext|>b <|ENDOFTEXT|>", "é x y don't 12.5%"]
     want = [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
