@@ -20,6 +20,7 @@ import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import islice
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +43,12 @@ class TreeSettings:
     sample: int = 50_000
     #: Clusters per split.
     branches: int = 8
-    #: A leaf should hold about this many rows of the table, but never fewer than ``least`` of the sample.
-    leaf_rows: int = 512
+    #: A leaf holds at most this many times the square root of the number of rows, so that leaves and the rows in them
+    #: grow alike, but it is not split below ``least`` vectors of the sample.
+    leaf_factor: float = 8.0
     least: int = 16
+    #: Leaves whose rows are all ranked for a query. In later leaves only rows count that are nearer than those found.
+    first_visits: int = 4
     #: Vectors whose true neighbours calibrate the search, and the share of neighbours it must reach.
     calibration: int = 256
     recall: float = 0.95
@@ -127,18 +131,19 @@ def fit_tree(vectors: np.ndarray, branches: int, leaf_size: int) -> Tree:
     return Tree(np.array(centres), children)
 
 
-def _best(query: dict[str, np.ndarray], row: dict[str, np.ndarray], k: int) -> pa.RecordBatch:
-    """The ``k`` nearest rows for each query, nearest first, with exact cosines.
+def _best(
+    query: dict[str, np.ndarray], row: dict[str, np.ndarray], k: int, reach: np.ndarray | float = -2.0
+) -> pa.RecordBatch:
+    """The ``k`` nearest rows for each query with a cosine of at least ``reach``, nearest first.
 
-    ``query`` and ``row`` hold ids, vectors and their norms.
+    ``query`` and ``row`` hold ids, vectors and their norms. Cosines are exact.
     """
     cosines = (query["vector"] @ row["vector"].T) / query["norm"][:, None] / row["norm"]
+    least = np.full(len(cosines), reach)
     if cosines.shape[1] > k:
-        # The product may round equal cosines apart, so near ties are kept until their sums are exact.
-        least = np.partition(cosines, -k, axis=1)[:, -k] - 1e-9
-        at, found = np.nonzero(cosines >= least[:, None])
-    else:
-        at, found = (x.ravel() for x in np.indices(cosines.shape))
+        least = np.maximum(least, np.partition(cosines, -k, axis=1)[:, -k])
+    # The product may round equal cosines apart, so near ties are kept until their sums are exact.
+    at, found = np.nonzero(cosines >= least[:, None] - 1e-9)
     score = np.empty(len(at))
     for start in range(0, len(at), 1 << 16):
         part = slice(start, start + (1 << 16))
@@ -218,14 +223,25 @@ def nearest_neighbours(
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(settings.sample).select("vector").toPandas()["vector"]
     if not total:
         return rows.selectExpr("id query_id", "1 rank", "id vec_id", "0D score")
-    leaf_size = max(settings.least, len(sample) * settings.leaf_rows // total)
+    leaf_size = max(settings.least, int(len(sample) * settings.leaf_factor / sqrt(total)))
     tree = fit_tree(np.unique(np.stack(sample.to_numpy()), axis=0), settings.branches, leaf_size)
 
     indexed = io.computed_once(_assign_leaves(_smallest_ids(rows, k + 1), tree))
     distinct = indexed.where("number = 1").select("id", "vector", "leaf")
     visits = leaves_to_visit(distinct, tree, k, settings)
     asked = rows.where(is_query).groupBy("id").agg(F.min("vector").alias("vector"))
-    found = _first(_search(io.computed_once(_plan_visits(asked, tree, visits)), distinct, k + 1, settings), k + 1)
+    planned = io.computed_once(_plan_visits(asked, tree, visits))
+    everything = F.lit(-2.0).alias("least")
+    now = planned.select("id", "vector", F.slice("leaves", 1, settings.first_visits).alias("leaves"), everything)
+    near = io.computed_once(_first(_search(now, distinct, k + 1, settings), k + 1))
+    reached = near.where(F.col("place") == k + 1).select(F.col("query").alias("id"), F.col("score").alias("least"))
+    later = planned.join(reached, "id", "left").select(
+        "id",
+        "vector",
+        F.slice("leaves", settings.first_visits + 1, max(visits, 1)).alias("leaves"),
+        F.coalesce("least", everything).alias("least"),
+    )
+    found = _first(near.drop("place").unionByName(_search(later, distinct, k + 1, settings)), k + 1)
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     copies = indexed.select(F.col("same").alias("found"), F.col("id").alias("vec_id"))
@@ -278,12 +294,12 @@ def _plan_visits(asked: DataFrame, tree: Tree, visits: int) -> DataFrame:
 
 
 def _search(planned: DataFrame, rows: DataFrame, k: int, settings: TreeSettings) -> DataFrame:
-    """(query, found, score): the ``k`` nearest rows in each visited leaf.
+    """(query, found, score): the ``k`` nearest rows in each visited leaf, if they reach the score ``least``.
 
     Rows and queries meet in cells. A leaf has one cell, or a grid of them if
     many rows belong to it or many queries visit it.
     """
-    opened = planned.select("id", "vector", F.explode("leaves").alias("leaf"))
+    opened = planned.select("id", "vector", "least", F.explode("leaves").alias("leaf"))
     # One row per leaf, and the sample bounds the number of leaves.
     grid = F.broadcast(
         rows.groupBy("leaf")
@@ -292,11 +308,12 @@ def _search(planned: DataFrame, rows: DataFrame, k: int, settings: TreeSettings)
             opened.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / settings.cell_queries).alias("query_shares")), "leaf"
         )
     )
+    row_shares, query_shares = F.col("row_shares"), F.col("query_shares")
     row_cells = rows.join(grid, "leaf").select(
-        "id", "vector", "leaf", vc.share_of("id", F.col("row_shares")).alias("r"), vc.up_to(F.col("query_shares")).alias("q")
+        "id", "vector", "leaf", vc.share_of("id", row_shares).alias("r"), vc.up_to(query_shares).alias("q")
     )
     query_cells = opened.join(grid, "leaf").select(
-        "id", "vector", "leaf", vc.share_of("id", F.col("query_shares")).alias("q"), vc.up_to(F.col("row_shares")).alias("r")
+        "id", "vector", "least", "leaf", vc.share_of("id", query_shares).alias("q"), vc.up_to(row_shares).alias("r")
     )
 
     def compare(queries: pa.Table, found: pa.Table) -> pa.Table:
@@ -305,7 +322,13 @@ def _search(planned: DataFrame, rows: DataFrame, k: int, settings: TreeSettings)
         near = _with_norms(found.column("id").to_numpy(), vc.matrix(found, "vector"))
         parts = [queries.slice(at, SLICE) for at in range(0, queries.num_rows, SLICE)]
         return pa.Table.from_batches(
-            [_best(_with_norms(part.column("id").to_numpy(), vc.matrix(part, "vector")), near, k) for part in parts]
+            [
+                _best(
+                    _with_norms(part.column("id").to_numpy(), vc.matrix(part, "vector")), near, k,
+                    part.column("least").to_numpy(),
+                )
+                for part in parts
+            ]
         )
 
     cell = ["leaf", "r", "q"]

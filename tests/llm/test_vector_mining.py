@@ -28,7 +28,7 @@ def test_tree_finds_the_nearest_vectors(spark, vectors):
         [(*row, "x") for row in [*vectors, *UNUSABLE, (904, [0.0] * 8), vectors[3]]], "id long, vector array<double>, score string"
     )
     # Small leaves and cells, so that searches cross many leaves and large ones are split.
-    settings = TreeSettings(sample=300, leaf_rows=20, least=4, cell_rows=16, cell_queries=4)
+    settings = TreeSettings(sample=300, leaf_factor=0.7, least=4, first_visits=2, cell_rows=16, cell_queries=4)
     found = {}
     for r in nearest_neighbours(table, "id % 10 = 0", 5, settings).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((r.vec_id, r.score))
