@@ -115,11 +115,6 @@ def as_date(value: _dt.date | str) -> _dt.date:
     return _dt.date.fromisoformat(str(value))
 
 
-def parse_date(text: ColumnOrName, pattern: str = "yyyy-MM-dd") -> Column:
-    """Parse text with a pattern; NULL on text that does not match."""
-    return F.try_to_date(_col(text), pattern)
-
-
 def cast_columns(df, types: dict[str, T.DataType | str], safe: bool = True):
     """Cast the named columns; ``safe`` turns bad values into NULL."""
     exprs = []

@@ -136,9 +136,10 @@ def load_snapshot(
     snapshots: DataFrame,
     countries: DataFrame | Countries,
     day: _dt.date | str,
+    source_system_key: int = S.FACT_SOURCE_SYSTEM_KEY,
 ) -> LoadResult:
     """One day of conformed snapshots as fact rows."""
-    return prepare_load(snapshots, countries, day, day)
+    return prepare_load(snapshots, countries, day, day, source_system_key)
 
 
 def load_snapshot_merged(
@@ -146,13 +147,14 @@ def load_snapshot_merged(
     countries: DataFrame | Countries,
     day: _dt.date | str,
     stored: DataFrame,
+    source_system_key: int = S.FACT_SOURCE_SYSTEM_KEY,
 ) -> LoadResult:
     """One day's fact rows with each NULL filled from a stored row of the same key.
 
     The key is (FCT_DT_KEY, RBS_KEY, CNTRY_KEY); the fingerprint is kept as
     loaded. Stored rows without a new match are not part of the result.
     """
-    result = load_snapshot(snapshots, countries, day)
+    result = load_snapshot(snapshots, countries, day, source_system_key)
     day_key = X.as_date(day).strftime("%Y%m%d")
     stored_day = stored.where(F.col("FCT_DT_KEY") == F.lit(day_key))
     return LoadResult(result.flagged, result.rejected, stored_day)

@@ -1,77 +1,145 @@
-"""Maintaining the station dimension from the tracking fact read as a stream.
-
-Stations are spread over a fixed number of buckets by a hash of their key.
-Each micro-batch is appended to a bronze table partitioned by bucket and
-batch id; then every bucket the batch touched is rebuilt from all of its
-bronze rows (and the matching versions of the previously published
-dimension) and replaces its partition of the dimension. A late day can so
-merge or split earlier versions, and superseded version keys disappear, while
-untouched buckets are not read at all. The final dimension equals a full
-rebuild over the whole fact.
+"""Keeping the station dimension current while the tracking fact streams in.
+
+Each station's runs live in Spark's state store, keyed by station. A fact row
+changes only the runs that meet on its day, so a micro-batch costs as much as
+its own rows and reads no old ones; a row that arrives late joins or cuts
+earlier runs. What changed is appended to a log of versions: one made, one with
+a new last day, or one removed. The dimension is the last entry of each
+version in that log, so readers see whole versions only, and it equals a
+rebuild from all fact rows seen so far.
+
+The state holds one entry per station, day and fingerprint. It is kept on disk
+by the state store and in the checkpoint folder, so a stopped stream resumes
+where it was.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from snapshot_history.functions import expressions as X
 from snapshot_history.operators import history as H
+from snapshot_history.operators.merge import merge_dimension
 from snapshot_history.sources import io
 from snapshot_history.sources import stations as S
 from snapshot_history.streaming.replay import replay_by_arrival
+from snapshot_history.streaming.station_runs import HeldMap, StationRuns
 
 KEY = "UNQ_ID_SRC_STM"
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: Keyed state of several maps needs this provider.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+ATTRIBUTES = T.StructType([T.StructField(name, S.FACT_SCHEMA[name].dataType) for name in H.CARRY])
+#: ``attrs`` is null where an entry only moves the last day of a version.
+CHANGE = T.StructType(
+    [
+        T.StructField(KEY, T.StringType()),
+        T.StructField("first_day", T.IntegerType()),
+        T.StructField("CNTRL_HASH", T.StringType()),
+        T.StructField("last_day", T.IntegerType()),
+        T.StructField("attrs", ATTRIBUTES),
+    ]
+)
+_CHANGED = Row(*CHANGE.fieldNames())
+
+
+def _rank(attributes: tuple) -> list[tuple]:
+    """Sort key that orders attributes as Spark orders structs: nulls first."""
+    return [(value is not None, value) for value in attributes]
+
+
+class VersionKeeper(StatefulProcessor):
+    """Turns the new fact rows of a station into changes of its versions."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        item = "day int, hash string"
+        self.items = handle.getMapState("items", item, ATTRIBUTES)
+        self.days = handle.getMapState("days", "day int", "first string, last string")
+        self.starts = handle.getMapState("starts", item, "last_day int")
+        self.ends = handle.getMapState("ends", item, "first_day int")
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        items, *maps = (HeldMap(state) for state in (self.items, self.days, self.starts, self.ends))
+        runs = StationRuns(*maps)
+        restated = set()
+        for row in rows:
+            item, attributes = (row["day"], row["CNTRL_HASH"]), tuple(row["attrs"][name] for name in H.CARRY)
+            known = items.get(item)
+            if known is None:
+                runs.add(*item)
+            # Of rows that differ only outside the fingerprint, the least gives a version its attributes.
+            if known is None or _rank(attributes) < _rank(known):
+                items.put(item, attributes)
+                restated.add(item)
+        starts = maps[1]
+        for start in runs.changed | {item for item in restated if starts.get(item)}:
+            last = starts.get(start)
+            made = last is not None and (starts.before[start] is None or start in restated)
+            attributes = dict(zip(H.CARRY, items.get(start))) if made else None
+            yield _CHANGED(key[0], *start, last and last[0], attributes)
+        for held in (items, *maps):
+            held.flush()
+
+    def close(self) -> None:
+        pass
+
+
+def start_dimension_stream(spark: SparkSession, landing: str, root: str) -> StreamingQuery:
+    """Keep the log of versions under ``root`` current with the fact rows landing in ``landing``."""
+    rows = (
+        spark.readStream.schema(S.FACT_SCHEMA)
+        .parquet(landing)
+        .where(F.col(KEY).isNotNull() & F.col("FCT_DT").isNotNull())
+        .select(KEY, F.unix_date("FCT_DT").alias("day"), "CNTRL_HASH", F.struct(*H.CARRY).alias("attrs"))
+    )
 
+    def append(changes: DataFrame, batch_id: int) -> None:
+        # A batch that is run again replaces what its first attempt wrote.
+        changes.write.mode("overwrite").parquet(f"{root}/versions/batch={batch_id}")
 
-def bucket_of(key: Column, buckets: int) -> Column:
-    """Bucket number of a station key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def station_of_version(version_key: Column) -> Column:
-    """The station part of a version key (``station-yyyyMMdd``)."""
-    return F.regexp_replace(version_key, "-[0-9]{8}$", "")
-
+    provider = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKSDB)
+    try:
+        return (
+            rows.groupBy(KEY)
+            .transformWithState(VersionKeeper(), CHANGE, "Update", "None")
+            .writeStream.outputMode("update")
+            .foreachBatch(append)
+            .option("checkpointLocation", f"{root}/_checkpoints/dimension")
+            .start()
+        )
+    finally:
+        spark.conf.set(PROVIDER, provider)
 
-def start_dimension_stream(
-    spark: SparkSession,
-    landing: str,
-    root: str,
-    previous: DataFrame | None,
-    as_of: _dt.date,
-    buckets: int,
-) -> StreamingQuery:
-    """Start maintaining the dimension under ``root`` from fact rows landing in ``landing``."""
-    bronze = f"{root}/bronze_fact"
-    target = f"{root}/station_dimension"
-    prev = (
-        previous.withColumn("bucket", bucket_of(station_of_version(F.col("RBS_KEY")), buckets))
-        if previous is not None
-        else None
-    )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.where(F.col(KEY).isNotNull()).withColumns(
-            {"bucket": bucket_of(F.col(KEY), buckets), "batch_id": F.lit(batch_id)}
+def current_dimension(
+    spark: SparkSession, root: str, as_of: _dt.date | str, previous: DataFrame | None = None
+) -> DataFrame:
+    """The station dimension after all batches so far, as a rebuild with ``as_of`` and ``previous`` gives it."""
+    log = spark.read.schema(T.StructType([*CHANGE, T.StructField("batch", T.LongType())])).parquet(f"{root}/versions")
+    made = F.col("attrs").isNotNull()
+    versions = (
+        log.groupBy(KEY, "first_day", "CNTRL_HASH")
+        .agg(
+            F.max(F.struct("batch", "last_day"))["last_day"].alias("last_day"),
+            F.max_by("attrs", F.when(made, F.col("batch"))).alias("attrs"),
         )
-        io.write_partitioned(keyed, bronze, ["bucket", "batch_id"])
-        touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        rows = spark.read.parquet(bronze).where(F.col("bucket").isin(touched))
-        old = prev.where(F.col("bucket").isin(touched)).drop("bucket") if prev is not None else None
-        rebuilt = H.build_scd2(rows.drop("batch_id"), as_of, old)
-        io.write_partitioned(rebuilt.withColumn("bucket", bucket_of(F.col(KEY), buckets)), target, ["bucket"])
-
-    stream = spark.readStream.schema(S.FACT_SCHEMA).parquet(landing)
-    return (
-        stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{root}/_checkpoints/dimension")
-        .start()
+        .where("last_day IS NOT NULL")
+    )
+    latest = versions.groupBy(KEY).agg(F.max("last_day").alias("latest_day"))
+    first, last = F.date_from_unix_date("first_day"), F.date_from_unix_date("last_day")
+    active = H.expire_stale(F.col("last_day") == F.col("latest_day"), last, X.as_date(as_of))
+    dimension = H._version_rows(versions.join(latest, KEY), H.STATIONS, first, last, active, X.as_date(as_of))
+    return dimension if previous is None else merge_dimension(
+        dimension, H.align_dimension(previous), S.DIMENSION_SCHEMA
     )
 
 
@@ -79,25 +147,23 @@ def stream_station_dimension(
     spark: SparkSession,
     tables_dir: str,
     as_of: str = "2024-02-02",
-    buckets: int = 64,
     days_per_batch: int = 14,
-    arrival: str = "DatePartKey",
+    arrival: str = "PPN_DT",
 ) -> DataFrame:
-    """The station dimension maintained from the fact replayed as a stream in arrival order.
+    """The station dimension kept current while the fact is replayed as a stream in arrival order.
 
-    ``arrival`` names the column that orders the replay: the fact's partition
-    key by default; the load day ``PPN_DT`` delivers some days late.
+    ``arrival`` names the column that orders the replay: by default the day a
+    row was loaded, so that rows of some days arrive after later days.
     """
     root = io.new_run_folder(spark, "stream_station_dimension")
     fact = io.read_table(spark, tables_dir, "station_tracking_fact", S.FACT_SCHEMA)
-    previous = H.align_dimension(io.read_table(spark, tables_dir, "station_dimension_prev"))
     landing = f"{root}/landing/fact"
     sources = [(fact, F.col(arrival).cast("string"), landing)]
     replay_by_arrival(sources, lambda: None, days_per_batch, 0, 1)
-    query = start_dimension_stream(spark, landing, root, previous, X.as_date(as_of), buckets)
+    query = start_dimension_stream(spark, landing, root)
     try:
         query.processAllAvailable()
         replay_by_arrival(sources, query.processAllAvailable, days_per_batch, 1)
     finally:
         query.stop()
-    return H.align_dimension(spark.read.parquet(f"{root}/station_dimension"))
+    return current_dimension(spark, root, as_of, io.read_table(spark, tables_dir, "station_dimension_prev"))

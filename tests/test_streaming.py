@@ -6,6 +6,7 @@ against reference SQL in test_reference_sql.py.
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from snapshot_history.operators import history as H
 from snapshot_history.plans import dimension, loads, reports
@@ -41,7 +42,7 @@ def test_late_days_merge_into_the_same_dimension(spark):
     fact = dimension.read_fact(spark, tables)
     previous = dimension.read_dimension(spark, tables)
     expected = H.build_scd2(fact, dt.date(2024, 2, 2), previous)
-    got = stream_dimension.stream_station_dimension(spark, tables, buckets=4, days_per_batch=3, arrival="PPN_DT")
+    got = stream_dimension.stream_station_dimension(spark, tables, days_per_batch=3, arrival="PPN_DT")
     same_rows(got, expected)
 
 
@@ -49,3 +50,18 @@ def test_late_days_update_their_own_counts(spark):
     tables = data_dir("sf0.001")
     got = stream_feeds.stream_inventory_counts(spark, tables, days_per_batch=3, arrival="PPN_DT")
     same_rows(got, reports.daily_inventory_counts(spark, tables))
+
+
+def test_dimension_stream_resumes_from_its_state(spark):
+    """A stream that stopped goes on with new rows only, and a late day still joins the versions beside it."""
+    fact = dimension.read_fact(spark, data_dir("sf0.001")).where("CNTRY_CD = 'HN'")
+    root = io.new_run_folder(spark, "dimension_restart_test")
+    late = F.col("FCT_DT") == "2024-01-10"
+    for part in (fact.where(~late & (F.col("FCT_DT") < "2024-01-20")), fact.where(~late & (F.col("FCT_DT") >= "2024-01-20")),
+                 fact.where(late)):
+        part.write.mode("append").parquet(f"{root}/landing")
+        query = stream_dimension.start_dimension_stream(spark, f"{root}/landing", root)
+        query.processAllAvailable()
+        query.stop()
+    assert query.lastProgress["numInputRows"] in (0, fact.where(late).count())
+    same_rows(stream_dimension.current_dimension(spark, root, "2024-02-02"), H.build_scd2(fact, "2024-02-02"))

@@ -135,3 +135,32 @@ def test_published_dimension_is_sorted_by_station(spark):
     published = dimension.rebuild_station_dimension(spark, data_dir("sf0.01"))
     keys = [r.UNQ_ID_SRC_STM for r in published.select("UNQ_ID_SRC_STM").collect()]
     assert keys == sorted(keys, key=lambda k: (k is not None, k))
+
+
+def landed_countries(spark, root, date_format):
+    countries = io.read_table(spark, data_dir(TABLES_SCALE), "country_reference")
+    countries.coalesce(1).write.csv(f"{root}/landing/countries", header=True, dateFormat=date_format)
+    return f"{root}/landing/countries"
+
+
+def test_every_load_takes_its_source_system_from_the_dimension(spark):
+    """All rows of a warehouse whose dimension has another key carry that key; without the member nothing is stored."""
+    tables = data_dir(TABLES_SCALE)
+    for members, keys in (([(77, "AWS")], {77}), ([(77, "other")], None), ([(7, "AWS"), (8, "AWS")], None)):
+        wh = loads.Warehouse(io.new_run_folder(spark, "source_system_test"))
+        io.write_table(spark.createDataFrame(members, "SRC_STM_KEY long, SRC_STM_NM string"), f"{wh.root}/source_system_dimension")
+        countries = landed_countries(spark, wh.root, "M/d/yyyy")
+        arguments = (spark, wh, tables, countries, "2024-03-28", "2024-04-01", "M/d/yyyy")
+        if keys is None:
+            with pytest.raises(ValueError, match="exactly one"):
+                warehouse.start_warehouse(*arguments)
+            assert not io.path_exists(spark, wh.fact)
+            continue
+        dim = warehouse.start_warehouse(*arguments)
+        assert {r[0] for r in dim.select("SRC_STM_KEY").distinct().collect()} == {"77"}
+        fact = loads.read_fact(spark, wh.fact)
+        assert {r[0] for r in fact.select("SRC_STM_KEY").distinct().collect()} == keys
+        # Month/day/year dates of the country list are read as dates.
+        listed = spark.read.parquet(f"{wh.root}/country_dimension")
+        stored = io.read_table(spark, tables, "country_reference")
+        assert listed.where("EFF_DT IS NULL").count() == stored.where("EFF_DT IS NULL").count()
