@@ -27,10 +27,10 @@ from snapshot_history.sources import io
 DIMENSIONS = ("source", "lang", "topic")
 #: Ratios that no fit goes beyond.
 WIDEST = (1e-9, 1e9)
-#: How readily targets that cannot all be met give way: a relative miss costs its square over twice this.
-SOFTNESS = 1e-4
-#: A fit ends when a step lowers its cost by no more than this; the weights then no longer change.
-PRECISION = 1e-12
+#: How readily targets that cannot all be met give way, so that no factor grows without end.
+SOFTNESS = 1e-3
+#: Weights have settled once a sweep changes none of them by more than this share of the largest.
+SETTLED = 1e-6
 #: Share of the target weights whose needs do not widen the bounds, so that a few rare values cannot.
 RARE = 0.01
 #: Bounds are widened by this factor as long as that takes away at least this share of what the targets miss.
@@ -59,69 +59,42 @@ class Raking:
         """``cells``: the dimensions, tokens and ``target_<dimension>``; a null is a value like others."""
         tokens = cells["tokens"].to_numpy()
         self.share = tokens / tokens.sum()
-        self.values, self.sizes, targets = [], [], []
+        self.values, self.targets = [], []
         for dimension in DIMENSIONS:
             codes = cells[dimension].combine_chunks().dictionary_encode("encode").indices.to_numpy()
             target = np.zeros(codes.max() + 1)
             target[codes] = cells[f"target_{dimension}"].to_numpy()
             self.values.append(codes)
-            self.sizes.append(len(target))
-            targets.append(target)
-        self.target = np.concatenate(targets)
-        self.places = [codes + sum(self.sizes[:i]) for i, codes in enumerate(self.values)]
+            self.targets.append(target)
+        self.target = np.concatenate(self.targets)
+        #: Logarithms of the factors by which the tokens of each value are scaled.
+        self.factors = [np.zeros_like(target) for target in self.targets]
 
     def totals(self, weights: np.ndarray) -> np.ndarray:
         """Sum of the cells' weights for every value of every dimension."""
-        return np.concatenate([np.bincount(v, weights, n) for v, n in zip(self.values, self.sizes)])
-
-    def _per_cell(self, factors: np.ndarray) -> np.ndarray:
-        return sum(factors[place] for place in self.places)
-
-    def _newton_step(self, slope: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Solve the linear system of one Newton step by conjugate gradients."""
-        ridge = SOFTNESS * self.target
-        scale = self.totals(weights) + ridge
-        step, rest = np.zeros_like(slope), -slope
-        along = rest / scale
-        size = first = rest @ along
-        for _ in range(2 * len(slope) + 50):
-            if size <= 1e-14 * first or size == 0:
-                break
-            image = self.totals(weights * self._per_cell(along)) + ridge * along
-            length = size / (along @ image)
-            step, rest = step + length * along, rest - length * image
-            size, before = rest @ (rest / scale), size
-            along = rest / scale + size / before * along
-        return step
+        return np.concatenate([np.bincount(v, weights, len(t)) for v, t in zip(self.values, self.targets)])
 
     def ratios(self, low: float, high: float) -> np.ndarray:
         """Raked weight over tokens for every cell, from ``low`` to ``high``.
 
-        The logarithms of the factors minimise a convex function whose slope is
-        what the totals miss. Newton's method finds them in a few steps, also
-        where scaling one dimension after the other would take thousands.
+        Each sweep scales the weights to the targets of one dimension after the
+        other, and sweeps go on until the weights no longer change. The factors
+        found are where the next call starts.
         """
-
-        def state(factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-            """(ratios, whether each is free to move, cost)."""
-            wanted = self._per_cell(factors)
-            logs = np.clip(wanted, np.log(low), np.log(high))
-            cost = self.share @ (np.exp(logs) * (1 + wanted - logs)) - factors @ self.target
-            return np.exp(logs), wanted == logs, cost + SOFTNESS / 2 * (self.target @ factors**2)
-
-        factors = np.zeros_like(self.target)
-        (found, free, cost), before = state(factors), np.inf
-        while before - cost > PRECISION:
-            slope = self.totals(self.share * found) - self.target + SOFTNESS * self.target * factors
-            step = self._newton_step(slope, self.share * found * free)
-            part, before = 1.0, cost
-            while part > PRECISION:
-                new = state(factors + part * step)
-                if new[-1] <= cost + 1e-4 * part * (slope @ step):
-                    factors, (found, free, cost) = factors + part * step, new
-                    break
-                part /= 2
-        return found
+        bounds = np.log(low), np.log(high)
+        found = np.exp(np.clip(self._logs(), *bounds))
+        while True:
+            before = found
+            for values, target, factors in zip(self.values, self.targets, self.factors):
+                total = np.bincount(values, self.share * found, len(target))
+                factors += np.log(target / total) - SOFTNESS * factors
+                found = np.exp(np.clip(self._logs(), *bounds))
+            if np.abs(found - before).max() <= SETTLED * found.max():
+                return found
+
+    def _logs(self) -> np.ndarray:
+        """Logarithm of the product of each cell's factors."""
+        return sum(factors[values] for values, factors in zip(self.values, self.factors))
 
     def missed(self, ratios: np.ndarray) -> float:
         """Share of the weight that is not where the targets want it, over all dimensions."""

@@ -343,6 +343,20 @@ def test_small_cells_do_not_thin_out_the_corpus(spark):
         np.testing.assert_allclose(after / after.sum(), before / before.sum(), rtol=0.05)
 
 
+def test_raked_weights_equal_plain_proportional_fitting(spark):
+    rng = np.random.default_rng(4)
+    rows = [(f"s{i}", lang, topic, float(rng.integers(10, 10_000))) for i in range(5) for lang in ("en", "de", None)
+            for topic in ("prose", "table") if (i, lang) != (0, "de")]
+    cells = mixing.tempered_targets(
+        spark.createDataFrame(rows, "source string, lang string, topic string, tokens double"), 0.5)
+    found = mixing.rake(cells).toPandas().fillna({"lang": "none"})
+    weights = found.tokens / found.tokens.sum()
+    for _ in range(500):
+        for dimension in mixing.DIMENSIONS:
+            weights *= found[f"target_{dimension}"] / weights.groupby(found[dimension]).transform("sum")
+    np.testing.assert_allclose(found.weight / found.tokens.sum(), weights, rtol=5e-3)
+
+
 def test_raking_meets_targets_that_only_small_cells_can_meet(spark):
     cells = mixing.rake(mixing.tempered_targets(mostly_one_language(spark, 0.999), 0.9)).toPandas()
     for dimension in mixing.DIMENSIONS:
