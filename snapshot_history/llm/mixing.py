@@ -28,7 +28,7 @@ DIMENSIONS = ("source", "lang", "topic")
 #: Ratios that no fit goes beyond.
 WIDEST = (1e-9, 1e9)
 #: How readily targets that cannot all be met give way, so that no factor grows without end.
-SOFTNESS = 1e-3
+SOFTNESS = 3e-4
 #: Weights have settled once a sweep changes none of them by more than this share of the largest.
 SETTLED = 1e-6
 #: Share of the target weights whose needs do not widen the bounds, so that a few rare values cannot.
