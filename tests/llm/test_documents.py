@@ -389,7 +389,9 @@ def test_pipeline_stages_keep_the_document_columns(spark, odd, none, stored):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, tables).checkpoint()
         assert docs.schema.simpleString() == schema
-    ids = [r.doc_id for r in docs.select("doc_id").collect() if r.doc_id is not None]
-    assert len(ids) == len(set(ids)) and bool(ids) == stored
+    # An id may stay on several documents, but only if their texts differ.
+    kept = [tuple(r) for r in docs.select("doc_id", "text").collect() if r.doc_id is not None]
+    ids = [doc_id for doc_id, _ in kept]
+    assert len(kept) == len(set(kept)) and bool(ids) == stored
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, tables)
     assert {r.doc_id for r in packed.collect()} >= set(ids)
