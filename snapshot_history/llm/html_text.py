@@ -14,6 +14,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from html import unescape
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,9 +23,10 @@ from snapshot_history.llm import text_arrays as ta
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)"""
-    r"""(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+)>""",
+    r"""(?P<rest>(?:[^>=]|=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*))*+)>""",  # a quote opens a value only after "="
     re.S,
 )
+_HREF = re.compile(r"(?<![\w-])href\s*=", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Names that tell what a page has, lacks or is filed under, not what an element holds.
@@ -67,6 +69,8 @@ BOILERPLATE_NAMES = {
 #: Names of boilerplate that page builders also give to what holds the article.
 AMBIGUOUS_NAMES = {"related", "search", "share", "sharing", "social", "widget"}
 CONTENT_NAMES = {"article", "content", "entry", "post", "story"}
+#: Words that make the name before them a property of the element: "ad-free", "comments-enabled".
+PROPERTIES = {"allowed", "closed", "disabled", "enabled", "free", "off", "on", "open"}
 
 #: Weights of the classifier; positive speaks for content.
 BIAS, IN_ARTICLE, IN_BOILERPLATE, CONTENT_NAME, HEADING = -1.0, 4.0, -12.0, 1.5, 1.0
@@ -75,6 +79,8 @@ AMBIGUOUS = -1.25
 PER_WORD, MOST_WORDS, SENTENCE, ALL_LINKS = 0.1, 20, 0.5, -4.0
 #: Weights of the edges between blocks that follow each other, and between those of one parent.
 ADJACENT, SAME_PARENT = 0.3, 0.7
+#: Capacities up to this count as used up.
+NO_ROOM = 1e-9
 
 
 class Block:
@@ -88,20 +94,40 @@ class Block:
         self.prior, self.parent = prior, parent
 
 
+def _boilerplate_names(names: list[list[str]]) -> tuple[bool, bool]:
+    """Whether names, each split into its parts, clearly tell of boilerplate, and whether they may.
+
+    A name that only describes its element ("ad-free") leaves it open. So does a name that ends in another
+    word ("banner-image") if the element is also named as content ("post").
+    """
+    content = any(len(parts) == 1 and parts[0] in CONTENT_NAMES for parts in names)
+    clear = doubtful = False
+    for parts in names:
+        for part, following in zip(parts, [*parts[1:], None]):
+            if part in BOILERPLATE_NAMES:
+                if following in PROPERTIES or content and following:
+                    doubtful = True
+                else:
+                    clear = True
+    return clear, doubtful
+
+
 def _prior_inside(prior: float, tag: str, rest: str, in_article: bool) -> float:
     """What the surroundings say about the blocks inside an element, from ``prior``, what they say about itself."""
     if tag in ("html", "body"):  # their names describe the page
         return prior
     if rest and (_NOT_SHOWN.search(rest) or "hidden" in rest and _HIDDEN.search(_QUOTED.sub("", rest))):
         return prior + IN_BOILERPLATE
-    names = {
-        part.lower()
+    whole = [
+        [part.lower() for part in _NAME_PART.findall(name)]
         for match in _NAMES.finditer(rest)
-        for part in _NAME_PART.findall(_ABOUT_PAGE.sub("", match[1] or match[2] or match[3] or ""))
-    }
-    if tag in BOILERPLATE or names & BOILERPLATE_NAMES or (not in_article and (tag == "header" or "header" in names)):
+        for name in _ABOUT_PAGE.sub("", match[1] or match[2] or match[3] or "").split()
+    ]
+    names = {part for parts in whole for part in parts}
+    clear, doubtful = _boilerplate_names(whole) if names & BOILERPLATE_NAMES else (False, False)
+    if tag in BOILERPLATE or clear or (not in_article and (tag == "header" or "header" in names)):
         return prior + IN_BOILERPLATE
-    if names & AMBIGUOUS_NAMES:
+    if doubtful or names & AMBIGUOUS_NAMES:
         prior = min(prior, AMBIGUOUS)
     if tag in ARTICLE:
         return prior + IN_ARTICLE
@@ -112,13 +138,14 @@ def blocks_of(html: str) -> list[Block]:
     """Blocks of a page in page order, blank ones included."""
     open_elements: list[tuple[str, float, int, bool]] = [("", BIAS, 0, False)]
     blocks = [Block(BIAS, 0)]
-    done, in_link, elements = 0, 0, 0
+    done, elements = 0, 0
+    link_depth = 0  # open elements around the current link; 0 outside links
     never_closed: set[str] = set()
 
     def text(end: int) -> None:
         if end > done:
             blocks[-1].parts.append(html[done:end])
-            if in_link:
+            if link_depth:
                 blocks[-1].linked += end - done
 
     match = _MARKUP.search(html)
@@ -134,17 +161,21 @@ def blocks_of(html: str) -> list[Block]:
                 else:
                     never_closed.add(tag)
         elif tag == "a":
-            in_link = 0 if match["close"] else 1
+            link_depth = 0 if match["close"] or not _HREF.search(match["rest"]) else len(open_elements)
         elif tag and tag not in INLINE:
             if match["close"]:
                 for depth in range(len(open_elements) - 1, 0, -1):
                     if open_elements[depth][0] == tag:
                         del open_elements[depth:]
                         break
+                if len(open_elements) < link_depth:  # a link left open ends with the element that it stands in
+                    link_depth = 0
             elif tag not in EMPTY:
                 ended = PARAGRAPHS | PARTS.get(tag, set())
                 while open_elements[-1][0] in ended:
                     open_elements.pop()
+                if len(open_elements) < link_depth:
+                    link_depth = 0
                 _, prior, parent, in_article = open_elements[-1]
                 prior = _prior_inside(prior, tag, match["rest"], in_article) + (HEADING if tag in HEADINGS else 0.0)
                 if tag not in PARAGRAPHS:
@@ -203,31 +234,49 @@ def minimum_cut(scores: list[float], edges: dict[tuple[int, int], float]) -> lis
 
 
 def _source_side(nodes: list[int], scores: list[float], near: list[dict[int, float]]) -> set[int]:
-    """Maximum flow by shortest augmenting paths; the nodes still reachable from the source."""
+    """Maximum flow by blocking flows; the nodes still reachable from the source.
+
+    Each round finds every node's distance from the source, then fills all shortest paths in one walk.
+    """
     source, sink = -1, -2
     free = {i: dict(near[i]) for i in nodes} | {source: {}, sink: {}}
     for i in nodes:
         free[source][i], free[i][source] = max(scores[i], 0.0), 0.0
         free[i][sink], free[sink][i] = max(-scores[i], 0.0), 0.0
+    ways = {i: list(free[i]) for i in free}
     while True:
-        came = {source: source}
+        distance = {source: 0}
         queue = deque([source])
-        while queue and sink not in came:
+        while queue:
             at = queue.popleft()
             for to, room in free[at].items():
-                if room > 1e-9 and to not in came:
-                    came[to] = at
+                if room > NO_ROOM and to not in distance:
+                    distance[to] = distance[at] + 1
                     queue.append(to)
-        if sink not in came:
-            return set(came) - {source}
-        path, to = [], sink
-        while to != source:
-            path.append((came[to], to))
-            to = came[to]
-        flow = min(free[a][b] for a, b in path)
-        for a, b in path:
-            free[a][b] -= flow
-            free[b][a] += flow
+        if sink not in distance:
+            return set(distance) - {source}
+        tried = dict.fromkeys(distance, 0)
+        path = [source]
+        while path:
+            at = path[-1]
+            if at == sink:
+                steps = list(pairwise(path))
+                flow = min(free[a][b] for a, b in steps)
+                for a, b in steps:
+                    free[a][b] -= flow
+                    free[b][a] += flow
+                full = next(i for i, (a, b) in enumerate(steps) if free[a][b] <= NO_ROOM)
+                del path[full + 1:]
+            elif tried[at] == len(ways[at]):
+                path.pop()
+                if path:
+                    tried[path[-1]] += 1
+            else:
+                to = ways[at][tried[at]]
+                if free[at][to] > NO_ROOM and distance.get(to) == distance[at] + 1:
+                    path.append(to)
+                else:
+                    tried[at] += 1
 
 
 def main_text(html: str) -> str:

@@ -1,5 +1,6 @@
 """Page text and vector search on small built tables."""
 
+import time
 from itertools import product
 
 import numpy as np
@@ -16,6 +17,8 @@ of the text, long enough.<p>Short.<aside>Read this other article as well, it is
 <section id="comments"><p>Great article, thank you for writing all of this down for us.</p></section>
 <footer>All rights reserved</footer></body></html>"""
 
+LONG = "This is the text of the article, and it goes on for so many words that no menu or button would hold them."
+
 
 def test_article_is_told_from_boilerplate(spark):
     rows = [(1, "u", PAGE), (2, None, None), (3, "v", ""), (None, "w", "<p>unclosed <a href='"), (1, "u", PAGE)]
@@ -47,6 +50,15 @@ def test_article_is_told_from_boilerplate(spark):
      "The text of the article stands in here, and it goes on for a while. Short. Then it goes on with one more sentence that"
      " is long enough."),
     ('<article><p>The text of the article.</p><div class="share"><p>Share this</p></div></article>', "The text of the article."),
+    # Names that describe the article's element, beside names of what is no article.
+    *[(f'<div class="{name}"><p>{LONG}</p></div><div class="{other}"><p>{LONG}</p></div>', LONG) for name, other in [
+        ("entry ad-free", "entry-comments"), ("post banner-image", "ad-container"), ("article__reply-enabled", "post sidebar"),
+    ]],
+    # A quote opens a value only after an equals sign.
+    ('<article><p class="a"">One.</p><p title=it\'s>Two.</p><p title="a > b">Three.</p></article>', "One. Two. Three."),
+    # Anchors that lead nowhere are no links, and a link left open ends with its paragraph.
+    (f'<a name="top"><p>{LONG}</p>', LONG),
+    (f'<div><p><a href="/">Home</p><p>{LONG}</p><p>{LONG}</p></div>', f"{LONG} {LONG}"),
 ])
 def test_elements_speak_for_what_they_hold(html, text):
     assert html_text.main_text(html) == text
@@ -66,6 +78,13 @@ def test_cut_is_the_cheapest_labelling(scores, data):
     assert cost(html_text.minimum_cut(scores, edges)) <= best + 1e-6
 
 
+def test_long_pages_take_time_in_proportion():
+    page = "<div>" + "<p>Seven words make a rather short line<p>Go on" * 5_000 + "</div>"
+    started = time.process_time()
+    html_text.main_text(page)
+    assert time.process_time() - started < 10
+
+
 def test_top_k_matches_a_full_sort(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, rng.integers(-9, 9, 6).astype(float).tolist()) for i in range(300)]
