@@ -16,8 +16,9 @@ split in two levels:
    groups are bounded by the number of calendar days, not by rows.
 2. Items are hash-partitioned by (key, date) and joined to their day's
    summary on that same partitioning, so only the small side moves. When run
-   numbers are wanted, items are ranked within their entity-day; the largest
-   group a task then holds is one entity's distinct fingerprints on one day.
+   numbers are wanted, items are ranked within their entity-day in segments
+   of it (``rank_in_segments``), so a day with very many fingerprints is
+   spread over many tasks.
 
 The wide rows of the fact are shuffled once.
 """
@@ -126,6 +127,42 @@ def day_links(df: DataFrame, spec: HistorySpec = STATIONS) -> DataFrame:
     )
 
 
+def rank_in_segments(rows: DataFrame, group: list[str], order: list[str], segment: Column) -> DataFrame:
+    """``rows`` with their rank in ``group`` and their neighbours there, without sorting a whole group in one task.
+
+    ``segment`` cuts a group into parts and must rise with ``order``. Rows are
+    ranked within their segment; one summary row per segment tells how many
+    rows come before it and which ones stand next to it.
+
+    Adds ``k`` (rank from 0), ``before`` and ``after`` (structs of the
+    ``order`` columns of the previous and the next row, NULL at the ends).
+    """
+    rows = rows.withColumn("__segment", F.struct(segment))
+    part = [*group, "__segment"]
+    item = F.struct(*order)
+    segments = rows.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("__n"), F.min(item).alias("__first"), F.max(item).alias("__last")
+    )
+    across = Window.partitionBy(*group).orderBy("__segment")
+    segments = segments.select(
+        *part,
+        F.coalesce(F.sum("__n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"),
+        F.lag("__last").over(across).alias("__before"),
+        F.lead("__first").over(across).alias("__after"),
+    )
+    within = Window.partitionBy(*part).orderBy(*order)
+    ranked = rows.withColumns(
+        {"k": F.row_number().over(within) - 1, "before": F.lag(item).over(within), "after": F.lead(item).over(within)}
+    )
+    return ranked.join(segments, part).withColumns(
+        {
+            "k": F.col("k") + F.col("__offset"),
+            "before": F.coalesce("before", "__before"),
+            "after": F.coalesce("after", "__after"),
+        }
+    ).drop("__segment", "__offset", "__before", "__after")
+
+
 def observation_runs(
     df: DataFrame,
     spec: HistorySpec = STATIONS,
@@ -144,6 +181,8 @@ def observation_runs(
     """
     k, d, h = spec.key, spec.date, spec.hash
     items = df.where(F.col(k).isNotNull()).select(k, d, h).distinct()
+    if rank:
+        items = rank_in_segments(items, [k, d], [h], F.substring(h, 1, 2))
     joined = items.join(day_links(df, spec), [k, d])
     is_first = F.col(h) == F.col("h_first")
     is_last = F.col(h) == F.col("h_last")
@@ -157,12 +196,10 @@ def observation_runs(
     keep = [k, d, h, "is_start", "run_first_dt", "run_last_dt", "entity_first_dt", "entity_last_dt"]
     if not rank:
         return out.select(*keep)
-    in_day = Window.partitionBy(k, d).orderBy(h)
-    ranked = out.withColumns({"k": F.row_number().over(in_day) - 1, "__lag": F.lag(h).over(in_day)})
     first = F.col("k") == 0
-    ranked = ranked.withColumns(
+    ranked = out.withColumns(
         {
-            "prev_hash": F.when(first, F.col("prev_last")).otherwise(F.col("__lag")),
+            "prev_hash": F.when(first, F.col("prev_last")).otherwise(F.col(f"before.{h}")),
             "prev_date": F.when(first, F.col("prev_date")).otherwise(F.col(d)),
             "starts_run": F.when(first, F.col("first_flag")).otherwise(F.lit(1)).cast(T.IntegerType()),
             "run": (F.col("first_run") + F.col("k")).cast(T.LongType()),

@@ -210,23 +210,16 @@ def chain_versions(dim: DataFrame, key: str = KEY, carry: list[str] | None = Non
             "next_first": F.lead("first_v").over(by_day),
         }
     )
-    in_day = Window.partitionBy(key, "EFF_DT").orderBy(*order)
-    linked = rows.join(days, [key, "EFF_DT"]).withColumns(
-        {
-            "k": F.row_number().over(in_day),
-            "lag_key": F.lag("RBS_KEY").over(in_day),
-            "lag_end": F.lag("END_DT").over(in_day),
-            "lead_key": F.lead("RBS_KEY").over(in_day),
-        }
-    )
-    first, last = F.col("k") == 1, F.col("k") == F.col("n")
-    prev_end = F.when(first, F.col("prev_last.END_DT")).otherwise(F.col("lag_end"))
+    segment = F.struct("RBS_KEY", F.substring("CNTRL_HASH", 1, 2))
+    linked = H.rank_in_segments(rows, [key, "EFF_DT"], order, segment).join(days, [key, "EFF_DT"])
+    first, last = F.col("k") == 0, F.col("k") == F.col("n") - 1
+    prev_end = F.when(first, F.col("prev_last.END_DT")).otherwise(F.col("before.END_DT"))
     return linked.select(
         key,
-        (F.coalesce(F.col("offset"), F.lit(0)) + F.col("k")).cast(T.IntegerType()).alias("version_no"),
+        (F.coalesce(F.col("offset"), F.lit(0)) + F.col("k") + 1).cast(T.IntegerType()).alias("version_no"),
         "RBS_KEY",
-        F.when(first, F.col("prev_last.RBS_KEY")).otherwise(F.col("lag_key")).alias("prev_rbs_key"),
-        F.when(last, F.col("next_first.RBS_KEY")).otherwise(F.col("lead_key")).alias("next_rbs_key"),
+        F.when(first, F.col("prev_last.RBS_KEY")).otherwise(F.col("before.RBS_KEY")).alias("prev_rbs_key"),
+        F.when(last, F.col("next_first.RBS_KEY")).otherwise(F.col("after.RBS_KEY")).alias("next_rbs_key"),
         X.days_between("EFF_DT", prev_end).cast(T.IntegerType()).alias("days_since_prev"),
         *carry,
     )

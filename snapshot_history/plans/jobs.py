@@ -7,7 +7,8 @@ parameters keep their defaults here.
 from __future__ import annotations
 
 from snapshot_history.plans import (
-    dimension, dropout, feeds, load_audit, loads, network, reports, validation, version_trace, warehouse,
+    dimension, dropout, feeds, load_audit, loads, network, reports, stability, station_matching, validation, version_trace,
+    warehouse,
 )
 from snapshot_history.streaming import dimension as stream_dimension
 from snapshot_history.streaming import feeds as stream_feeds
@@ -36,6 +37,9 @@ JOBS = {
     "change_flags": dimension.change_flags,
     "run_numbers": dimension.run_numbers,
     "station_runs": dimension.station_runs,
+    "stable_station_dimension": stability.stable_station_dimension,
+    "version_survival": stability.version_survival,
+    "match_replaced_inventory": station_matching.match_replaced_inventory,
     "rebuild_station_dimension": dimension.rebuild_station_dimension,
     "expand_versions_to_days": dimension.expand_versions_to_days,
     "dimension_diff": dimension.dimension_diff,

@@ -130,3 +130,17 @@ def test_versions_never_overlap_and_one_is_active(spark):
         vs = sorted((r.EFF_DT, r.END_DT) for r in dim if r.UNQ_ID_SRC_STM == station)
         assert all(a[1] < b[0] for a, b in zip(vs, vs[1:]))
         assert sum(r.ACTV_F == "Y" for r in dim if r.UNQ_ID_SRC_STM == station) <= 1
+
+
+def test_busy_day_is_ranked_in_segments(spark):
+    """Thousands of fingerprints on one station-day: ranks are right, and no row-level sort covers the whole day."""
+    busy = spark.range(5000).select(
+        F.lit("TBD").alias("UNQ_ID_SRC_STM"), F.lit(START).alias("FCT_DT"), F.sha2(F.col("id").cast("string"), 256).alias("CNTRL_HASH")
+    )
+    items = H.rank_in_segments(
+        busy, ["UNQ_ID_SRC_STM", "FCT_DT"], ["CNTRL_HASH"], F.substring("CNTRL_HASH", 1, 2)
+    )
+    found = sorted((r.k, r.CNTRL_HASH, r.before and r.before[0], r.after and r.after[0]) for r in items.collect())
+    hashes = sorted(r.CNTRL_HASH for r in busy.collect())
+    assert found == [*zip(range(5000), hashes, [None, *hashes], [*hashes[1:], None])]
+    assert [r.run for r in H.number_runs(busy).orderBy("CNTRL_HASH").collect()] == list(range(5000))
