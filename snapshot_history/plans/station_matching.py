@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as _dt
 import math
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -93,13 +92,13 @@ def candidate_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def match_weight(share: float, matched: list[float], others: list[float]) -> Column:
     """Logarithm of the odds that a pair with these agreements is a match."""
-    terms = [F.lit(math.log(share / (1 - share)))]
-    for i, (m, u) in enumerate(zip(matched, others)):
-        agrees = F.get("agree", F.lit(i))
-        terms.append(
-            F.when(agrees == 1, F.lit(math.log(m / u))).when(agrees == 0, F.lit(math.log((1 - m) / (1 - u)))).otherwise(0.0)
-        )
-    return reduce(add, terms)
+    agreeing = F.array(*[F.lit(math.log(m / u)) for m, u in zip(matched, others)])
+    differing = F.array(*[F.lit(math.log((1 - m) / (1 - u))) for m, u in zip(matched, others)])
+
+    def speaks(agrees: Column, i: Column) -> Column:
+        return F.when(agrees == 1, F.get(agreeing, i)).when(agrees == 0, F.get(differing, i)).otherwise(0.0)
+
+    return F.aggregate(F.transform("agree", speaks), F.lit(math.log(share / (1 - share))), lambda total, x: total + x)
 
 
 def probability(weight: Column) -> Column:
@@ -110,35 +109,34 @@ def learn_rates(pairs: DataFrame) -> tuple[float, list[float], list[float]]:
     """Share of matches among the pairs, and how often matches and other pairs agree in each attribute.
 
     Expectation-maximisation: every round is one aggregation over all pairs,
-    of which only two numbers per attribute reach the driver.
+    of which one row per attribute reaches the driver.
     """
     n = len(ATTRIBUTES)
     share, matched, others = 0.2, [0.9] * n, [0.3] * n
     for _ in range(MOST_ROUNDS):
-        scored = pairs.select("agree", probability(match_weight(share, matched, others)).alias("p"))
-        sums = [F.avg("p").alias("share")]
-        for i in range(n):
-            agrees = F.get("agree", F.lit(i))
-            known = agrees.isNotNull()
-            sums.append((F.sum(F.col("p") * agrees) / F.sum(F.when(known, F.col("p")))).alias(f"m{i}"))
-            sums.append((F.sum((1 - F.col("p")) * agrees) / F.sum(F.when(known, 1 - F.col("p")))).alias(f"u{i}"))
-        row = scored.agg(*sums).first()
-
-        def rate(name: str, last: float) -> float:
-            return last if row[name] is None else min(max(row[name], LEAST_RATE), 1 - LEAST_RATE)
-
-        after = (
-            rate("share", share),
-            [rate(f"m{i}", matched[i]) for i in range(n)],
-            [rate(f"u{i}", others[i]) for i in range(n)],
+        p = probability(match_weight(share, matched, others)).alias("p")
+        # A last entry that always agrees counts all pairs, for the share.
+        entries = pairs.select(p, F.concat("agree", F.array(F.lit(1))).alias("agree")).select(
+            "p", F.posexplode("agree").alias("i", "agrees")
         )
-        moved = max(abs(a - b) for a, b in zip([share, *matched, *others], [after[0], *after[1], *after[2]]))
-        share, matched, others = after
-        if moved < SETTLED:
+        sums = entries.where("agrees IS NOT NULL").groupBy("i").agg(
+            F.sum("p"), F.sum(1 - F.col("p")), F.sum(F.col("p") * F.col("agrees")), F.sum((1 - F.col("p")) * F.col("agrees"))
+        )
+        before = [share, *matched, *others]
+        for i, match, other, match_agrees, other_agrees in sums.collect():
+            if i == n:
+                share = _bounded(match, match + other)
+            else:
+                matched[i], others[i] = _bounded(match_agrees, match), _bounded(other_agrees, other)
+        if max(abs(a - b) for a, b in zip(before, [share, *matched, *others])) < SETTLED:
             break
     return share, matched, others
 
 
+def _bounded(part: float, whole: float) -> float:
+    return min(max(part / whole if whole else 0.5, LEAST_RATE), 1 - LEAST_RATE)
+
+
 def best_one_to_one(pairs: DataFrame) -> DataFrame:
     """Greedy matching: pairs that are the best of both their stations are taken, until none is left.
 
