@@ -35,6 +35,7 @@ def _append_bronze(batch: DataFrame, bronze: str, day_col: str, batch_id: int) -
         batch.withColumns({"bronze_day": X.date_key(day_col), "batch_id": F.lit(batch_id)}),
         bronze,
         ["bronze_day", "batch_id"],
+        together=True,
     )
 
 
@@ -66,13 +67,11 @@ def start_feed_stream(
             return
         rows = _bronze_days(spark, bronze, days)
         result = LD.prepare_load(rows, countries, min(days), max(days))
-        staged_path = wh.staging(f"stream_{batch_id}")
-        io.write_table(result.flagged, staged_path)
-        staged = LD.LoadResult(spark.read.parquet(staged_path), result.rejected)
+        staged = LD.stage_load(spark, result, wh.staging(f"stream_{batch_id}"))
         touched = F.col("DatePartKey").isin([f"{day:%Y%m%d}" for day in days])
         scope = touched & F.col("CNTRY_CD").isin(list(landing))
-        io.replace_partitions(staged.rows, wh.fact, S.FACT_PARTITION_COLUMNS, scope)
-        io.replace_partitions(staged.quarantine, wh.quarantine, S.FACT_PARTITION_COLUMNS, scope)
+        io.replace_partitions(staged.rows, wh.fact, S.FACT_PARTITION_COLUMNS, scope, together=True)
+        io.replace_partitions(staged.quarantine, wh.quarantine, S.FACT_PARTITION_COLUMNS, scope, together=True)
 
     return (
         snapshots.writeStream.foreachBatch(process)
