@@ -64,34 +64,35 @@ def load_with_audit(
     Returns source_feed, day and the six counts as text. A day without rows
     has a record as well.
     """
-    rows = (
-        _by_own_day(C.filter_days(snapshots, "Date", start, end))
-        .groupBy("source_feed", *S.CANONICAL_NAMES)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
     keyed = L.lookup_key(
-        rows, countries.table, "CountryCode", "CNTRY_CD", "CNTRY_KEY", how="left", dim_rows=countries.rows
+        C.filter_days(snapshots, "Date", start, end),
+        countries.table, "CountryCode", "CNTRY_CD", "CNTRY_KEY", how="left", dim_rows=countries.rows,
+    )
+    # One row for equal snapshots of all feeds, with how often each feed has it.
+    rows = LD.by_partition(keyed).groupBy(*[c for c in S.CANONICAL_NAMES if c != "DatePartKey"], "CNTRY_KEY", "slice").agg(
+        *[F.count_if(F.col("source_feed") == feed).alias(f"n_{feed}") for feed in S.FEED_LAYOUTS]
     )
     staging = wh.staging(f"audited_{X.as_date(start):%Y%m%d}_{X.as_date(end):%Y%m%d}")
-    io.write_table(_as_fact(keyed, ["source_feed", "n"]), staging)
+    io.write_table(_as_fact(rows, [f"n_{feed}" for feed in S.FEED_LAYOUTS]), staging)
     staged = spark.read.parquet(staging)
-    known = staged.where(F.col("CNTRY_KEY").isNotNull())
-    conflicts = (
-        known.where(F.col(KEY).isNotNull()).select(*S.FACT_COLUMNS).distinct()
-        .groupBy("FCT_DT", KEY).count().where("count > 1")
-        .select("FCT_DT", KEY, F.lit("conflicting_rows").alias("reason"))
-    )
-    flagged = staged.join(conflicts, ["FCT_DT", KEY], "left").withColumn("day", F.col("FCT_DT"))
-    loaded = F.col("CNTRY_KEY").isNotNull() & F.col("reason").isNull()
+    known = F.col("CNTRY_KEY").isNotNull()
+    conflicts = LD.known_conflicts(LD.conflicting_days(staged.where(known)), staging)
+    flagged = staged.join(conflicts.withColumn("reason", F.lit("conflicting_rows")), ["FCT_DT", "RBS_KEY"], "left")
+    loaded = known & F.col("reason").isNull()
+    feeds = F.array(*[F.struct(F.lit(f).alias("feed"), F.col(f"n_{f}").alias("n")) for f in S.FEED_LAYOUTS])
+    by_feed = flagged.select(
+        F.explode(F.filter(feeds, lambda f: f["n"] > 0)).alias("f"), F.col("FCT_DT").alias("day"), KEY, "CNTRL_HASH",
+        loaded.alias("loaded"),
+    ).select("f.feed", "f.n", "day", KEY, "CNTRL_HASH", "loaded").withColumnRenamed("feed", "source_feed")
 
     scope = LD.load_scope(start, end, list(S.FEED_LAYOUTS))
     stored = LD.read_fact(spark, wh.fact).where(scope).select(
         F.col("CNTRY_CD").alias("source_feed"), F.col("FCT_DT").alias("day"), KEY, "CNTRL_HASH"
     )
-    read = flagged.groupBy("source_feed", "day").agg(
+    read = by_feed.groupBy("source_feed", "day").agg(
         F.sum("n").alias("NBR_RCRD_SRC"),
         F.count(F.lit(1)).alias("NBR_RCRD_PCS"),
-        F.count_if(~loaded).alias("NBR_RCRD_RJCT"),
+        F.count_if(~F.col("loaded")).alias("NBR_RCRD_RJCT"),
     )
     days = F.sequence(F.lit(X.as_date(start)), F.lit(X.as_date(end)))
     calendar = spark.createDataFrame([(feed,) for feed in S.FEED_LAYOUTS], "source_feed string").select(
@@ -99,17 +100,17 @@ def load_with_audit(
     )
     counted = (
         calendar.join(read, ["source_feed", "day"], "left")
-        .join(station_changes(flagged.where(loaded), stored), ["source_feed", "day"], "left")
+        .join(station_changes(by_feed.where("loaded"), stored), ["source_feed", "day"], "left")
         .select("source_feed", "day", *[F.coalesce(c, F.lit(0)).cast("string").alias(c) for c in COUNTS])
     )
     # Stored before the fact changes, since it compares with what the fact holds now.
     io.write_table(counted, f"{staging}_counts")
     report = spark.read.parquet(f"{staging}_counts")
 
-    fact = flagged.where(loaded).select(*S.FACT_COLUMNS).distinct()
-    held = flagged.where("CNTRY_KEY IS NOT NULL AND reason IS NOT NULL").select(*S.FACT_COLUMNS, "reason").distinct()
-    io.replace_partitions(fact, wh.fact, S.FACT_PARTITION_COLUMNS, scope)
-    io.replace_partitions(held, wh.quarantine, S.FACT_PARTITION_COLUMNS, scope)
+    fact = flagged.where(loaded).select(*S.FACT_COLUMNS)
+    held = flagged.where("CNTRY_KEY IS NOT NULL AND reason IS NOT NULL").select(*S.FACT_COLUMNS, "reason")
+    io.replace_partitions(fact, wh.fact, S.FACT_PARTITION_COLUMNS, scope, together=True)
+    io.replace_partitions(held, wh.quarantine, S.FACT_PARTITION_COLUMNS, scope, together=True)
     io.write_table(_batch_records(report), f"{wh.root}/batch_audit", "append")
     return report
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from snapshot_history.plans import loads
+from snapshot_history.plans import load_audit, loads
 from snapshot_history.sources import io
 from tests.test_load_audit import DAY, snapshots
 
@@ -32,3 +32,16 @@ def test_load_shuffles_wide_rows_once(spark, countries, rows):
     staged = loads.stage_load(spark, result, f"{io.new_run_folder(spark, 'shuffle_test')}/staged")
     assert wide_exchanges(staged.flagged) == 0
     assert sorted((r.RBS_NM, r.reason) for r in staged.quarantine.collect()) == [("b", "conflicting_rows")] * 2
+
+
+def test_audited_load_writes_its_rows_without_another_shuffle(spark, countries, rows, monkeypatch):
+    written, replace = [], io.replace_partitions
+
+    def record(df, *args, **kwargs):
+        written.append(wide_exchanges(df))
+        replace(df, *args, **kwargs)
+
+    monkeypatch.setattr(io, "replace_partitions", record)
+    wh = loads.Warehouse(io.new_run_folder(spark, "audit_shuffle_test"))
+    load_audit.load_with_audit(spark, wh, rows, countries, DAY, DAY)
+    assert written == [0, 0]
