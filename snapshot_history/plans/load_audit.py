@@ -184,6 +184,7 @@ def win_back_rows(spark: SparkSession, wh: LD.Warehouse, snapshots: DataFrame, c
     conflicts = staged.where(F.col(KEY).isNotNull()).groupBy(*station_day).agg(
         F.count(F.lit(1)).alias("variants"), F.max("mended").alias("touched")
     ).where("variants > 1 AND touched").select(*station_day, F.lit(True).alias("conflict"))
+    conflicts = LD.known_conflicts(conflicts, staging)
     outcome = (
         F.when(F.col("conflict"), "conflict").when(F.col("held"), "repeat").otherwise("recovered")
     )
@@ -194,12 +195,12 @@ def win_back_rows(spark: SparkSession, wh: LD.Warehouse, snapshots: DataFrame, c
     days = [row[0] for row in changed.select("DatePartKey").distinct().collect()]
     scope = F.col("DatePartKey").isin(days)
     stored = LD.read_fact(spark, wh.fact).where(scope)
-    bad_days = conflicts.select("FCT_DT", KEY).distinct()
+    bad_days = LD.known_conflicts(conflicts.select("FCT_DT", KEY).distinct(), f"{staging}_stations")
     added = changed.where("conflict IS NULL").select(*S.FACT_COLUMNS).distinct().alias("a")
     same = [F.col(f"a.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ("FCT_DT", KEY, "CNTRL_HASH")]
     io.write_table(
         stored.join(bad_days, ["FCT_DT", KEY], "left_anti").select(*S.FACT_COLUMNS)
-        .unionByName(added.join(stored.alias("s"), same, "left_anti")),
+        .unionByName(added.join(stored.alias("s"), same, "left_anti").hint("rebalance", *S.FACT_PARTITION_COLUMNS)),
         f"{staging}_fact",
     )
     held_back = changed.where("conflict").select(*S.FACT_COLUMNS, F.lit("conflicting_rows").alias("reason"))
@@ -207,7 +208,9 @@ def win_back_rows(spark: SparkSession, wh: LD.Warehouse, snapshots: DataFrame, c
         earlier = spark.read.schema(held_back.schema).parquet(wh.quarantine).where(scope)
         held_back = held_back.unionByName(earlier)
     io.write_table(held_back.distinct(), f"{staging}_quarantine")
-    io.replace_partitions(spark.read.parquet(f"{staging}_fact"), wh.fact, S.FACT_PARTITION_COLUMNS, scope)
+    io.replace_partitions(
+        spark.read.parquet(f"{staging}_fact"), wh.fact, S.FACT_PARTITION_COLUMNS, scope, together=True
+    )
     io.replace_partitions(spark.read.parquet(f"{staging}_quarantine"), wh.quarantine, S.FACT_PARTITION_COLUMNS, scope)
     return judged.where("mended").select(
         "source_feed", F.col("FCT_DT").alias("Date"), F.col("CNTRY_KEY").cast(T.LongType()),
@@ -219,6 +222,6 @@ def reprocess_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Win back feed rows that loads dropped only for the case of, or spaces around, their country code."""
     wh = LD.Warehouse(io.new_run_folder(spark, "reprocess_rejected_rows"))
     stored = io.read_table(spark, tables_dir, "station_tracking_fact", S.FACT_SCHEMA)
-    io.write_partitioned(stored, wh.fact, S.FACT_PARTITION_COLUMNS)
+    io.write_partitioned(stored, wh.fact, S.FACT_PARTITION_COLUMNS, together=True)
     countries = LD.read_countries(spark, tables_dir)
     return win_back_rows(spark, wh, LD.read_feeds(spark, tables_dir), countries.table)
