@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from snapshot_history.operators import history as H
+from snapshot_history.sources import stations as S
 
 
 def test_unchanged_attributes_are_kept_once_for_many_days(spark):
@@ -16,3 +17,9 @@ def test_unchanged_attributes_are_kept_once_for_many_days(spark):
     assert tuple(kept) == (5, 1)
     start = H.run_starts(fact, ["LTT"]).select("FCT_DT", F.col("attrs.LTT").cast("string")).collect()
     assert [tuple(r) for r in start] == [(days[0], "-0.0")]
+
+
+def test_incremental_step_broadcasts_nothing(spark):
+    rows = spark.createDataFrame([], S.FACT_SCHEMA)
+    step = H.advance_versions(spark.createDataFrame([], S.DIMENSION_SCHEMA), rows, "2024-01-02")
+    assert "Broadcast" not in step._jdf.queryExecution().sparkPlan().toString()
