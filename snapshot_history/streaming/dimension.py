@@ -1,28 +1,25 @@
 """Keeping the station dimension current while the tracking fact streams in.
 
-Each station's runs live in Spark's state store, keyed by station. A fact row
-changes only the runs that meet on its day, so a micro-batch costs as much as
-its own rows and reads no old ones; a row that arrives late joins or cuts
-earlier runs. What changed is appended to a log of versions: one made, one with
-a new last day, or one removed. The dimension is the last entry of each
-version in that log, so readers see whole versions only, and it equals a
-rebuild from all fact rows seen so far.
-
-The state holds one entry per station, day and fingerprint. It is kept on disk
-by the state store and in the checkpoint folder, so a stopped stream resumes
-where it was.
+Two tables are kept. One has the runs of every station: first and last day of
+each stretch of equal days. A micro-batch links only the days around its own
+rows again, so it reads no old fact rows, and a row that arrives late joins or
+cuts earlier runs. The other has the attributes that each micro-batch brought,
+once for all days on which a station had them.
+
+The dimension is made from the runs after the last finished batch, so readers
+see whole versions only, and it equals a rebuild from all fact rows seen so
+far. The runs are written to two folders in turn: while a batch writes one,
+the other has what it starts from. A stopped batch can so be run again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
-from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from snapshot_history.functions import expressions as X
 from snapshot_history.operators import history as H
@@ -30,113 +27,63 @@ from snapshot_history.operators.merge import merge_dimension
 from snapshot_history.sources import io
 from snapshot_history.sources import stations as S
 from snapshot_history.streaming.replay import replay_by_arrival
-from snapshot_history.streaming.station_runs import HeldMap, StationRuns
+from snapshot_history.streaming.station_runs import add_observations
 
 KEY = "UNQ_ID_SRC_STM"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-#: Keyed state of several maps needs this provider.
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-ATTRIBUTES = T.StructType([T.StructField(name, S.FACT_SCHEMA[name].dataType) for name in H.CARRY])
-#: ``attrs`` is null where an entry only moves the last day of a version.
-CHANGE = T.StructType(
+RUNS = T.StructType(
     [
         T.StructField(KEY, T.StringType()),
-        T.StructField("first_day", T.IntegerType()),
         T.StructField("CNTRL_HASH", T.StringType()),
-        T.StructField("last_day", T.IntegerType()),
-        T.StructField("attrs", ATTRIBUTES),
+        T.StructField("first_day", T.DateType()),
+        T.StructField("last_day", T.DateType()),
     ]
 )
-_CHANGED = Row(*CHANGE.fieldNames())
-
-
-def _rank(attributes: tuple) -> list[tuple]:
-    """Sort key that orders attributes as Spark orders structs: nulls first."""
-    return [(value is not None, value) for value in attributes]
-
-
-class VersionKeeper(StatefulProcessor):
-    """Turns the new fact rows of a station into changes of its versions."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        item = "day int, hash string"
-        self.items = handle.getMapState("items", item, ATTRIBUTES)
-        self.days = handle.getMapState("days", "day int", "first string, last string")
-        self.starts = handle.getMapState("starts", item, "last_day int")
-        self.ends = handle.getMapState("ends", item, "first_day int")
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        items, *maps = (HeldMap(state) for state in (self.items, self.days, self.starts, self.ends))
-        runs = StationRuns(*maps)
-        restated = set()
-        for row in rows:
-            item, attributes = (row["day"], row["CNTRL_HASH"]), tuple(row["attrs"][name] for name in H.CARRY)
-            known = items.get(item)
-            if known is None:
-                runs.add(*item)
-            # Of rows that differ only outside the fingerprint, the least gives a version its attributes.
-            if known is None or _rank(attributes) < _rank(known):
-                items.put(item, attributes)
-                restated.add(item)
-        starts = maps[1]
-        for start in runs.changed | {item for item in restated if starts.get(item)}:
-            last = starts.get(start)
-            made = last is not None and (starts.before[start] is None or start in restated)
-            attributes = dict(zip(H.CARRY, items.get(start))) if made else None
-            yield _CHANGED(key[0], *start, last and last[0], attributes)
-        for held in (items, *maps):
-            held.flush()
-
-    def close(self) -> None:
-        pass
+
+
+def _runs_path(root: str, batch_id: int) -> str:
+    return f"{root}/runs_{batch_id % 2}"
 
 
 def start_dimension_stream(spark: SparkSession, landing: str, root: str) -> StreamingQuery:
-    """Keep the log of versions under ``root`` current with the fact rows landing in ``landing``."""
+    """Keep the runs and attributes under ``root`` current with the fact rows landing in ``landing``."""
     rows = (
         spark.readStream.schema(S.FACT_SCHEMA)
         .parquet(landing)
         .where(F.col(KEY).isNotNull() & F.col("FCT_DT").isNotNull())
-        .select(KEY, F.unix_date("FCT_DT").alias("day"), "CNTRL_HASH", F.struct(*H.CARRY).alias("attrs"))
+        .select(KEY, "FCT_DT", "CNTRL_HASH", *H.CARRY)
     )
 
-    def append(changes: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         # A batch that is run again replaces what its first attempt wrote.
-        changes.write.mode("overwrite").parquet(f"{root}/versions/batch={batch_id}")
+        arrived = f"{root}/attributes/batch={batch_id}"
+        io.write_table(H.attributes_by_days(batch, H.CARRY), arrived)
+        runs = spark.createDataFrame([], RUNS)
+        if batch_id > 0:
+            runs = spark.read.parquet(_runs_path(root, batch_id - 1)).drop("batch")
+        runs = add_observations(runs, H.items_by_days(spark.read.parquet(arrived)))
+        io.write_table(runs.withColumn("batch", F.lit(batch_id)), _runs_path(root, batch_id))
+
+    return rows.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/_checkpoints/dimension").start()
 
-    provider = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
-    try:
-        return (
-            rows.groupBy(KEY)
-            .transformWithState(VersionKeeper(), CHANGE, "Update", "None")
-            .writeStream.outputMode("update")
-            .foreachBatch(append)
-            .option("checkpointLocation", f"{root}/_checkpoints/dimension")
-            .start()
-        )
-    finally:
-        spark.conf.set(PROVIDER, provider)
+
+def _finished_runs(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
+    """The runs after the last finished batch, and the number of that batch."""
+    finished = [spark.read.parquet(p) for p in (_runs_path(root, 0), _runs_path(root, 1)) if io.is_complete(spark, p)]
+    batches = [runs.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0] for runs in finished]
+    last = max(batches)
+    return finished[batches.index(last)].drop("batch"), last
 
 
 def current_dimension(
     spark: SparkSession, root: str, as_of: _dt.date | str, previous: DataFrame | None = None
 ) -> DataFrame:
     """The station dimension after all batches so far, as a rebuild with ``as_of`` and ``previous`` gives it."""
-    log = spark.read.schema(T.StructType([*CHANGE, T.StructField("batch", T.LongType())])).parquet(f"{root}/versions")
-    made = F.col("attrs").isNotNull()
-    versions = (
-        log.groupBy(KEY, "first_day", "CNTRL_HASH")
-        .agg(
-            F.max(F.struct("batch", "last_day"))["last_day"].alias("last_day"),
-            F.max_by("attrs", F.when(made, F.col("batch"))).alias("attrs"),
-        )
-        .where("last_day IS NOT NULL")
-    )
-    latest = versions.groupBy(KEY).agg(F.max("last_day").alias("latest_day"))
-    first, last = F.date_from_unix_date("first_day"), F.date_from_unix_date("last_day")
-    active = H.expire_stale(F.col("last_day") == F.col("latest_day"), last, X.as_date(as_of))
+    runs, batch = _finished_runs(spark, root)
+    attributes = spark.read.parquet(f"{root}/attributes").where(F.col("batch") <= batch).drop("batch")
+    versions = H.with_attributes(runs.withColumnRenamed("first_day", "FCT_DT"), attributes)
+    latest = runs.groupBy(KEY).agg(F.max("last_day").alias("latest_day"))
+    first, last = F.col("FCT_DT"), F.col("last_day")
+    active = H.expire_stale(last == F.col("latest_day"), last, X.as_date(as_of))
     dimension = H._version_rows(versions.join(latest, KEY), H.STATIONS, first, last, active, X.as_date(as_of))
     return dimension if previous is None else merge_dimension(
         dimension, H.align_dimension(previous), S.DIMENSION_SCHEMA

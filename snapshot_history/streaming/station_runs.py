@@ -1,55 +1,66 @@
-"""A station's runs of equal, gap-free days, kept current one observation at a time.
+"""Runs of equal, gap-free days, kept current while observations arrive.
 
 Observations are (day, fingerprint) items, ordered by day, then fingerprint.
 Two neighbouring days belong to one run if the last fingerprint of the first
-equals the first fingerprint of the second. Adding an item changes at most the
-links between its day and the two days beside it, so runs are joined and cut
-there, and nothing else of the history is looked at. Only a cut in the middle
-of a run walks back to where that run began.
-
-The maps given to ``StationRuns`` may be those of a state store. They need
-``get(key)``, which returns None for a missing key, and ``put(key, value)``,
-which removes the key if the value is None.
+equals the first fingerprint of the second. An item changes at most the links
+between its day and the two days beside it, so the rest of the history need
+not be looked at.
+
+``add_observations`` adds the items of many stations at once. ``StationRuns``
+follows a single station item by item.
 """
 
 from __future__ import annotations
 
-from typing import Any, Protocol
+import datetime as _dt
+from typing import Protocol
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-class Map(Protocol):
-    """What ``StationRuns`` needs of a map."""
+from snapshot_history.operators import history as H
 
-    def get(self, key: tuple) -> tuple | None: ...
-
-    def put(self, key: tuple, value: tuple | None) -> None: ...
 
+def add_observations(runs: DataFrame, items: DataFrame, spec: H.HistorySpec = H.STATIONS) -> DataFrame:
+    """``runs`` (key, fingerprint, ``first_day``, ``last_day``) after the arrival of ``items`` (key, date, fingerprint).
 
-class HeldMap:
-    """A map of Spark's state store, read once per key and batch, and written back by ``flush``."""
+    A run stands for one item on each of its days. Only the days from the one
+    before the earliest new item to the one after the latest are spelled out
+    and linked again. Runs that reach beyond these days are then put together
+    with their outer parts.
+    """
+    key, date, fingerprint = spec.key, spec.date, spec.hash
+    earliest, latest = items.agg(F.min(date), F.max(date)).first()
+    if earliest is None:
+        return runs
+    left, right = F.lit(earliest - _dt.timedelta(days=1)), F.lit(latest + _dt.timedelta(days=1))
+    first, last = F.col("first_day"), F.col("last_day")
+    near = (last >= left) & (first <= right)
+    days = F.explode(F.sequence(F.greatest(first, left), F.least(last, right)))
+    known = runs.where(near).select(key, days.alias(date), fingerprint)
+    linked = (
+        H.observation_runs(known.unionByName(items), spec, rank=False)
+        .where("is_start")
+        .select(key, fingerprint, F.col(date).alias("first_day"), F.col("run_last_dt").alias("last_day"))
+    )
+    begun = runs.where(near & (first < left)).select(key, fingerprint, first.alias("begun"), left.alias("first_day"))
+    going_on = runs.where(near & (last > right)).select(key, fingerprint, last.alias("end"), right.alias("last_day"))
+    whole = linked.join(begun, [key, fingerprint, "first_day"], "left").join(
+        going_on, [key, fingerprint, "last_day"], "left"
+    )
+    return runs.where(~near).unionByName(
+        whole.select(
+            key, fingerprint, F.coalesce("begun", first).alias("first_day"), F.coalesce("end", last).alias("last_day")
+        )
+    )
 
-    def __init__(self, state: Any) -> None:
-        self.state = state
-        #: Values as stored, and as they are now.
-        self.before: dict[tuple, tuple | None] = {}
-        self.now: dict[tuple, tuple | None] = {}
 
-    def get(self, key: tuple) -> tuple | None:
-        if key not in self.now:
-            stored = self.state.getValue(key)
-            self.before[key] = self.now[key] = None if stored is None else tuple(stored)
-        return self.now[key]
+class Map(Protocol):
+    """What ``StationRuns`` needs of a map: None stands for a missing key."""
 
-    def put(self, key: tuple, value: tuple | None) -> None:
-        self.get(key)
-        self.now[key] = value
+    def get(self, key: tuple) -> tuple | None: ...
 
-    def flush(self) -> None:
-        for key, value in self.now.items():
-            if value is None and self.before[key] is not None:
-                self.state.removeKey(key)
-            elif value != self.before[key]:
-                self.state.updateValue(key, value)
+    def put(self, key: tuple, value: tuple | None) -> None: ...
 
 
 class StationRuns:
