@@ -89,6 +89,20 @@ def by_partition(snapshots: DataFrame) -> DataFrame:
     return sliced.repartition("Date", "CountryCode", "slice")
 
 
+def split_repeated_days(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``snapshots`` of station-days that come once, and of those that come several times.
+
+    Only the second can hold repeats or conflicts, so the first, by far the
+    most, need no shuffle. Station-days are told apart by a hash: two that
+    share one are merely compared without need.
+    """
+    day = F.xxhash64("Date", "CountryCode", "RBSName")
+    several = snapshots.select(day.alias("station_day")).groupBy("station_day").count().where("count > 1")
+    known = L.bounded_broadcast(io.computed_once(several.select("station_day")), CONFLICT_LIMIT)
+    marked = snapshots.withColumn("station_day", day)
+    return tuple(marked.join(known, "station_day", how).drop("station_day") for how in ("left_anti", "left_semi"))
+
+
 def read_feed(spark: SparkSession, tables_dir: str, layout: S.FeedLayout) -> DataFrame:
     """Read a feed table, check its columns against the layout, and conform it."""
     raw = io.read_table(spark, tables_dir, layout.table)
@@ -138,7 +152,8 @@ def prepare_load(
     known = keyed.where(F.col("CNTRY_KEY").isNotNull()).withColumn(
         "SRC_STM_KEY", F.lit(source_system_key).cast(T.LongType())
     )
-    fact = C.to_fact_rows(by_partition(known), ["slice"]).distinct().drop("slice")
+    once, repeated = split_repeated_days(known)
+    fact = C.to_fact_rows(once).unionByName(C.to_fact_rows(repeated).distinct())
 
     null_date = (
         snapshots.where(F.col("Date").isNull())

@@ -2,17 +2,18 @@
 
 Each micro-batch is first appended to a bronze table partitioned by day and
 batch id (a replayed batch overwrites its own partition, so a restart never
-repeats rows). Then every day the batch touched is recomputed from all of its
-bronze rows and its partitions are replaced. A late row therefore lands on its
+repeats rows). Then every partition the batch touched is recomputed from all of
+its bronze rows and replaced. A late row therefore lands on its
 own day, and a station-day that becomes conflicting when its last row arrives
 is moved to the quarantine. The result equals the batch load of all rows.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,6 +46,24 @@ def _bronze_days(spark: SparkSession, bronze: str, days: list) -> DataFrame:
     return spark.read.parquet(bronze).where(day.isin(keys)).drop("bronze_day", "batch_id")
 
 
+def _touched_partitions(spark: SparkSession, bronze: str, batch_id: int, countries: DataFrame) -> dict[str, list[str]]:
+    """Country -> days of the fact partitions that one micro-batch adds rows to."""
+    arrived = spark.read.parquet(bronze).where((F.col("batch_id") == batch_id) & F.col("Date").isNotNull())
+    known = countries.select(F.col("CNTRY_CD").alias("CountryCode"))
+    pairs = arrived.select("CountryCode", X.date_key("Date").alias("day")).distinct().join(known, "CountryCode", "left_semi")
+    touched: dict[str, list[str]] = {}
+    for code, day in pairs.collect():
+        touched.setdefault(code, []).append(day)
+    return touched
+
+
+def _in_partitions(touched: dict[str, list[str]], country: str, day: str) -> Column:
+    """Whether the columns ``country`` and ``day`` name one of the ``touched`` partitions."""
+    return reduce(
+        Column.__or__, [(F.col(country) == code) & F.col(day).cast("string").isin(days) for code, days in touched.items()]
+    )
+
+
 def start_feed_stream(
     spark: SparkSession,
     landing: dict[str, str],
@@ -59,17 +78,19 @@ def start_feed_stream(
     ]
     snapshots = reduce(DataFrame.unionByName, streams)
     bronze = f"{wh.root}/bronze_feeds"
+    table = countries.table if isinstance(countries, LD.Countries) else countries
 
     def process(batch: DataFrame, batch_id: int) -> None:
         _append_bronze(batch, bronze, "Date", batch_id)
-        days = _touched_days(batch, "Date")
-        if not days:
+        touched = _touched_partitions(spark, bronze, batch_id, table)
+        if not touched:
             return
-        rows = _bronze_days(spark, bronze, days)
-        result = LD.prepare_load(rows, countries, min(days), max(days))
+        rows = spark.read.parquet(bronze).where(_in_partitions(touched, "CountryCode", "bronze_day"))
+        days = [day for found in touched.values() for day in found]
+        first, last = (_dt.datetime.strptime(day, "%Y%m%d").date() for day in (min(days), max(days)))
+        result = LD.prepare_load(rows.drop("bronze_day", "batch_id"), countries, first, last)
         staged = LD.stage_load(spark, result, wh.staging(f"stream_{batch_id}"))
-        touched = F.col("DatePartKey").isin([f"{day:%Y%m%d}" for day in days])
-        scope = touched & F.col("CNTRY_CD").isin(list(landing))
+        scope = _in_partitions(touched, "CNTRY_CD", "DatePartKey")
         io.replace_partitions(staged.rows, wh.fact, S.FACT_PARTITION_COLUMNS, scope, together=True)
         io.replace_partitions(staged.quarantine, wh.quarantine, S.FACT_PARTITION_COLUMNS, scope, together=True)
 
