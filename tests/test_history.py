@@ -144,3 +144,11 @@ def test_busy_day_is_ranked_in_segments(spark):
     hashes = sorted(r.CNTRL_HASH for r in busy.collect())
     assert found == [*zip(range(5000), hashes, [None, *hashes], [*hashes[1:], None])]
     assert [r.run for r in H.number_runs(busy).orderBy("CNTRL_HASH").collect()] == list(range(5000))
+
+
+def test_runs_without_ranks_are_the_ranked_ones(spark):
+    """Days with one, two and more made-up fingerprints, one of them going on across all days."""
+    items = [("s", dt.date(2024, 1, day), name) for day, names in enumerate(["c", "c", "cd", "dabf", "f", "f"], 1) for name in names]
+    df = spark.createDataFrame(items, "UNQ_ID_SRC_STM string, FCT_DT date, CNTRL_HASH string")
+    found = H.observation_runs(df, rank=False)
+    assert sorted(found.collect()) == sorted(H.observation_runs(df).select(found.columns).collect())

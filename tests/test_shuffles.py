@@ -45,3 +45,10 @@ def test_audited_load_writes_its_rows_without_another_shuffle(spark, countries,
     wh = loads.Warehouse(io.new_run_folder(spark, "audit_shuffle_test"))
     load_audit.load_with_audit(spark, wh, rows, countries, DAY, DAY)
     assert written == [0, 0]
+
+
+def test_only_repeated_station_days_are_set_apart_for_a_shuffle(rows):
+    once, repeated = loads.split_repeated_days(rows)
+    assert [r.RBSName for r in once.collect()] == ["a"]
+    assert [r.RBSName for r in repeated.collect()] == ["b", "b"]
+    assert wide_exchanges(once) == 0
