@@ -362,18 +362,24 @@ def audit_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, s
     )
 
 
+#: Runs of a station that are linked in one window group.
+LINKED_RUNS = 64
+
+
 def station_runs_with_values(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Each run's first row with the given attribute columns, plus the previous run's values.
 
-    The previous run is found by joining run ``r`` to run ``r - 1`` of the
-    same station (an equi-join spread over all runs) rather than with a
-    window over each station's whole history.
+    A station's runs are linked in groups of ``LINKED_RUNS`` rather than with a
+    window over its whole history. The last run of a group is also sent to the
+    next group, so each run is shuffled about once.
     """
-    runs = io.computed_once(
-        H.run_starts(rows, columns).select(KEY, "run", F.col("FCT_DT").alias("change_dt"), "attrs")
-    )
-    previous = runs.select(KEY, (F.col("run") + 1).alias("run"), F.col("attrs").alias("prev_attrs"))
-    return runs.join(previous, [KEY, "run"], "left")
+    runs = H.run_starts(rows, columns).select(KEY, "run", F.col("FCT_DT").alias("change_dt"), "attrs")
+    own = F.floor(F.col("run") / LINKED_RUNS)
+    following = F.floor((F.col("run") + 1) / LINKED_RUNS)
+    sent = runs.withColumn("part", F.explode(F.array_distinct(F.array(own, following))))
+    by_run = Window.partitionBy(KEY, "part").orderBy("run")
+    previous = F.when(F.lag("run").over(by_run) == F.col("run") - 1, F.lag("attrs").over(by_run))
+    return sent.withColumn("prev_attrs", previous).where(F.col("part") == own).drop("part")
 
 
 def attribute_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:

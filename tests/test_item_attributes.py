@@ -23,3 +23,29 @@ def test_incremental_step_broadcasts_nothing(spark):
     rows = spark.createDataFrame([], S.FACT_SCHEMA)
     step = H.advance_versions(spark.createDataFrame([], S.DIMENSION_SCHEMA), rows, "2024-01-02")
     assert "Broadcast" not in step._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_runs_start_alike_from_stretches_and_from_items(spark):
+    """Gaps, returns, 64-day borders and days with several fingerprints give the runs that the items give."""
+    first = dt.date(2024, 1, 1)
+    timelines = {"a": "aaabb.bba" * 12, "b": "a" * 150, "c": "ab" * 40 + "." * 70 + "b", "d": "aaXXaabbXb" * 9, "e": "X"}
+    rows = [
+        (station, first + dt.timedelta(days=n), h, station)
+        for station, days in timelines.items()
+        for n, mark in enumerate(days)
+        for h in {".": "", "X": "abc"}.get(mark, mark)
+    ]
+    fact = spark.createDataFrame(rows + rows[:50], "UNQ_ID_SRC_STM string, FCT_DT date, CNTRL_HASH string, RBS_NM string")
+    crowded = H.link_stretches(H.days_seen(fact)).where("crowded").select("UNQ_ID_SRC_STM").distinct()
+    assert {r[0] for r in crowded.collect()} == {"d", "e"}
+    for rank in (True, False):
+        found = H.run_starts(fact, ["RBS_NM"], rank=rank).drop("attrs")
+        wanted = H.observation_runs(fact, rank=rank).where("is_start").select(found.columns)
+        assert sorted(found.collect()) == sorted(wanted.collect())
+
+
+def test_unchanged_days_are_one_row_when_runs_are_linked(spark):
+    rows = [("a", dt.date(2024, 2, 1) + dt.timedelta(days=n), "h") for n in range(9)]
+    fact = spark.createDataFrame(rows, "UNQ_ID_SRC_STM string, FCT_DT date, CNTRL_HASH string")
+    stretch = H.link_stretches(H.days_seen(fact)).collect()
+    assert [tuple(r) for r in stretch] == [("a", rows[0][1], "h", rows[-1][1], False)]

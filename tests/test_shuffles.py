@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from snapshot_history.operators import history as H
 from snapshot_history.plans import load_audit, loads
 from snapshot_history.sources import io
+from snapshot_history.sources import stations as S
 from tests.test_load_audit import DAY, snapshots
 
 
@@ -52,3 +54,18 @@ def test_only_repeated_station_days_are_set_apart_for_a_shuffle(rows):
     assert [r.RBSName for r in once.collect()] == ["a"]
     assert [r.RBSName for r in repeated.collect()] == ["b", "b"]
     assert wide_exchanges(once) == 0
+
+
+def test_attributes_stay_where_they_met_their_run(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    held = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        path = f"{io.new_run_folder(spark, 'shuffle_test')}/fact"
+        io.write_table(spark.createDataFrame([], S.FACT_SCHEMA), path)
+        starts = H.run_starts(spark.read.parquet(path), H.CARRY, rank=False)
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        text = starts._jdf.queryExecution().explainString(mode)
+    finally:
+        spark.conf.set(limit, held)
+    assert not re.search(r"\) Exchange\nInput \[\d+\]: \[.*run_last_dt#.*min#", text)
