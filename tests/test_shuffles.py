@@ -69,3 +69,13 @@ def test_attributes_stay_where_they_met_their_run(spark):
     finally:
         spark.conf.set(limit, held)
     assert not re.search(r"\) Exchange\nInput \[\d+\]: \[.*run_last_dt#.*min#", text)
+
+
+def test_days_seen_are_read_alike_so_that_their_shuffle_is_shared(spark):
+    path = f"{io.new_run_folder(spark, 'shuffle_test')}/fact"
+    io.write_table(spark.createDataFrame([], S.FACT_SCHEMA), path)
+    plan = H.run_starts(spark.read.parquet(path), H.CARRY, rank=False)._jdf.queryExecution().executedPlan().toString()
+    plan = re.sub(r"#\d+L?", "", plan)
+    filters = re.findall(r"Filter (.*)\n.*FileScan parquet \[FCT_DT,UNQ_ID_SRC_STM,CNTRL_HASH\]", plan)
+    # Items between others on their day are also read without NULL fingerprints.
+    assert len(filters) > 2 >= len(set(filters))
